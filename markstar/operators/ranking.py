@@ -27,3 +27,23 @@ def top_k_per(df: DataFrame, partition: Sequence[str], order: Sequence[Column],
     w = Window.partitionBy(*partition).orderBy(*order)
     return (df.withColumn(pos, F.row_number().over(w).cast("int"))
               .filter(F.col(pos) <= k))
+
+
+def number_rows(df: DataFrame, order: Sequence[Column], pos: str = "pos",
+                partitions: int | None = None) -> DataFrame:
+    """Number all rows 1..N in a total order without funnelling them into one task.
+
+    Rows are range-partitioned on the order, numbered inside each range, and shifted
+    by the row count of the ranges before it (one small row per range).
+    """
+    ranged = df.repartitionByRange(partitions, *order) if partitions else df.repartitionByRange(*order)
+    ranged = ranged.withColumn("_range", F.spark_partition_id())
+    local = ranged.withColumn(
+        "_local", F.row_number().over(Window.partitionBy("_range").orderBy(*order)))
+    sizes = local.groupBy("_range").agg(F.count(F.lit(1)).alias("_size"))
+    offsets = sizes.select(
+        "_range",
+        (F.sum("_size").over(Window.orderBy("_range")) - F.col("_size")).alias("_offset"))
+    return (local.join(F.broadcast(offsets), "_range")
+                 .withColumn(pos, (F.col("_offset") + F.col("_local")).cast("int"))
+                 .drop("_range", "_local", "_offset"))

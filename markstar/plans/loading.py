@@ -36,13 +36,16 @@ def load_marts(spark: SparkSession, root: str, out: str | None = None) -> DataFr
     """Read the nine raw tables with their declared schemas, drop exact repeated rows
     and write one curated table per input (replacing earlier output, never appending).
 
+    The output folder has the raw layout (``{table}.parquet``), so every job can run
+    on the curated copy.
+
     Returns per table the rows read and the distinct rows written.
     """
     out = out or run_folder(spark, "load_marts")
     rows = []
     for name in MART_TABLES:
         raw = read_checked(spark, root, name)
-        target = os.path.join(out, name)
+        target = table_path(out, name)
         raw.distinct().write.mode("overwrite").parquet(target)
         rows.append(raw.agg(F.count(F.lit(1)).alias("rows_read"))
                        .crossJoin(spark.read.parquet(target).agg(F.count(F.lit(1)).alias("rows_written")))

@@ -50,3 +50,18 @@ def global_stats(marks: DataFrame) -> DataFrame:
 def with_global(stats: DataFrame, marks: DataFrame) -> DataFrame:
     """Attach the one-row global (g_total, g_n) to every row (broadcast of one row)."""
     return stats.crossJoin(F.broadcast(global_stats(marks)))
+
+
+def global_from(stats: DataFrame) -> DataFrame:
+    """One row (g_total, g_n) summed from per-key stats that cover every mark.
+
+    The per-key aggregate must keep all keys (NULL and unknown ones too); then the
+    global mean needs no second pass over the marks.
+    """
+    return stats.agg(F.sum("total").alias("g_total"), F.sum("n").alias("g_n"))
+
+
+def with_global_from(stats: DataFrame, keep: DataFrame | None = None) -> DataFrame:
+    """Rows of ``keep`` (default: ``stats``) with the global pair summed from ``stats``."""
+    rows = stats if keep is None else keep
+    return rows.crossJoin(F.broadcast(global_from(stats)))

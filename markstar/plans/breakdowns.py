@@ -19,13 +19,13 @@ from .sqltext import MARKS, avg2, r2
 
 
 def avg_by_season(spark: SparkSession, root: str) -> DataFrame:
-    """Average grade and mark count per season of the year, in season order."""
+    """Average grade and mark count per season of the year (``season_order`` gives the
+    order: winter 1 .. autumn 4)."""
     m = Mart(spark, root)
     by_month = grade_stats(m.marks("on_date").filter(F.col("on_date").isNotNull()),
                            [F.month("on_date").alias("month")])
     return (regroup(by_month.join(m.season, "month"), ["season", "season_order"])
-            .select("season", "season_order", avg_col(), "n")
-            .orderBy("season_order", "season"))
+            .select("season", "season_order", avg_col(), "n"))
 
 
 AVG_BY_SEASON_SQL = f"""

@@ -11,21 +11,34 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions import (contains_any_case, diff_round, exact_mean, mean_gt, mean_round)
-from ..operators.aggregate import avg_col, global_stats, grade_stats, with_global
+from ..operators.aggregate import avg_col, grade_stats, with_global_from
 from ..operators.ranking import top_n
 from ..sources.mart import Mart
 from .sqltext import MARKS, avg2, r2, r2_signed
 
 
+def _all_student_stats(m: Mart, *extra) -> DataFrame:
+    """Per student_id (NULL and unknown ids included): they sum to the global pair."""
+    return grade_stats(m.marks("student_id"), ["student_id"], *extra)
+
+
+def _known(stats: DataFrame, m: Mart) -> DataFrame:
+    return stats.join(m.student.select("student_id"), "student_id", "left_semi")
+
+
 def _known_student_stats(m: Mart, *extra) -> DataFrame:
-    return (grade_stats(m.marks("student_id"), ["student_id"], *extra)
-            .join(m.student.select("student_id"), "student_id", "left_semi"))
+    return _known(_all_student_stats(m, *extra), m)
+
+
+def _known_with_global(m: Mart, *extra) -> DataFrame:
+    stats = _all_student_stats(m, *extra)
+    return with_global_from(stats, _known(stats, m))
 
 
 def deviation_from_global(spark: SparkSession, root: str) -> DataFrame:
     """Every student's average and its difference from the average over all marks."""
     m = Mart(spark, root)
-    return (with_global(_known_student_stats(m), m.marks())
+    return (_known_with_global(m)
             .select("student_id", avg_col(), mean_round("g_total", "g_n").alias("global_avg"),
                     diff_round("total", "n", "g_total", "g_n").alias("deviation"), "n"))
 
@@ -42,7 +55,7 @@ FROM p, g
 def students_above_avg(spark: SparkSession, root: str) -> DataFrame:
     """Students whose exact average is strictly above the exact average over all marks."""
     m = Mart(spark, root)
-    return (with_global(_known_student_stats(m), m.marks())
+    return (_known_with_global(m)
             .filter(mean_gt("total", "n", "g_total", "g_n"))
             .select("student_id", avg_col(), "n"))
 
@@ -58,9 +71,9 @@ WHERE CAST(p.total AS HUGEINT) * g.gn > CAST(g.gt AS HUGEINT) * p.n
 def teachers_above_avg(spark: SparkSession, root: str) -> DataFrame:
     """Teachers whose exact average is strictly above the average over all marks."""
     m = Mart(spark, root)
-    stats = (grade_stats(m.marks("teacher_id"), ["teacher_id"])
-             .join(m.teacher.select("teacher_id"), "teacher_id", "left_semi"))
-    return (with_global(stats, m.marks())
+    stats = grade_stats(m.marks("teacher_id"), ["teacher_id"])
+    known = stats.join(m.teacher.select("teacher_id"), "teacher_id", "left_semi")
+    return (with_global_from(stats, known)
             .filter(mean_gt("total", "n", "g_total", "g_n"))
             .select("teacher_id", avg_col(),
                     diff_round("total", "n", "g_total", "g_n").alias("deviation"), "n"))
@@ -78,8 +91,8 @@ FROM p, g WHERE CAST(p.total AS HUGEINT) * g.gn > CAST(g.gt AS HUGEINT) * p.n
 def min_above_global(spark: SparkSession, root: str) -> DataFrame:
     """Students whose lowest grade is strictly above the exact average over all marks."""
     m = Mart(spark, root)
-    stats = _known_student_stats(m, F.min("grade").alias("min_grade"), F.max("grade").alias("max_grade"))
-    return (with_global(stats, m.marks())
+    stats = _known_with_global(m, F.min("grade").alias("min_grade"), F.max("grade").alias("max_grade"))
+    return (stats
             .filter(mean_gt(F.col("min_grade"), F.lit(1), "g_total", "g_n"))
             .select("student_id", avg_col(), "n", "min_grade", "max_grade"))
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions import exact_mean, person
-from ..operators.aggregate import avg_col, global_stats, grade_stats
+from ..operators.aggregate import avg_col, grade_stats, with_global_from
 from ..operators.ranking import top_k_per, top_n
 from ..sources.mart import Mart
 from ..functions import diff_round, mean_round
@@ -92,9 +92,10 @@ def teacher_rating(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
     The global average covers all graded marks, those without a teacher included.
     """
     m = Mart(spark, root)
-    head = top_n(_teacher_stats(m), _teacher_order(), n, "place")
-    g = F.broadcast(global_stats(m.marks()))
-    return (head.crossJoin(g)
+    stats = grade_stats(m.marks("teacher_id"), ["teacher_id"])
+    known = stats.join(m.teacher.select("teacher_id"), "teacher_id", "left_semi")
+    head = top_n(known, _teacher_order(), n, "place")
+    return (with_global_from(stats, head)
                 .select("place", "teacher_id", avg_col(),
                         mean_round("g_total", "g_n").alias("global_avg"),
                         diff_round("total", "n", "g_total", "g_n").alias("deviation"), "n"))

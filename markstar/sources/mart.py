@@ -30,13 +30,15 @@ def unique_marks(mark: DataFrame, columns: list[str] | None = None) -> DataFrame
     """One row per mark_id.
 
     Rows that share a mark_id are exact copies, so any one of them may stand for the
-    mark.  Projecting first keeps the de-duplicating shuffle as narrow as the job
-    needs; the aggregate behind ``dropDuplicates`` runs a map-side partial step.
+    mark.  Projecting first keeps the shuffle as narrow as the job needs.  mark_id
+    is nearly unique, so a map-side partial aggregate would hash every row to remove
+    about one in a hundred; instead rows are hash-partitioned on mark_id and the
+    copies are dropped after the shuffle, in parallel and without skew.
     """
     if columns is not None:
         cols = ["mark_id"] + [c for c in columns if c != "mark_id"]
         mark = mark.select(*cols)
-    return mark.dropDuplicates(["mark_id"])
+    return mark.repartition("mark_id").dropDuplicates(["mark_id"])
 
 
 def graded(mark: DataFrame) -> DataFrame:

@@ -32,20 +32,25 @@ def _archive(spark: SparkSession, root: str, out: str | None, job: str, as_of: d
     cutoff = years_before(as_of, years)
     s = MartStore(spark, root, out, job)
     mt, arch = s.mark, s.archive()
-    batch = f"{'move' if remove else 'copy'}{cutoff.isoformat()}"
+    versions = mt.versions()
+    source_version = versions[-1] if versions else 0
+    # One part per (cutoff, mark version): a rerun after a stop finds its part and adds
+    # nothing; a later run over a newer mark version archives only what is new.
+    batch = f"{'move' if remove else 'copy'}{cutoff:%Y%m%d}v{source_version:06d}"
     marks = mt.read()
     old = marks.filter(F.col("on_date") < F.lit(cutoff))
-    if not arch.has_part(batch):
+    if arch.has_part(batch):
+        appended = spark.createDataFrame([], arch.seed.select(*ARCHIVE_COLUMNS).schema)
+    else:
         known = arch.read().select("mark_id")
         new = (old.join(known, "mark_id", "left_anti")
                   .withColumn("archived_at", F.current_timestamp()).select(*ARCHIVE_COLUMNS))
-        arch.append(new, batch)
-    appended = spark.read.parquet(arch.part_path(batch))
+        appended = spark.read.parquet(arch.append(new, batch))
     mark_path = None
     if remove:
         # Kept: on or after the cutoff, and undated marks (their age is unknown).
         kept = marks.filter(~F.coalesce(F.col("on_date") < F.lit(cutoff), F.lit(False)))
-        mark_path = mt.write(kept.select(*MARK_COLUMNS))
+        mark_path = mt.write(kept.select(*MARK_COLUMNS), source_version + 1)
     return ArchiveRun(appended, old.select("mark_id"), mark_path)
 
 

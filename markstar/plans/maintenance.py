@@ -259,6 +259,14 @@ SELECT student_id, last_name, first_name, middle_name,
 """
 
 
+def masked_choice(students: DataFrame, k: int, seed: int) -> DataFrame:
+    """The k students picked for masking: smallest seeded hash of the key (bounded heap
+    per partition), so the pick does not depend on how the table is split."""
+    rank_key = F.xxhash64(F.lit(seed), F.lit("pick"), F.col("student_id"))
+    return (students.select("student_id", rank_key.alias("_h"))
+            .orderBy("_h", "student_id").limit(k).select("student_id"))
+
+
 def mask_phones(spark: SparkSession, root: str, out: str | None = None,
                 k: int = 1000, seed: int = 7) -> DataFrame:
     """Give k randomly chosen students a placeholder phone '+79' + 8 random digits.
@@ -269,12 +277,10 @@ def mask_phones(spark: SparkSession, root: str, out: str | None = None,
     s = MartStore(spark, root, out, "mask_phones")
     st = s.student
     students = st.read()
-    rank_key = F.xxhash64(F.lit(seed), F.lit("pick"), F.col("student_id"))
-    chosen = (students.select("student_id", rank_key.alias("_h"))
-              .orderBy("_h", "student_id").limit(k).select("student_id", F.lit(True).alias("_masked")))
+    chosen = masked_choice(students, k, seed).withColumn("_masked", F.lit(True))
     digits = F.lpad(F.pmod(F.xxhash64(F.lit(seed), F.lit("phone"), F.col("student_id")),
                            F.lit(100000000)).cast("string"), 8, "0")
-    new = update_where(students.join(chosen, "student_id", "left"), F.col("_masked"),
+    new = update_where(students.join(F.broadcast(chosen), "student_id", "left"), F.col("_masked"),
                        {"phone": F.concat(F.lit("+79"), digits)})
     return _write(st, new.select(*STUDENT_COLUMNS))
 

@@ -19,6 +19,9 @@ CSV_OPTIONS = {
     "emptyValue": '""',
     "dateFormat": "yyyy-MM-dd",
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+    # Names may start or end with blanks; keep them as stored.
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
 }
 
 

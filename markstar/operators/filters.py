@@ -58,6 +58,22 @@ class Condition:
         raise ValueError(f"unknown field {self.field!r}")
 
 
+MARK_FIELDS = {"grade", "date"}
+
+
+def mark_condition(conditions: list[Condition]) -> Column | None:
+    """The conditions that test only the mark's own columns, ANDed (None if there are none).
+
+    They can be applied to the fact before it is de-duplicated and joined.
+    """
+    out = None
+    for c in conditions:
+        if c.field in MARK_FIELDS:
+            cond = F.coalesce(c.column(), F.lit(False))
+            out = cond if out is None else out & cond
+    return out
+
+
 def apply_conditions(star: DataFrame, conditions: list[Condition]) -> DataFrame:
     """Rows of the star meeting every condition; an unknown (NULL) test fails."""
     out = star

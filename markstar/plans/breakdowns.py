@@ -22,7 +22,7 @@ def avg_by_season(spark: SparkSession, root: str) -> DataFrame:
     """Average grade and mark count per season of the year (``season_order`` gives the
     order: winter 1 .. autumn 4)."""
     m = Mart(spark, root)
-    by_month = grade_stats(m.marks("on_date").filter(F.col("on_date").isNotNull()),
+    by_month = grade_stats(m.marks("on_date", where=F.col("on_date").isNotNull()),
                            [F.month("on_date").alias("month")])
     return (regroup(by_month.join(m.season, "month"), ["season", "season_order"])
             .select("season", "season_order", avg_col(), "n"))
@@ -39,7 +39,7 @@ GROUP BY s.season, s.season_order
 def avg_by_faculty_season(spark: SparkSession, root: str) -> DataFrame:
     """Average grade and mark count for every (faculty, season); faculty as stored."""
     m = Mart(spark, root)
-    pre = grade_stats(m.marks("on_date", "group_id").filter(F.col("on_date").isNotNull()),
+    pre = grade_stats(m.marks("on_date", "group_id", where=F.col("on_date").isNotNull()),
                       ["group_id", F.month("on_date").alias("month")])
     joined = pre.join(m.group.select("group_id", "faculty"), "group_id").join(m.season, "month")
     return (regroup(joined, ["faculty", "season", "season_order"])
@@ -57,7 +57,7 @@ GROUP BY g.faculty, s.season, s.season_order
 def avg_by_weekday_teacher(spark: SparkSession, root: str) -> DataFrame:
     """Average grade and count per ISO weekday (1 = Monday) and teacher."""
     m = Mart(spark, root)
-    pre = grade_stats(m.marks("on_date", "teacher_id").filter(F.col("on_date").isNotNull()),
+    pre = grade_stats(m.marks("on_date", "teacher_id", where=F.col("on_date").isNotNull()),
                       [iso_weekday("on_date").alias("weekday"), "teacher_id"])
     teacher = m.teacher.select("teacher_id", initial_label("last_name", "first_name").alias("teacher"))
     return (pre.join(teacher, "teacher_id")
@@ -87,7 +87,7 @@ def avg_by_subject_for_weekday(spark: SparkSession, root: str, weekday: int = 7)
     if not 1 <= weekday <= 7:
         raise ValueError("weekday must be 1 (Monday) .. 7 (Sunday)")
     m = Mart(spark, root)
-    marks = m.marks("on_date", "subject_id").filter(iso_weekday("on_date") == weekday)
+    marks = m.marks("on_date", "subject_id", where=iso_weekday("on_date") == weekday)
     return subject_averages(m, marks)
 
 
@@ -104,7 +104,7 @@ def avg_by_subject_on_date(spark: SparkSession, root: str,
                            day: dt.date = dt.date(2026, 1, 15)) -> DataFrame:
     """Average grade and count per subject for the marks of one calendar day."""
     m = Mart(spark, root)
-    marks = m.marks("on_date", "subject_id").filter(F.col("on_date") == F.lit(day))
+    marks = m.marks("on_date", "subject_id", where=F.col("on_date") == F.lit(day))
     return subject_averages(m, marks)
 
 
@@ -211,7 +211,7 @@ SELECT grade, n, {r2('100*n', '(SELECT sum(n) FROM g)')} AS pct FROM g
 def monthly_series(spark: SparkSession, root: str) -> DataFrame:
     """Average grade and mark count per calendar month that has marks."""
     m = Mart(spark, root)
-    marks = m.marks("on_date").filter(F.col("on_date").isNotNull())
+    marks = m.marks("on_date", where=F.col("on_date").isNotNull())
     return (grade_stats(marks, [month_start("on_date").alias("month_start")])
             .select("month_start", avg_col(), "n"))
 
@@ -402,7 +402,7 @@ def search_with_stats(spark: SparkSession, root: str, text: str = "ов") -> Dat
     hits = (m.student.select("student_id", "last_name", "first_name")
             .filter(contains_any_case("last_name", text) | contains_any_case("first_name", text)))
     # Only the hits' marks are aggregated: the semi join prunes the fact first.
-    marks = m.marks("student_id").join(hits.select("student_id"), "student_id", "left_semi")
+    marks = m.marks("student_id", semi=(hits, "student_id"))
     stats = grade_stats(marks, ["student_id"])
     return (coverage(hits, "student_id", stats)
             .select("student_id", "last_name", "first_name", avg_col(), "n"))

@@ -191,7 +191,7 @@ def marks_above_subject_avg(spark: SparkSession, root: str, text: str = "physica
     contains ``text`` ignoring case."""
     m = Mart(spark, root)
     subjects = m.subject.filter(contains_any_case("name", text)).select("subject_id")
-    marks = m.marks("subject_id", "student_id").join(subjects, "subject_id", "left_semi")
+    marks = m.marks("subject_id", "student_id", semi=(subjects, "subject_id"))
     subj = grade_stats(marks, ["subject_id"])
     return (marks.join(subj, "subject_id")
                  .filter(F.col("grade").cast("decimal(38,0)") * F.col("n") > F.col("total"))

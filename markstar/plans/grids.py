@@ -23,10 +23,8 @@ def _zero():
 
 def cells(m: Mart, subjects: list[int] | None = None) -> DataFrame:
     """(group_id, subject_id, total, n) over graded marks, optionally for listed subjects."""
-    marks = m.marks("group_id", "subject_id")
-    if subjects is not None:
-        marks = marks.filter(F.col("subject_id").isin(subjects))
-    return grade_stats(marks, ["group_id", "subject_id"])
+    where = F.col("subject_id").isin(subjects) if subjects is not None else None
+    return grade_stats(m.marks("group_id", "subject_id", where=where), ["group_id", "subject_id"])
 
 
 def _group_names(m: Mart) -> DataFrame:

@@ -358,7 +358,7 @@ def change_report(spark: SparkSession, root: str) -> DataFrame:
     """
     m = Mart(spark, root)
     touched = m.changes.select("mark_id").distinct()
-    before = m.all_marks(*MARK_FIELDS).join(touched, "mark_id", "left_semi")
+    before = m.all_marks(*MARK_FIELDS, semi=(touched, "mark_id"))
     after, _ = apply_changes(before, m.changes)
     return diff_report(before, after, "mark_id", MARK_FIELDS)
 

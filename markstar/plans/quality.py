@@ -40,19 +40,29 @@ def mark_violations(m: Mart, marks: DataFrame, as_of: dt.date) -> DataFrame:
     return violations(flagged_marks(m, marks), "mark_id", mark_rules(as_of))
 
 
+def checked_marks(m: Mart, marks: DataFrame, as_of: dt.date) -> DataFrame:
+    """Marks with ``rules``: the sorted names of the rules each one breaks (empty if none)."""
+    failed = F.filter(F.array(*[F.when(F.coalesce(cond, F.lit(False)), F.lit(name))
+                                for name, cond in mark_rules(as_of)]), lambda x: x.isNotNull())
+    return flagged_marks(m, marks).select(*marks.columns, failed.alias("rules"))
+
+
 def validate_marks(spark: SparkSession, root: str, out: str | None = None,
                    as_of: dt.date = dt.date(2026, 7, 1)) -> DataFrame:
     """List every (mark, broken rule); write valid marks, quarantined marks with their
-    failed rules, and a count of marks per rule."""
+    failed rules, and a count of marks per rule.
+
+    The rules are evaluated once: the checked marks are written, and the other tables
+    are cut from those files.
+    """
     m = Mart(spark, root)
     out = out or run_folder(spark, "validate_marks")
-    marks = m.all_marks(*MARK_FIELDS, "loaded_at")
-    viol_path = f"{out}/mark_violations"
-    mark_violations(m, marks, as_of).write.mode("overwrite").parquet(viol_path)
-    viol = spark.read.parquet(viol_path)
-    failed = viol.groupBy("mark_id").agg(F.sort_array(F.collect_set("rule")).alias("rules"))
-    marks.join(failed, "mark_id", "left_anti").write.mode("overwrite").parquet(f"{out}/mark_valid")
-    marks.join(failed, "mark_id").write.mode("overwrite").parquet(f"{out}/mark_quarantine")
+    checked_path = f"{out}/mark_checked"
+    checked_marks(m, m.all_marks(*MARK_FIELDS, "loaded_at"), as_of).write.mode("overwrite").parquet(checked_path)
+    checked = spark.read.parquet(checked_path)
+    checked.filter(F.size("rules") == 0).drop("rules").write.mode("overwrite").parquet(f"{out}/mark_valid")
+    checked.filter(F.size("rules") > 0).write.mode("overwrite").parquet(f"{out}/mark_quarantine")
+    viol = checked.select("mark_id", F.explode("rules").alias("rule"))
     rule_counts(viol, "mark_id", MARK_RULES, "mark").write.mode("overwrite").parquet(f"{out}/mark_rule_counts")
     return viol
 

@@ -74,7 +74,7 @@ def refresh_stats_for_changes(spark: SparkSession, root: str, out: str | None =
     if t.read() is None:
         t.write(upsert_stats(None, student_stats(marks, m.student)))
     changed_ids = m.changes.select("mark_id").distinct()
-    changed_marks = marks.join(changed_ids, "mark_id", "left_semi")
+    changed_marks = m.all_marks(*MARK_FIELDS, semi=(changed_ids, "mark_id"))
     # Students in the before and after images, plus the stored student of every
     # changed mark (a before image that disagrees with the table must not hide one).
     touched = (m.changes.select(F.col("before.student_id").alias("student_id"))

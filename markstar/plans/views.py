@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from ..functions import contains_any_case, contains_exact, exact_mean, person
 from ..operators.aggregate import avg_col, grade_stats
-from ..operators.filters import Condition, apply_conditions
+from ..operators.filters import Condition, apply_conditions, mark_condition
 from ..operators.fuzzy import scored
 from ..operators.ranking import number_rows, top_n
 from ..operators.star import star_view, teacher_names, user_view
@@ -163,8 +163,12 @@ def filter_marks(spark: SparkSession, root: str,
     """Star rows meeting every typed condition (default: engineering faculties, grade >= 4,
     dated from 2025, teacher's name containing 'а')."""
     m = Mart(spark, root)
-    star = star_view(m, teacher_parts=True)
-    return (apply_conditions(star, conditions if conditions is not None else DEFAULT_FILTER)
+    conditions = conditions if conditions is not None else DEFAULT_FILTER
+    # Conditions on the mark's own columns narrow the fact before it is de-duplicated.
+    marks = m.all_marks("on_date", "student_id", "group_id", "teacher_id", "subject_id", "grade",
+                        where=mark_condition(conditions))
+    star = star_view(m, marks, teacher_parts=True)
+    return (apply_conditions(star, conditions)
             .select("mark_id", "on_date", "faculty", "subject", "grade"))
 
 
@@ -195,8 +199,8 @@ def student_history(spark: SparkSession, root: str, student_id: int = 1) -> Data
     """All marks of one student, newest first (undated last), with group, subject and
     teacher names."""
     m = Mart(spark, root)
-    marks = m.all_marks("on_date", "student_id", "group_id", "teacher_id", "subject_id", "grade") \
-             .filter(F.col("student_id") == student_id)
+    marks = m.all_marks("on_date", "student_id", "group_id", "teacher_id", "subject_id", "grade",
+                        where=F.col("student_id") == student_id)
     joined = (marks.join(m.group.select("group_id", F.col("name").alias("group_name")), "group_id", "left")
                    .join(m.subject.select("subject_id", F.col("name").alias("subject")), "subject_id", "left")
                    .join(teacher_names(m), "teacher_id", "left"))

@@ -10,7 +10,7 @@ from __future__ import annotations
 import os
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .schemas import SCHEMAS
@@ -92,13 +92,30 @@ class Mart:
     def edits(self) -> DataFrame:
         return self.table("student_edit")
 
-    def marks(self, *columns: str) -> DataFrame:
-        """Graded marks (grade 2..5), one row per mark_id, with the given columns."""
+    def marks(self, *columns: str, where: Column | None = None,
+              semi: tuple[DataFrame, str] | None = None) -> DataFrame:
+        """Graded marks (grade 2..5), one row per mark_id, with the given columns.
+
+        ``where`` (a row condition) and ``semi`` (keep rows whose ``key`` is in a
+        DataFrame) apply before de-duplication: copies of a mark are identical, so the
+        result is the same, and the filter reaches the scan instead of waiting for the
+        shuffle.
+        """
         cols = list(columns) if columns else None
         if cols is not None and "grade" not in cols:
             cols.append("grade")
-        return unique_marks(graded(self.mark), cols)
+        return unique_marks(_narrow(graded(self.mark), where, semi), cols)
 
-    def all_marks(self, *columns: str) -> DataFrame:
+    def all_marks(self, *columns: str, where: Column | None = None,
+                  semi: tuple[DataFrame, str] | None = None) -> DataFrame:
         """Every mark, one row per mark_id, grade domain not enforced."""
-        return unique_marks(self.mark, list(columns) if columns else None)
+        return unique_marks(_narrow(self.mark, where, semi), list(columns) if columns else None)
+
+
+def _narrow(mark: DataFrame, where: Column | None, semi: tuple[DataFrame, str] | None) -> DataFrame:
+    if where is not None:
+        mark = mark.filter(where)
+    if semi is not None:
+        keys, key = semi
+        mark = mark.join(keys.select(key), key, "left_semi")
+    return mark

@@ -235,21 +235,23 @@ def report_subtotals(spark: SparkSession, root: str) -> DataFrame:
     every group has a line for every subject, so no window spans the whole report.
     """
     m = Mart(spark, root)
+    # Cells with marks whose group and subject exist: the only non-zero detail lines.
+    filled = (cells(m).join(m.group.select("group_id"), "group_id", "left_semi")
+                      .join(m.subject.select("subject_id"), "subject_id", "left_semi")
+                      .withColumn("cell_avg", mean_round("total", "n")))
     g_rank = _group_names(m).select(
         "group_id", F.row_number().over(Window.orderBy("group_name", "group_id")).alias("g_rank"))
     s_rank = _subject_names(m).select(
         "subject_id", F.row_number().over(Window.orderBy("subject", "subject_id")).alias("s_rank"))
     n_subjects = s_rank.agg(F.count(F.lit(1)).alias("n_subjects"))
     detail = (g_rank.crossJoin(s_rank).crossJoin(F.broadcast(n_subjects))
-              .join(cells(m), ["group_id", "subject_id"], "left")
+              .join(filled, ["group_id", "subject_id"], "left")
               .select(F.lit("cell").alias("level"), "group_id", "subject_id",
                       ((F.col("g_rank") - 1) * F.col("n_subjects") + F.col("s_rank")).cast("int").alias("line_no"),
-                      F.coalesce(mean_round("total", "n"), _zero()).alias("avg_grade"),
-                      F.coalesce("n", F.lit(0).cast("bigint")).alias("n"),
-                      mean_round("total", "n").alias("cell_avg")))
+                      F.coalesce("cell_avg", _zero()).alias("avg_grade"),
+                      F.coalesce("n", F.lit(0).cast("bigint")).alias("n")))
     # Sum of rounded cell averages in hundredths: an exact integer.
     hundredths = (F.col("cell_avg") * 100).cast("bigint")
-    filled = detail.filter(F.col("n") > 0)
     per_group = (m.group.select("group_id")
                  .join(filled.groupBy("group_id").agg(F.sum(hundredths).alias("h"),
                                                       F.count(F.lit(1)).alias("k")), "group_id", "left")
@@ -261,7 +263,7 @@ def report_subtotals(spark: SparkSession, root: str) -> DataFrame:
              .select(F.lit("total").alias("level"), F.lit(None).cast("bigint").alias("group_id"),
                      F.lit(None).cast("bigint").alias("subject_id"), F.lit(None).cast("int").alias("line_no"),
                      ratio_round("h", F.col("k") * 100).alias("avg_grade"), F.col("k").alias("n")))
-    return detail.drop("cell_avg").unionByName(per_group).unionByName(total)
+    return detail.unionByName(per_group).unionByName(total)
 
 
 REPORT_SUBTOTALS_SQL = f"""

@@ -22,15 +22,20 @@ def violations(df: DataFrame, key: str, rules: Sequence[tuple[str, Column]]) ->
 
 
 def with_reference_flags(df: DataFrame, refs: Sequence[tuple[str, DataFrame, str]]) -> DataFrame:
-    """Add ``<name>_found`` for each (name, dimension, key): the reference exists.
+    """Add ``<name>_orphan`` for each (name, dimension, key): TRUE when the row's key is
+    not NULL and matches no dimension row, else NULL.
 
-    The dimension keys are de-duplicated before the join, so each fact row meets at
-    most one match.
+    The orphan key values are found first (distinct keys of ``df`` without a dimension
+    row: an aggregate combined map-side, then an anti join), and rows are flagged by a
+    join with that small set, so the fact is never shuffled against a dimension that
+    grows with the data.
     """
     out = df
     for name, dim, key in refs:
-        keys = dim.select(F.col(key)).distinct().withColumn(f"{name}_found", F.lit(True))
-        out = out.join(keys, key, "left")
+        orphans = (df.select(key).where(F.col(key).isNotNull()).distinct()
+                     .join(dim.select(key), key, "left_anti")
+                     .withColumn(f"{name}_orphan", F.lit(True)))
+        out = out.join(orphans, key, "left")
     return out
 
 

@@ -26,7 +26,7 @@ def mark_rules(as_of: dt.date):
         ("date_range", (F.col("on_date") < F.lit(dt.date(2000, 1, 1))) | (F.col("on_date") > F.lit(as_of))),
     ]
     for name, key in _REFS:
-        rules.append((f"fk_{name}", F.col(key).isNotNull() & F.col(f"{name}_found").isNull()))
+        rules.append((f"fk_{name}", F.col(f"{name}_orphan")))
     return rules
 
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from ..functions import mean_round, month_start
 from ..plans.breakdowns import MONTHLY_SERIES_SQL
 from ..plans.maintenance import APPLY_MARK_CHANGES_SQL
-from ..plans.quality import VALIDATE_MARKS_SQL, flagged_marks, mark_rules
+from ..plans.quality import VALIDATE_MARKS_SQL, checked_marks
 from ..plans.stats import REFRESH_STUDENT_STATS_SQL
 from ..sources.mart import Mart
 from ..sources.schemas import MARK_FIELDS
@@ -90,21 +90,19 @@ def stream_mark_ingest(spark: SparkSession, root: str, out: str | None = None,
     out = out or run_folder(spark, "stream_mark_ingest")
     m = Mart(spark, root)
     fresh = stream_table(spark, root, "mark", max_files_per_trigger).dropDuplicates(["mark_id"])
-    flagged = flagged_marks(m, fresh)
-    failed = F.filter(F.array(*[F.when(F.coalesce(cond, F.lit(False)), F.lit(name))
-                                for name, cond in mark_rules(as_of)]), lambda x: x.isNotNull())
-    checked = flagged.select("mark_id", *MARK_FIELDS, "loaded_at", failed.alias("rules"))
     curated = AppendTable(spark, f"{out}/mark_curated")
     quarantine = AppendTable(spark, f"{out}/mark_quarantine")
 
     def sink(batch: DataFrame, batch_id: int) -> None:
+        # The rules run on the micro-batch as a plain DataFrame, against the dimensions.
         tag = f"b{batch_id:09d}"
-        batch.persist()
-        curated.append(batch.filter(F.size("rules") == 0).drop("rules"), tag)
-        quarantine.append(batch.filter(F.size("rules") > 0), tag)
-        batch.unpersist()
+        checked_path = f"{out}/_checked/batch={tag}"
+        checked_marks(m, batch, as_of).write.mode("overwrite").parquet(checked_path)
+        checked = spark.read.parquet(checked_path)
+        curated.append(checked.filter(F.size("rules") == 0).drop("rules"), tag)
+        quarantine.append(checked.filter(F.size("rules") > 0), tag)
 
-    run_until_caught_up(checked.writeStream.outputMode("append").foreachBatch(sink), f"{out}/_checkpoint")
+    run_until_caught_up(fresh.writeStream.outputMode("append").foreachBatch(sink), f"{out}/_checkpoint")
     result = curated.read()
     if result is None:
         return spark.createDataFrame([], m.mark.schema)

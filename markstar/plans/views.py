@@ -249,3 +249,26 @@ r AS (SELECT *, CAST(row_number() OVER (ORDER BY CAST(total AS DECIMAL(38,18)) /
 h AS (SELECT rank, group_id, group_name, CAST(((200*total+n) // (2*n)) * 0.01 AS DECIMAL(18,2)) AS avg_grade, n FROM r WHERE rank <= 8)
 SELECT rank, group_id, group_name, avg_grade, n, CAST(avg_grade AS DOUBLE) * 100 / (SELECT CAST(sum(avg_grade) AS DOUBLE) FROM h) AS share_pct FROM h
 """
+
+
+def group_count_share(spark: SparkSession, root: str, n: int = 8) -> DataFrame:
+    """The n groups with the most graded marks and each one's share (in %) of all graded
+    marks of known groups; ties by group_id.  The count-based companion of
+    ``top_group_share`` (a pie of mark counts by group)."""
+    m = Mart(spark, root)
+    per_group = (grade_stats(m.marks("group_id"), ["group_id"])
+                 .join(m.group.select("group_id"), "group_id", "left_semi"))
+    total = per_group.agg(F.sum("n").alias("all_n"))
+    head = top_n(per_group, [F.col("n").desc(), F.col("group_id").asc()], n, "rank")
+    names = m.group.select("group_id", F.col("name").alias("group_name"))
+    return (head.crossJoin(F.broadcast(total)).join(names, "group_id")
+                .select("rank", "group_id", "group_name", "n",
+                        (F.col("n") * 100.0 / F.col("all_n")).alias("share_pct")))
+
+
+GROUP_COUNT_SHARE_SQL = f"""
+WITH {MARKS}, p AS (SELECT group_id, name AS group_name, count(*) AS n FROM m JOIN study_group USING (group_id) GROUP BY 1, 2)
+SELECT * FROM (
+  SELECT CAST(row_number() OVER (ORDER BY n DESC, group_id) AS INTEGER) AS rank, group_id, group_name, n,
+         n * 100.0 / (SELECT sum(n) FROM p) AS share_pct FROM p) WHERE rank <= 8
+"""

@@ -42,16 +42,6 @@ def coverage(dim: DataFrame, key: str, stats: DataFrame) -> DataFrame:
                .withColumn("n", F.coalesce(F.col("n"), F.lit(0).cast("bigint"))))
 
 
-def global_stats(marks: DataFrame) -> DataFrame:
-    """One row: ``g_total`` and ``g_n`` over all given marks."""
-    return marks.agg(F.sum("grade").alias("g_total"), F.count(F.lit(1)).alias("g_n"))
-
-
-def with_global(stats: DataFrame, marks: DataFrame) -> DataFrame:
-    """Attach the one-row global (g_total, g_n) to every row (broadcast of one row)."""
-    return stats.crossJoin(F.broadcast(global_stats(marks)))
-
-
 def global_from(stats: DataFrame) -> DataFrame:
     """One row (g_total, g_n) summed from per-key stats that cover every mark.
 

@@ -416,3 +416,32 @@ FROM student s LEFT JOIN m USING (student_id)
 WHERE lower(s.last_name) LIKE '%ов%' OR lower(s.first_name) LIKE '%ов%'
 GROUP BY 1, 2, 3
 """
+
+
+def late_arrivals(spark: SparkSession, root: str, days: int = 30) -> DataFrame:
+    """Per month of the mark date: marks, marks loaded more than ``days`` days after their
+    date, their share in percent and the longest delay in days.
+
+    Shows how much of each month was still arriving late, which decides how long
+    streaming aggregates must accept late marks.
+    """
+    m = Mart(spark, root)
+    marks = m.all_marks("on_date", "loaded_at", where=F.col("on_date").isNotNull())
+    delay = F.datediff(F.to_date("loaded_at"), F.col("on_date"))
+    per_month = marks.groupBy(month_start("on_date").alias("month_start")).agg(
+        F.count(F.lit(1)).alias("n"),
+        F.count(F.when(delay > days, 1)).alias("late"),
+        F.max(delay).alias("max_delay_days"))
+    return per_month.select("month_start", "n", "late",
+                            ratio_round(F.col("late") * 100, "n").alias("late_pct"),
+                            "max_delay_days")
+
+
+LATE_ARRIVALS_SQL = """
+WITH am AS (SELECT DISTINCT mark_id, on_date, loaded_at FROM mark WHERE on_date IS NOT NULL)
+SELECT CAST(date_trunc('month', on_date) AS DATE) AS month_start, count(*) AS n,
+       count(CASE WHEN CAST(loaded_at AS DATE) - on_date > 30 THEN 1 END) AS late,
+       CAST(((200*100*count(CASE WHEN CAST(loaded_at AS DATE) - on_date > 30 THEN 1 END) + count(*)) // (2*count(*))) * 0.01 AS DECIMAL(18,2)) AS late_pct,
+       CAST(max(CAST(loaded_at AS DATE) - on_date) AS INTEGER) AS max_delay_days
+FROM am GROUP BY 1
+"""

@@ -85,7 +85,7 @@ GROUP BY 1, 2, 3, 4
 """
 
 
-def subject_columns(m: Mart, subjects: list[int], fill_zero: bool) -> DataFrame:
+def subject_columns(m: Mart, subjects: list[int]) -> DataFrame:
     """One row per group that has marks in the listed subjects, with columns s<id>."""
     c = cells(m, subjects).withColumn("avg_grade", mean_round("total", "n"))
     cols = []
@@ -95,7 +95,7 @@ def subject_columns(m: Mart, subjects: list[int], fill_zero: bool) -> DataFrame:
 
 
 def _pivot(m: Mart, groups: DataFrame, subjects: list[int], fill_zero: bool) -> DataFrame:
-    wide = groups.join(subject_columns(m, subjects, fill_zero), "group_id", "left")
+    wide = groups.join(subject_columns(m, subjects), "group_id", "left")
     for sid in subjects:
         if fill_zero:
             wide = wide.withColumn(f"s{sid}", F.coalesce(F.col(f"s{sid}"), _zero()))
@@ -110,7 +110,7 @@ def pivot_wide(spark: SparkSession, root: str, subjects: list[int] | None = None
     return out.select("group_id", "group_name", *[f"s{s}" for s in subjects])
 
 
-def _pivot_sql(subjects, fill_zero, extra_where="", head=None):
+def _pivot_sql(subjects, fill_zero):
     cols = ",\n  ".join(
         (f"coalesce(max(CASE WHEN c.subject_id = {s} THEN c.a END), 0.00) AS s{s}" if fill_zero
          else f"max(CASE WHEN c.subject_id = {s} THEN c.a END) AS s{s}") for s in subjects)
@@ -118,7 +118,7 @@ def _pivot_sql(subjects, fill_zero, extra_where="", head=None):
 WITH {MARKS}, c AS (SELECT group_id, subject_id, {avg2()} AS a FROM m GROUP BY 1, 2)
 SELECT g.group_id, g.name AS group_name,
   {cols}
-FROM study_group g LEFT JOIN c USING (group_id) {extra_where}
+FROM study_group g LEFT JOIN c USING (group_id)
 GROUP BY 1, 2
 """
 

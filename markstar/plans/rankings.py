@@ -10,12 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions import exact_mean, person
+from ..functions import diff_round, exact_mean, mean_round, person
 from ..operators.aggregate import avg_col, grade_stats, with_global_from
 from ..operators.ranking import top_k_per, top_n
 from ..sources.mart import Mart
-from ..functions import diff_round, mean_round
-from .sqltext import MARKS, avg2, r2, r2_signed
+from .sqltext import MARKS, r2, r2_signed
 
 
 def _student_group_ranking(spark: SparkSession, root: str, n: int, best: bool) -> DataFrame:

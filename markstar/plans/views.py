@@ -3,12 +3,10 @@ the typed filter builder, trigram fuzzy search and per-student history."""
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions import contains_any_case, contains_exact, exact_mean, person
+from ..functions import contains_any_case, contains_exact, exact_mean
 from ..operators.aggregate import avg_col, grade_stats
 from ..operators.filters import Condition, apply_conditions, mark_condition
 from ..operators.fuzzy import scored

@@ -1,7 +1,7 @@
 """Declared schemas of the raw mart tables.
 
-Ids are BIGINT, text is UTF-8, timestamps are UTC.  The schemas are the contract
-between the loader and every job: a file whose columns or types differ is rejected.
+Ids are BIGINT, text is UTF-8, timestamps are UTC.  The schemas are what the loader guarantees
+to every job: a file whose columns or types differ is rejected.
 """
 
 from __future__ import annotations

@@ -9,7 +9,6 @@ per mark (use the RocksDB state store provider at scale).  Aggregates keep per-k
 from __future__ import annotations
 
 import datetime as dt
-import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F

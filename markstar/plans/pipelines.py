@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from ..functions import years_before
 from ..sources.mart import Mart, table_path
 from ..sources.schemas import MARK_COLUMNS
+from ..session import work_dir
 from ..sources.store import run_folder
 from . import breakdowns, comparisons, grids, rankings
 from .archive import ARCHIVE_COLUMNS
@@ -116,9 +117,10 @@ def nightly_mart_refresh(spark: SparkSession, root: str, out: str | None = None,
 
     mart = f"{out}/mart"
     # Written tables cut the lineage: every later step reads files, not the plan above.
-    marks.write.mode("overwrite").parquet(f"{out}/staged_mark")
+    staged = f"{work_dir(spark, 'nightly', out)}/staged_mark"
+    marks.write.mode("overwrite").parquet(staged)
     students.write.mode("overwrite").parquet(table_path(mart, "student"))
-    marks = spark.read.parquet(f"{out}/staged_mark")
+    marks = spark.read.parquet(staged)
     students = spark.read.parquet(table_path(mart, "student"))
 
     cutoff = years_before(as_of, archive_years)

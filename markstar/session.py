@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import SparkSession
@@ -54,13 +55,18 @@ def warehouse_dir(spark: SparkSession) -> str:
 def checkpoint_dir(spark: SparkSession) -> str:
     """Shared folder for streaming checkpoints and lineage cuts.
 
-    Uses ``spark.checkpoint.dir`` when the cluster names one; otherwise a
-    ``checkpoints`` folder inside the warehouse, which is shared storage too.
+    The cluster names it in ``spark.checkpoint.dir``; when that is unset (a local
+    session) a ``_checkpoints`` folder inside the warehouse is used instead.
     """
-    path = spark.conf.get("spark.checkpoint.dir", None)
-    if not path:
-        path = os.path.join(warehouse_dir(spark), "_checkpoints")
-        spark.conf.set("spark.checkpoint.dir", path)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(path)
-    return path
+    path = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    return path or os.path.join(warehouse_dir(spark), "_checkpoints")
+
+
+def work_dir(spark: SparkSession, purpose: str, key: str) -> str:
+    """A folder under the checkpoint directory for one job's checkpoints or lineage cuts.
+
+    ``key`` (for example the job's output folder) names it, so a restarted job finds
+    the same folder again.
+    """
+    digest = hashlib.sha1(key.encode("utf-8")).hexdigest()[:16]
+    return os.path.join(checkpoint_dir(spark), "markstar", purpose, digest)

@@ -16,6 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ..sources.mart import table_path
 from ..sources.schemas import SCHEMAS
+from ..session import work_dir
 from ..sources.store import VersionedTable, is_dir
 
 
@@ -40,6 +41,12 @@ def upsert_version(table: VersionedTable, batch: DataFrame, batch_id: int, key:
     table.write(rows, version)
 
 
+def stream_checkpoint(spark: SparkSession, out: str) -> str:
+    """Checkpoint folder of the stream writing to ``out``: under the session's
+    ``spark.checkpoint.dir``, named after ``out`` so a restart resumes from it."""
+    return work_dir(spark, "streams", out)
+
+
 def run_until_caught_up(query_builder, checkpoint: str) -> StreamingQuery:
     """Start with an available-now trigger (process everything present, then stop)."""
     q = (query_builder.option("checkpointLocation", checkpoint)

@@ -21,7 +21,8 @@ from ..plans.stats import REFRESH_STUDENT_STATS_SQL
 from ..sources.mart import Mart
 from ..sources.schemas import MARK_FIELDS
 from ..sources.store import AppendTable, VersionedTable, run_folder
-from .common import run_until_caught_up, stream_table, upsert_version
+from ..session import work_dir
+from .common import run_until_caught_up, stream_checkpoint, stream_table, upsert_version
 
 
 def _graded_unique(marks: DataFrame) -> DataFrame:
@@ -48,7 +49,7 @@ def stream_student_stats(spark: SparkSession, root: str, out: str | None = None,
               .groupBy("student_id").agg(F.sum("grade").alias("total"), F.count(F.lit(1)).alias("n")))
     table = VersionedTable(spark, f"{out}/student_totals")
     run_until_caught_up(totals.writeStream.outputMode("update")
-                        .foreachBatch(_totals_sink(table, "student_id")), f"{out}/_checkpoint")
+                        .foreachBatch(_totals_sink(table, "student_id")), stream_checkpoint(spark, out))
     return student_stats_view(table)
 
 
@@ -70,7 +71,7 @@ def stream_monthly_series(spark: SparkSession, root: str, out: str | None = None
               .agg(F.sum("grade").alias("total"), F.count(F.lit(1)).alias("n")))
     table = VersionedTable(spark, f"{out}/monthly_totals")
     run_until_caught_up(totals.writeStream.outputMode("update")
-                        .foreachBatch(_totals_sink(table, "month_start")), f"{out}/_checkpoint")
+                        .foreachBatch(_totals_sink(table, "month_start")), stream_checkpoint(spark, out))
     t = table.read()
     if t is None:
         return spark.createDataFrame([], "month_start date, avg_grade decimal(18,2), n bigint")
@@ -95,13 +96,13 @@ def stream_mark_ingest(spark: SparkSession, root: str, out: str | None = None,
     def sink(batch: DataFrame, batch_id: int) -> None:
         # The rules run on the micro-batch as a plain DataFrame, against the dimensions.
         tag = f"b{batch_id:09d}"
-        checked_path = f"{out}/_checked/batch={tag}"
+        checked_path = f"{work_dir(spark, 'ingest', out)}/batch={tag}"
         checked_marks(m, batch, as_of).write.mode("overwrite").parquet(checked_path)
         checked = spark.read.parquet(checked_path)
         curated.append(checked.filter(F.size("rules") == 0).drop("rules"), tag)
         quarantine.append(checked.filter(F.size("rules") > 0), tag)
 
-    run_until_caught_up(fresh.writeStream.outputMode("append").foreachBatch(sink), f"{out}/_checkpoint")
+    run_until_caught_up(fresh.writeStream.outputMode("append").foreachBatch(sink), stream_checkpoint(spark, out))
     result = curated.read()
     if result is None:
         return spark.createDataFrame([], m.mark.schema)
@@ -125,7 +126,7 @@ def stream_apply_changes(spark: SparkSession, root: str, out: str | None = None,
               .select("mark_id", "_c.change_id", "_c.op", "_c.after"))
     overlay = VersionedTable(spark, f"{out}/mark_overlay")
     run_until_caught_up(latest.writeStream.outputMode("update")
-                        .foreachBatch(_totals_sink(overlay, "mark_id")), f"{out}/_checkpoint")
+                        .foreachBatch(_totals_sink(overlay, "mark_id")), stream_checkpoint(spark, out))
     return current_marks(m.all_marks(*MARK_FIELDS), overlay.read())
 
 

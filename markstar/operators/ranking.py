@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 
 def top_n(df: DataFrame, order: Sequence[Column], n: int, pos: str = "pos") -> DataFrame:
     """The first n rows in a total order, numbered 1..n in column ``pos``."""
+    if not isinstance(n, int) or n < 1:
+        raise ValueError("n must be a positive whole number")
     head = df.orderBy(*order).limit(n)
     # The window spans at most n rows: the limited head, not the input.
     return head.withColumn(pos, F.row_number().over(Window.orderBy(*order)).cast("int"))
@@ -24,6 +26,8 @@ def top_n(df: DataFrame, order: Sequence[Column], n: int, pos: str = "pos") -> D
 def top_k_per(df: DataFrame, partition: Sequence[str], order: Sequence[Column], k: int,
               pos: str = "place") -> DataFrame:
     """The first k rows of each partition in a total order, numbered 1..k."""
+    if not isinstance(k, int) or k < 1:
+        raise ValueError("k must be a positive whole number")
     w = Window.partitionBy(*partition).orderBy(*order)
     return (df.withColumn(pos, F.row_number().over(w).cast("int"))
               .filter(F.col(pos) <= k))

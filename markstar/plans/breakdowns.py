@@ -18,13 +18,22 @@ from ..sources.mart import Mart
 from .sqltext import MARKS, avg2, r2
 
 
-def avg_by_season(spark: SparkSession, root: str) -> DataFrame:
+def avg_by_season(spark: SparkSession, root: str, keep_unknown: bool = False) -> DataFrame:
     """Average grade and mark count per season of the year (``season_order`` gives the
-    order: winter 1 .. autumn 4)."""
+    order: winter 1 .. autumn 4).
+
+    Undated marks are left out, or with ``keep_unknown`` reported as season 'unknown'
+    with order 5.
+    """
     m = Mart(spark, root)
-    by_month = grade_stats(m.marks("on_date", where=F.col("on_date").isNotNull()),
-                           [F.month("on_date").alias("month")])
-    return (regroup(by_month.join(m.season, "month"), ["season", "season_order"])
+    where = None if keep_unknown else F.col("on_date").isNotNull()
+    by_month = grade_stats(m.marks("on_date", where=where), [F.month("on_date").alias("month")])
+    seasons = m.season
+    if keep_unknown:
+        seasons = seasons.unionByName(spark.createDataFrame(
+            [(None, "unknown", 5)], "month int, season string, season_order int"))
+    joined = by_month.join(seasons, by_month["month"].eqNullSafe(seasons["month"])).drop(seasons["month"])
+    return (regroup(joined, ["season", "season_order"])
             .select("season", "season_order", avg_col(), "n"))
 
 

@@ -144,13 +144,23 @@ WHERE CAST(total AS DECIMAL(38,18)) / n >= ALL (SELECT CAST(total AS DECIMAL(38,
 """
 
 
-def students_above_threshold(spark: SparkSession, root: str, t: str = "4.0") -> DataFrame:
-    """Students with marks whose rounded average grade is at least ``t``."""
+def students_above_threshold(spark: SparkSession, root: str, t: str = "4.0", op: str = ">=",
+                             on: str = "rounded") -> DataFrame:
+    """Students with marks whose average grade reaches a threshold.
+
+    ``on='rounded'`` compares the average rounded to 2 decimals, ``on='exact'`` the
+    exact mean; ``op`` is '>=' or '>'.
+    """
+    if op not in (">=", ">") or on not in ("rounded", "exact"):
+        raise ValueError("op must be '>=' or '>', on must be 'rounded' or 'exact'")
     m = Mart(spark, root)
     names = m.student.select("student_id", "last_name", "first_name")
-    return (grade_stats(m.marks("student_id"), ["student_id"]).join(names, "student_id")
-            .select("student_id", "last_name", "first_name", avg_col(), "n")
-            .filter(F.col("avg_grade") >= F.lit(t).cast("decimal(18,2)")))
+    stats = grade_stats(m.marks("student_id"), ["student_id"]).join(names, "student_id")
+    threshold = F.lit(t).cast("decimal(38,18)")
+    value = F.col("avg_grade").cast("decimal(38,18)") if on == "rounded" else exact_mean("total", "n")
+    stats = stats.withColumn("avg_grade", avg_col())
+    cond = value >= threshold if op == ">=" else value > threshold
+    return stats.filter(cond).select("student_id", "last_name", "first_name", "avg_grade", "n")
 
 
 STUDENTS_ABOVE_THRESHOLD_SQL = f"""

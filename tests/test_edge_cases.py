@@ -181,3 +181,14 @@ def test_zero_facts(spark, empty_mart):
     totals = grids.report_subtotals(spark, empty_mart).filter("level = 'total'").collect()
     assert totals[0].n == 0 and totals[0].avg_grade is None
     assert comparisons.deviation_from_each_group(spark, empty_mart).count() == 0
+
+
+def test_options_unknown_season_and_threshold(spark, mart):
+    seasons = {r.season: (r.season_order, r.n) for r in breakdowns.avg_by_season(spark, mart, keep_unknown=True).collect()}
+    assert seasons["unknown"] == (5, 1)
+    # Student 2: 5 and 4 -> 4.50; student 1: 35 / 10 = 3.50; threshold 3.5 on rounded '>' drops 1.
+    ge = {r.student_id for r in comparisons.students_above_threshold(spark, mart, t="3.5").collect()}
+    gt = {r.student_id for r in comparisons.students_above_threshold(spark, mart, t="3.5", op=">").collect()}
+    assert 1 in ge and 1 not in gt and 2 in gt
+    with pytest.raises(ValueError):
+        rankings.top_teachers(spark, mart, n=0)

@@ -23,6 +23,11 @@ def top_n(df: DataFrame, order: Sequence[Column], n: int, pos: str = "pos") -> D
     return head.withColumn(pos, F.row_number().over(Window.orderBy(*order)).cast("int"))
 
 
+def first_by_key(df: DataFrame, key: str, n: int, pos: str = "pos") -> DataFrame:
+    """The n rows with the smallest key, numbered (a listing of any dimension)."""
+    return top_n(df, [F.col(key).asc()], n, pos).select(pos, *df.columns)
+
+
 def top_k_per(df: DataFrame, partition: Sequence[str], order: Sequence[Column], k: int,
               pos: str = "place") -> DataFrame:
     """The first k rows of each partition in a total order, numbered 1..k."""

@@ -225,12 +225,13 @@ def pivot_margins(spark: SparkSession, root: str) -> DataFrame:
                 .select("subject_id", "group_id", avg_col(), "n", "row_pos", "col_pos"))
 
 
-def report_subtotals(spark: SparkSession, root: str) -> DataFrame:
+def report_subtotals(spark: SparkSession, root: str, subtotal: str = "mean_of_means") -> DataFrame:
     """Dense group × subject report with a subtotal line per group and a grand total.
 
     Subtotals are the plain mean of the group's rounded cell averages over cells with
     marks, and their n is the number of such cells; the total does the same over all
-    cells.  Detail lines are numbered in (group name, group id, subject name, subject
+    cells.  With ``subtotal='weighted'`` subtotal and total are instead the mean of the
+    underlying marks (from exact sums) and n is their mark count.  Detail lines are numbered in (group name, group id, subject name, subject
     id) order; the number is computed from the group's and the subject's ranks, since
     every group has a line for every subject, so no window spans the whole report.
     """
@@ -250,19 +251,27 @@ def report_subtotals(spark: SparkSession, root: str) -> DataFrame:
                       ((F.col("g_rank") - 1) * F.col("n_subjects") + F.col("s_rank")).cast("int").alias("line_no"),
                       F.coalesce("cell_avg", _zero()).alias("avg_grade"),
                       F.coalesce("n", F.lit(0).cast("bigint")).alias("n")))
-    # Sum of rounded cell averages in hundredths: an exact integer.
-    hundredths = (F.col("cell_avg") * 100).cast("bigint")
+    if subtotal not in ("mean_of_means", "weighted"):
+        raise ValueError("subtotal must be 'mean_of_means' or 'weighted'")
+    if subtotal == "weighted":
+        # Numerator and denominator are the exact grade sum and mark count.
+        h, k = F.sum("total"), F.sum("n")
+        scale = F.lit(1)
+    else:
+        # Sum of rounded cell averages in hundredths (an exact integer) over filled cells.
+        h, k = F.sum((F.col("cell_avg") * 100).cast("bigint")), F.count(F.lit(1))
+        scale = F.lit(100)
     per_group = (m.group.select("group_id")
-                 .join(filled.groupBy("group_id").agg(F.sum(hundredths).alias("h"),
-                                                      F.count(F.lit(1)).alias("k")), "group_id", "left")
+                 .join(filled.groupBy("group_id").agg(h.alias("h"), k.alias("k")), "group_id", "left")
                  .select(F.lit("group").alias("level"), "group_id",
                          F.lit(None).cast("bigint").alias("subject_id"), F.lit(None).cast("int").alias("line_no"),
-                         ratio_round("h", F.col("k") * 100).alias("avg_grade"),
+                         ratio_round("h", F.col("k") * scale).alias("avg_grade"),
                          F.coalesce("k", F.lit(0).cast("bigint")).alias("n")))
-    total = (filled.agg(F.sum(hundredths).alias("h"), F.count(F.lit(1)).alias("k"))
+    total = (filled.agg(h.alias("h"), k.alias("k"))
              .select(F.lit("total").alias("level"), F.lit(None).cast("bigint").alias("group_id"),
                      F.lit(None).cast("bigint").alias("subject_id"), F.lit(None).cast("int").alias("line_no"),
-                     ratio_round("h", F.col("k") * 100).alias("avg_grade"), F.col("k").alias("n")))
+                     ratio_round("h", F.col("k") * scale).alias("avg_grade"),
+                     F.coalesce(F.col("k"), F.lit(0)).cast("bigint").alias("n")))
     return detail.unionByName(per_group).unionByName(total)
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ..functions import diff_round, exact_mean, mean_round, person
 from ..operators.aggregate import avg_col, grade_stats, with_global_from
-from ..operators.ranking import top_k_per, top_n
+from ..operators.ranking import first_by_key, top_k_per, top_n
 from ..sources.mart import Mart
 from .sqltext import MARKS, r2, r2_signed
 
@@ -156,7 +156,7 @@ STUDENT_COLUMNS = ["student_id", "last_name", "first_name", "middle_name", "phon
 def list_students(spark: SparkSession, root: str, n: int = 100) -> DataFrame:
     """The first n students by key, numbered."""
     m = Mart(spark, root)
-    return top_n(m.student, [F.col("student_id").asc()], n).select("pos", *STUDENT_COLUMNS)
+    return first_by_key(m.student.select(*STUDENT_COLUMNS), "student_id", n)
 
 
 LIST_STUDENTS_SQL = """

@@ -157,17 +157,24 @@ DEFAULT_FILTER = [
 
 
 def filter_marks(spark: SparkSession, root: str,
-                 conditions: list[Condition] | None = None) -> DataFrame:
+                 conditions: list[Condition] | None = None,
+                 fuzzy: tuple[str, float] | None = None) -> DataFrame:
     """Star rows meeting every typed condition (default: engineering faculties, grade >= 4,
-    dated from 2025, teacher's name containing 'а')."""
+    dated from 2025, teacher's name containing 'а').
+
+    ``fuzzy=(text, threshold)`` also requires a trigram match of the names, as in
+    ``fuzzy_search_marks``.
+    """
     m = Mart(spark, root)
     conditions = conditions if conditions is not None else DEFAULT_FILTER
     # Conditions on the mark's own columns narrow the fact before it is de-duplicated.
     marks = m.all_marks("on_date", "student_id", "group_id", "teacher_id", "subject_id", "grade",
                         where=mark_condition(conditions))
     star = star_view(m, marks, teacher_parts=True)
-    return (apply_conditions(star, conditions)
-            .select("mark_id", "on_date", "faculty", "subject", "grade"))
+    hits = apply_conditions(star, conditions)
+    if fuzzy is not None:
+        hits = hits.join(fuzzy_search_marks(spark, root, *fuzzy).select("mark_id"), "mark_id", "left_semi")
+    return hits.select("mark_id", "on_date", "faculty", "subject", "grade")
 
 
 FILTER_MARKS_SQL = f"""

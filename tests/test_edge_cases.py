@@ -192,3 +192,15 @@ def test_options_unknown_season_and_threshold(spark, mart):
     assert 1 in ge and 1 not in gt and 2 in gt
     with pytest.raises(ValueError):
         rankings.top_teachers(spark, mart, n=0)
+
+
+def test_weighted_subtotals_and_fuzzy_filter(spark, mart):
+    rows = grids.report_subtotals(spark, mart, subtotal="weighted").filter("level <> 'cell'").collect()
+    total = [r for r in rows if r.level == "total"][0]
+    # Weighted over every graded mark of known groups and subjects: 19 marks, one of them
+    # by an unknown student (still counted: the report is by group and subject).
+    assert total.n == 19 and total.avg_grade == Decimal("3.74")      # 71 / 19 = 3.736...
+    from markstar.operators.filters import Condition
+    hits = views.filter_marks(spark, mart, [Condition("grade", ">=", 4)], fuzzy=("Physcal Trainng", 0.3))
+    # Physical Training marks with grade >= 4 in the star (mark 16's student is unknown).
+    assert {r.mark_id for r in hits.collect()} == {11, 12, 15, 19}

@@ -75,6 +75,8 @@ def append_window(spark: SparkSession, root: str, out: str, t0: dt.datetime, t1:
     twice.  Returns the curated table.
     """
     m = Mart(spark, root)
+    # Arrival times are UTC; a bound given without a zone is read as UTC.
+    t0, t1 = (t if t.tzinfo else t.replace(tzinfo=dt.timezone.utc) for t in (t0, t1))
     tag = f"w{t0:%Y%m%dT%H%M%S}_{t1:%Y%m%dT%H%M%S}"
     marks = m.mark.dropDuplicates(["mark_id"])
     arrived = F.col("loaded_at")

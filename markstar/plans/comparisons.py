@@ -174,10 +174,10 @@ SELECT * FROM (
 def student_subject_above_avg(spark: SparkSession, root: str) -> DataFrame:
     """(student, subject) pairs whose exact average beats the subject's exact average."""
     m = Mart(spark, root)
-    marks = (m.marks("student_id", "subject_id")
+    # Both references are grouping keys, so the existence checks run on the pairs.
+    pairs = (grade_stats(m.marks("student_id", "subject_id"), ["student_id", "subject_id"])
              .join(m.student.select("student_id"), "student_id", "left_semi")
              .join(m.subject.select("subject_id"), "subject_id", "left_semi"))
-    pairs = grade_stats(marks, ["student_id", "subject_id"])
     # Subject sums come from the pair sums: no second pass over the marks.
     subj = pairs.groupBy("subject_id").agg(F.sum("total").alias("s_total"), F.sum("n").alias("s_n"))
     return (pairs.join(subj, "subject_id")

@@ -231,3 +231,14 @@ def test_report_set_and_nightly_refresh(spark, data_dir, scratch_dir):
     deleted = [r.student_id for r in Mart(spark, root).edits.filter("action = 'delete'").collect()]
     assert marks.filter(F.col("student_id").isin(deleted)).count() == 0
     assert os.path.isdir(os.path.join(scratch_dir, "nightly", "reports", "report_subtotals"))
+
+
+def test_sql_table_functions_match_jobs(spark, data_dir):
+    from markstar.functions.sql_functions import register_mart
+    from markstar.plans import comparisons
+    root = os.path.join(data_dir, "odd")
+    register_mart(spark, root)
+    assert rows_of(spark.sql("SELECT * FROM students_above_grade(4.0)")) == \
+        rows_of(comparisons.students_above_threshold(spark, root))
+    assert rows_of(spark.sql("SELECT * FROM faculty_season_avg()")) == \
+        rows_of(breakdowns.avg_by_faculty_season(spark, root))

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from ..functions import years_before
 from ..sources.schemas import MARK_COLUMNS
+from ..sources.store import write_report
 from .maintenance import MartStore
 
 ARCHIVE_COLUMNS = MARK_COLUMNS + ["archived_at"]
@@ -51,7 +52,12 @@ def _archive(spark: SparkSession, root: str, out: str | None, job: str, as_of: d
         # Kept: on or after the cutoff, and undated marks (their age is unknown).
         kept = marks.filter(~F.coalesce(F.col("on_date") < F.lit(cutoff), F.lit(False)))
         mark_path = mt.write(kept.select(*MARK_COLUMNS), source_version + 1)
-    return ArchiveRun(appended, old.select("mark_id"), mark_path)
+    moved = old.select("mark_id")
+    counts = {"appended": appended}
+    if remove:
+        counts["moved"] = moved
+    write_report(spark, s.out, job, counts)
+    return ArchiveRun(appended, moved, mark_path)
 
 
 def archive_move(spark: SparkSession, root: str, out: str | None = None,

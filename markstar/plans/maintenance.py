@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from ..operators.changes import assign_keys, diff_report, latest_change, patch, update_where
 from ..sources.mart import Mart
 from ..sources.schemas import MARK_COLUMNS, MARK_FIELDS
-from ..sources.store import AppendTable, VersionedTable, run_folder
+from ..sources.store import AppendTable, VersionedTable, run_folder, write_report
 from .rankings import STUDENT_COLUMNS
 
 EDIT_FIELDS = ["last_name", "first_name", "middle_name", "phone", "email"]
@@ -91,6 +91,7 @@ def raise_grades(spark: SparkSession, root: str, out: str | None = None,
     touched = marks.filter(F.coalesce(cond, F.lit(False))).select("mark_id")
     new = update_where(marks, cond, {"grade": F.least(F.lit(5), F.col("grade") + 1)}).select(*MARK_COLUMNS)
     path = t.write(new)
+    write_report(spark, s.out, "raise_grades_capped", {"rows_changed": touched})
     return Change(spark.read.parquet(path), path, touched)
 
 
@@ -118,6 +119,7 @@ def delete_failing(spark: SparkSession, root: str, out: str | None = None) -> Ch
     failing = marks.filter(F.col("grade") == 2).join(known, "student_id", "left_semi")
     keep = marks.join(failing.select("mark_id"), "mark_id", "left_anti")
     path = t.write(keep.select(*MARK_COLUMNS))
+    write_report(spark, s.out, "delete_failing_marks", {"rows_deleted": failing.select("mark_id")})
     return Change(spark.read.parquet(path), path, failing.select("mark_id"))
 
 
@@ -206,6 +208,8 @@ def insert_students(spark: SparkSession, root: str, out: str | None = None) -> D
     rejected.write.mode("overwrite").parquet(f"{s.out}/student_insert_rejected")
     new_rows = accepted.select("student_id", *EDIT_FIELDS, F.lit(None).cast("date").alias("enrolled_on"))
     st.write(students.unionByName(new_rows))
+    write_report(spark, s.out, "insert_students",
+                 {"accepted": accepted, "rejected": spark.read.parquet(f"{s.out}/student_insert_rejected")})
     return accepted
 
 

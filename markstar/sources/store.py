@@ -132,3 +132,17 @@ class AppendTable:
         path = self.part_path(batch)
         df.write.mode("overwrite").parquet(path)
         return path
+
+
+def write_report(spark: SparkSession, out: str, job: str, counts: dict[str, DataFrame]) -> DataFrame:
+    """Write the job's counts to ``{out}/_report`` as (job, metric, value) rows and return
+    them; each metric is the row count of a DataFrame, computed in one job."""
+    parts = [df.agg(F.count(F.lit(1)).alias("value"))
+               .select(F.lit(job).alias("job"), F.lit(metric).alias("metric"), "value")
+             for metric, df in counts.items()]
+    report = parts[0]
+    for p in parts[1:]:
+        report = report.unionByName(p)
+    path = f"{out}/_report"
+    report.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)

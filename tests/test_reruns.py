@@ -134,3 +134,16 @@ def test_stream_apply_changes_any_arrival_order(spark, data_dir, scratch_dir):
     final = jobs.stream_apply_changes(spark, root, out, max_files_per_trigger=1)
     batch = maintenance.apply_mark_changes(spark, root, os.path.join(scratch_dir, "batch"))
     assert rows_of(final) == rows_of(batch)
+
+
+def test_jobs_report_their_counts(spark, data_dir, scratch_dir):
+    root = os.path.join(data_dir, "odd")
+    out = os.path.join(scratch_dir, "move")
+    run = archive.archive_move(spark, root, out)
+    report = {r.metric: r.value for r in spark.read.parquet(os.path.join(out, "_report")).collect()}
+    assert report["moved"] == run.moved.count() and report["appended"] == run.appended.count() > 0
+    out = os.path.join(scratch_dir, "delete")
+    change = maintenance.delete_failing(spark, root, out)
+    report = {r.metric: r.value for r in spark.read.parquet(os.path.join(out, "_report")).collect()}
+    before = Mart(spark, root).all_marks().count()
+    assert report["rows_deleted"] == before - change.table.count() > 0

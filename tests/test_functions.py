@@ -104,3 +104,14 @@ def test_exact_mean_orders_close_fractions(spark):
     got = [tuple(r) for r in df.orderBy(exact_mean("t", "n").desc()).select("t", "n").collect()]
     assert got == [(666667, 1000000), (2, 3)]
     assert F is not None
+
+
+def test_number_rows_is_consecutive_across_ranges(spark):
+    from markstar.operators.ranking import number_rows
+    df = spark.range(0, 5000).select(((F.col("id") * 7919) % 5000).alias("k"),
+                                     (F.col("id") % 3).alias("g"))
+    rows = number_rows(df, [F.col("g").desc(), F.col("k").asc()], "pos", partitions=7).collect()
+    got = sorted((r.pos, r.g, r.k) for r in rows)
+    want = sorted(((r.g, r.k) for r in rows), key=lambda t: (-t[0], t[1]))
+    assert [p for p, _, _ in got] == list(range(1, 5001))
+    assert [(g, k) for _, g, k in got] == want

@@ -436,7 +436,9 @@ def late_arrivals(spark: SparkSession, root: str, days: int = 30) -> DataFrame:
     """
     m = Mart(spark, root)
     marks = m.all_marks("on_date", "loaded_at", where=F.col("on_date").isNotNull())
-    delay = F.datediff(F.to_date("loaded_at"), F.col("on_date"))
+    # Days from the mark's date to the UTC day of arrival, whatever the session's zone.
+    arrival_day = F.floor(F.unix_seconds("loaded_at") / 86400)
+    delay = (arrival_day - F.datediff(F.col("on_date"), F.lit(dt.date(1970, 1, 1)))).cast("int")
     per_month = marks.groupBy(month_start("on_date").alias("month_start")).agg(
         F.count(F.lit(1)).alias("n"),
         F.count(F.when(delay > days, 1)).alias("late"),

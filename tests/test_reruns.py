@@ -147,3 +147,26 @@ def test_jobs_report_their_counts(spark, data_dir, scratch_dir):
     report = {r.metric: r.value for r in spark.read.parquet(os.path.join(out, "_report")).collect()}
     before = Mart(spark, root).all_marks().count()
     assert report["rows_deleted"] == before - change.table.count() > 0
+
+
+def test_load_marts_rejects_a_changed_schema(spark, data_dir, scratch_dir):
+    import pytest
+    from markstar.plans.loading import SchemaMismatch
+    src = os.path.join(data_dir, "sf0.001")
+    root = os.path.join(scratch_dir, "mart")
+    os.makedirs(root)
+    for name in ["student", "study_group", "teacher", "subject", "season", "mark_archive",
+                 "mark_change", "student_edit"]:
+        os.symlink(os.path.join(src, f"{name}.parquet"), os.path.join(root, f"{name}.parquet"))
+    # A mark table whose grade is stored as text: made up for the test.
+    (spark.read.parquet(os.path.join(src, "mark.parquet"))
+     .withColumn("grade", F.col("grade").cast("string"))
+     .write.parquet(os.path.join(root, "mark.parquet")))
+    with pytest.raises(SchemaMismatch):
+        loading.load_marts(spark, root, os.path.join(scratch_dir, "out")).collect()
+    counts = {r.table_name: (r.rows_read, r.rows_written)
+              for r in loading.load_marts(spark, src, os.path.join(scratch_dir, "ok")).collect()}
+    assert counts["mark"][1] == Mart(spark, src).mark.select("mark_id").distinct().count()
+    again = {r.table_name: (r.rows_read, r.rows_written)
+             for r in loading.load_marts(spark, src, os.path.join(scratch_dir, "ok")).collect()}
+    assert again == counts

@@ -27,7 +27,7 @@ def place(sizes: np.ndarray, shards: int) -> np.ndarray:
     need = sizes * shards / total  # 1 fills a shard in that dimension
     free = np.ones((shards, sizes.shape[1]))
     chosen = np.zeros(len(sizes), int)
-    for unit in np.argsort(-need.sum(axis=1), kind="stable"):
+    for unit in np.argsort(-need.max(axis=1), kind="stable"):
         chosen[unit] = np.argmax(free @ need[unit])
         free[chosen[unit]] -= need[unit]
     return chosen

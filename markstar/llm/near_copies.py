@@ -10,10 +10,10 @@ with its own number of blocks, and joined on equal blocks.
 1. Equal sets collapse to their least document; only that one is joined.
 2. Every document that shares a block is compared with the least document of that block.
    This ties most of a group together with as many comparisons as it has members.
-3. Documents that share a block but lie in different components are compared by one-bit
-   parity sketches, first the closest for each component, then all.  What the sketches can't
-   rule out is verified on the shingles themselves.  No similar pair is left out: its
-   documents share a block, so they are in one component or have been verified.
+3. Documents that share a block but lie in different components are compared by sketches of
+   one parity bit a cell.  What these can't rule out is verified on the shingles themselves.
+   No similar pair is left out: its documents share a block, so they are in one component
+   or have been verified.
 """
 
 from __future__ import annotations
@@ -22,7 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from .components import components
@@ -32,6 +32,8 @@ from .words import Words, between_spaces, mix, slices
 SHINGLE = 5
 #: Least similarity of two linked documents, in hundredths.
 SIMILAR = 80
+#: Least sizes of the bands of sets: each is the root of two times the one before.
+BANDS = np.ceil(2 ** (np.arange(100) / 2)).astype(np.int64)
 #: Bits in a sketch, and documents up to which a list of them is broadcast.
 BITS = 1024
 SMALL = 500_000
@@ -84,21 +86,24 @@ def _summaries(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, n_shingles long, a long, b long")
 
 
-def block_keys(sets: Sets) -> tuple[np.ndarray, np.ndarray]:
-    """(row, key) of every block of every set that a similar set may share.
+def block_keys(sets: Sets) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(row, key, need) of every block of every set that a similar set may share.
 
-    A band holds the sets of 2**j to 2**(j + 1) - 1 shingles.  A set also joins the band
-    below if a similar set can lie there.  Blocks without a shingle have no key.  If a set
-    has so few filled blocks that all may differ, its shingles are keys too.
+    A set also joins the band below its own if a similar set can lie there.  Blocks without
+    a shingle have no key.  If a set has so few filled blocks that all may differ, its
+    shingles are keys too.  Keys have 48 bits: a chance match costs a comparison, no more.
+
+    ``need`` tells the band (lowest bit: the one below) and, above that bit, how many
+    keys a set shares at least with any similar set.
     """
-    rows, keys = [], []
-    band = np.floor(np.log2(np.maximum(sets.size, 1))).astype(np.int64)
+    rows, keys, needs = [], [], []
+    band = np.searchsorted(BANDS, sets.size, side="right") - 1
     for down in (0, 1):
-        level = band - down
-        joins = (most_different(sets.size) > 0) & (level >= 0)
-        if down:
-            joins &= sets.size * SIMILAR <= 100 * ((1 << band) - 1)
-        width = most_different((2 << np.maximum(level, 0)) - 1) * 27 // 25 + 2
+        level = np.maximum(band - down, 0)
+        largest = BANDS[level + 1] - 1
+        differ = most_different(np.minimum(sets.size, largest))
+        joins = (differ > 0) & (sets.size * SIMILAR <= 100 * largest)
+        width = most_different(largest) * 7 // 5 + 2
         pick = joins[sets.row]
         row, value = sets.row[pick], sets.values[pick]
         if not len(row):
@@ -110,58 +115,74 @@ def block_keys(sets: Sets) -> tuple[np.ndarray, np.ndarray]:
         begin = np.flatnonzero(np.append(True, cell[1:] != cell[:-1]))
         owner = row[begin]
         place = (cell[begin] - start[owner]).astype(np.uint64) + (level[owner].astype(np.uint64) << np.uint64(40))
-        rows.append(owner)
-        keys.append(mix(np.bitwise_xor.reduceat(value, begin) ^ mix(place)))
-        filled = np.bincount(owner, minlength=len(sets.size))
-        short = joins & (filled <= most_different(sets.size))
-        rows.append(row[short[row]])
-        keys.append(mix(value[short[row]] + np.uint64(7)))
+        same = np.bincount(owner, minlength=len(sets.size)) - differ
+        short = row[(same <= 0)[row]]
+        rows += [owner, short]
+        keys += [mix(np.bitwise_xor.reduceat(value, begin) ^ mix(place)), mix(value[(same <= 0)[row]] + np.uint64(7))]
+        needs += [2 * np.maximum(same[owner], 1) + down, np.full(len(short), 2 + down)]
     if not rows:
-        return np.zeros(0, np.int64), np.zeros(0, np.uint64)
-    return np.concatenate(rows), np.concatenate(keys)
+        return np.zeros(0, np.int64), np.zeros(0, np.uint64), np.zeros(0, np.int64)
+    return np.concatenate(rows), np.concatenate(keys) & np.uint64((1 << 48) - 1), np.concatenate(needs)
 
 
-def _blocks(docs: DataFrame) -> DataFrame:
-    """(key, doc_id, least) of the blocks that two or more documents share."""
-    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _keys(docs: DataFrame) -> DataFrame:
+    """(key, doc_id, need) of all blocks of all documents."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            row, key = block_keys(Sets(batch.column("text")))
+            row, key, need = block_keys(Sets(batch.column("text")))
             yield pa.RecordBatch.from_arrays(
-                [pa.array(key.view(np.int64)), batch.column("doc_id").take(pa.array(row))], ["key", "doc_id"])
-
-    def shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = (np.zeros(0, np.int64), np.zeros(0, np.int64))  # the last row, whose block may go on
-        open_key, open_least = None, None  # the block that it belongs to, if that is known to be shared
-        for batch in [*batches_or_end(batches)]:
-            key = np.concatenate([held[0], batch[0]])
-            doc = np.concatenate([held[1], batch[1]])
-            if not len(key):
+                [pa.array(key.view(np.int64)), batch.column("doc_id").take(pa.array(row)), pa.array(need.astype(np.int32))],
+                ["key", "doc_id", "need"])
+
+    return docs.select("doc_id", "text").mapInArrow(run, "key long, doc_id long, need int")
+
+
+def _shared(keys: DataFrame) -> DataFrame:
+    """Those (key, doc_id, need) whose key two rows or more have, and the least doc_id with that key."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = None  # the last row so far: its key may go on in the next batch
+        least_of = (None, None)  # that key and its least document, if two rows had it already
+        for batch in with_end(batches):
+            table = pa.Table.from_batches([x for x in (held, batch) if x is not None])
+            if not table.num_rows:
                 continue
+            key, doc = table["key"].to_numpy(), table["doc_id"].to_numpy()
             new = np.append(True, key[1:] != key[:-1])
             begin = np.flatnonzero(new)
             least = doc[begin]
-            if key[0] == open_key:
-                least[0] = open_least
-            least = np.repeat(least, np.diff(np.append(begin, len(key))))
             many = ~new | np.append(~new[1:], False)
-            many |= key == (open_key if open_key is not None else key[0] + 1)
-            upto = len(key) - (not batch[2])
+            if key[0] == least_of[0]:
+                least[0] = least_of[1]
+                many |= key == key[0]
+            least = np.repeat(least, np.diff(np.append(begin, len(key))))
+            upto = len(key) - (batch is not None)
             pick = np.flatnonzero(many[:upto])
-            yield pa.RecordBatch.from_arrays([pa.array(key[pick]), pa.array(doc[pick]), pa.array(least[pick])],
-                                             ["key", "doc_id", "least"])
-            held = (key[upto:], doc[upto:])
-            open_key, open_least = (key[-1], least[-1]) if many[-1] else (None, None)
+            yield from table.take(pa.array(pick)).append_column("least", pa.array(least[pick])).combine_chunks().to_batches()
+            held = table.slice(upto).combine_chunks().to_batches()[0] if upto < len(key) else None
+            least_of = (key[-1], least[-1]) if many[-1] else (None, None)
 
-    keys = docs.select("doc_id", "text").mapInArrow(deal, "key long, doc_id long")
     return keys.repartition("key").sortWithinPartitions("key", "doc_id").mapInArrow(
-        shared, "key long, doc_id long, least long")
+        run, "key long, doc_id long, need int, least long")
+
+
+def _rarest(blocks: DataFrame) -> DataFrame:
+    """Enough shared blocks of each document for every similar pair to keep one in common.
+
+    Similar sets share at least ``need`` of their blocks.  With all blocks in one order, rare
+    ones first, both can leave out their last ``need`` - 1: the first block that they share is
+    still there.  A document with fewer shared blocks than it needs has no similar one.
+    """
+    sizes = blocks.groupBy(F.col("key").alias("_key")).agg(F.count(F.lit(1)).alias("_n"))
+    own = Window.partitionBy("doc_id", "need")
+    ranked = blocks.join(sizes, F.col("key") == F.col("_key")).withColumns({
+        "_place": F.row_number().over(own.orderBy("_n", "key")), "_all": F.count(F.lit(1)).over(own)})
+    return _shared(ranked.filter(F.col("_place") <= F.col("_all") - F.shiftright("need", 1) + 1).select("key", "doc_id", "need"))
 
 
-def batches_or_end(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray, bool]]:
-    """Columns key and doc_id of each batch, and at the end an empty one that says so."""
-    for batch in batches:
-        yield batch.column("key").to_numpy(), batch.column("doc_id").to_numpy(), False
-    yield np.zeros(0, np.int64), np.zeros(0, np.int64), True
+def with_end(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch | None]:
+    """The batches that have rows, then None."""
+    yield from (batch for batch in batches if batch.num_rows)
+    yield None
 
 
 def _shingles(docs: DataFrame) -> DataFrame:
@@ -187,76 +208,80 @@ def similar(a: np.ndarray, b: np.ndarray) -> bool:
     return 100 * common >= SIMILAR * (both - common)
 
 
+def _may_match(sizes: np.ndarray, sketches: np.ndarray, size: np.ndarray, sketch: np.ndarray) -> np.ndarray:
+    """Whether the sketches leave room for similarity: their distance is at most the symmetric difference.
+
+    At similarity s, that is at most (1 - s) / (1 + s) of both sizes together.
+    """
+    differ = np.bitwise_count(sketches ^ sketch).sum(axis=-1, dtype=np.int64)
+    return differ * (100 + SIMILAR) <= (100 - SIMILAR) * (sizes + size)
+
+
+def _bits(column: pa.Array) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), np.uint64).reshape(len(column), -1)
+
+
 def _verify(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """Those pairs (u, v) whose sets are similar."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Those pairs (u, v) whose sets are similar: first by their sketches, then by their shingles."""
+    def sketched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            fits = _may_match(batch.column("size_u").to_numpy(), _bits(batch.column("sketch_u")),
+                              batch.column("size_v").to_numpy(), _bits(batch.column("sketch_v")))
+            yield batch.select(["u", "v"]).filter(pa.array(fits))
+
+    def exact(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            left, right = batch.column("left"), batch.column("right")
             linked = [similar(np.frombuffer(a.as_buffer(), np.uint64), np.frombuffer(b.as_buffer(), np.uint64))
-                      for a, b in zip(left, right)]
+                      for a, b in zip(batch.column("shingles_u"), batch.column("shingles_v"))]
             yield batch.select(["u", "v"]).filter(pa.array(linked, pa.bool_()))
 
-    one = sets.select(F.col("node").alias("u"), F.col("shingles").alias("left"), F.col("size").alias("_m"))
-    two = sets.select(F.col("node").alias("v"), F.col("shingles").alias("right"), F.col("size").alias("_n"))
-    fits = F.least("_m", "_n") * 100 >= F.greatest("_m", "_n") * SIMILAR
-    return pairs.join(one, "u").join(two, "v").filter(fits).select("u", "v", "left", "right").mapInArrow(run, "u long, v long")
-
+    def with_columns(pairs: DataFrame, *names: str) -> DataFrame:
+        for end in ("u", "v"):
+            pairs = pairs.join(sets.select(F.col("node").alias(end), *[F.col(x).alias(f"{x}_{end}") for x in names]), end)
+        return pairs
 
-def _apart(blocks: DataFrame, found: DataFrame, sets: DataFrame, every: bool) -> DataFrame:
-    """Pairs (u, v) that share a block, lie in different components and may be similar.
+    likely = with_columns(pairs, "size", "sketch").mapInArrow(sketched, "u long, v long")
+    return with_columns(likely, "shingles").mapInArrow(exact, "u long, v long")
 
-    Unless ``every``, a document is paired only with the closest one of each component.
-    """
-    def close(sizes: np.ndarray, sketches: np.ndarray, i: int) -> np.ndarray:
-        """Rows before i, nearest first, whose sketches don't rule out similarity with row i."""
-        differ = np.bitwise_count(sketches[:i] ^ sketches[i]).sum(axis=1, dtype=np.int64)
-        # At similarity s, the difference of two sets is at most (1 - s) / (1 + s) of both sizes.
-        likely = np.flatnonzero(differ * (100 + SIMILAR) <= (100 - SIMILAR) * (sizes[:i] + sizes[i]))
-        return likely[np.argsort(differ[likely], kind="stable")]
 
+def _apart(blocks: DataFrame, found: DataFrame, sets: DataFrame) -> DataFrame:
+    """Pairs (u, v) that share a block, lie in different components and may be similar."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        key, parts, done = None, [], set()
+        parts: list[pa.RecordBatch] = []  # rows of the key at hand
 
-        def pairs() -> Iterator[tuple[int, int]]:
+        def pairs() -> pa.RecordBatch:
             table = pa.Table.from_batches(parts)
-            node, label, sizes = (table[x].to_numpy() for x in ("node", "label", "size"))
-            sketches = np.frombuffer(b"".join(table["sketch"].to_pylist()), np.uint64).reshape(len(node), -1)
-            for i in range(1, len(node)):
-                if (label[:i] == label[i]).all():
-                    continue
-                met = {label[i]}
-                for j in close(sizes, sketches, i).tolist():
-                    if label[j] != label[i] and (every or label[j] not in met):
-                        met.add(label[j])
-                        yield int(node[j]), int(node[i])
-
-        def new(found: Iterator[tuple[int, int]]) -> pa.RecordBatch:
-            fresh = [pair for pair in found if hash(pair) not in done]
-            if len(done) < 1_000_000:  # only saves repeats; distinct() below removes the others
-                done.update(map(hash, fresh))
-            u, v = zip(*fresh) if fresh else ((), ())
-            return pa.RecordBatch.from_arrays([pa.array(u, pa.int64()), pa.array(v, pa.int64())], ["u", "v"])
-
-        for batch in batches:
-            keys = batch.column("key").to_numpy()
-            cuts = [0, *(np.flatnonzero(keys[1:] != keys[:-1]) + 1).tolist(), len(keys)]
+            node, label, size = (table[x].to_numpy() for x in ("doc_id", "label", "size"))
+            sketch, u, v = _bits(table["sketch"]), [], []
+            step = max(1, 200_000 // len(node))
+            for low in range(0, len(node), step):  # some rows at a time with all rows before them
+                high = min(low + step, len(node))
+                fits = _may_match(size[None, :high], sketch[None, :high], size[low:high, None], sketch[low:high, None])
+                two, one = np.nonzero(fits & (label[None, :high] != label[low:high, None]))
+                before = one < two + low
+                u.append(node[one[before]])
+                v.append(node[two[before] + low])
+            return pa.RecordBatch.from_arrays([pa.array(np.concatenate(u)), pa.array(np.concatenate(v))], ["u", "v"])
+
+        for batch in with_end(batches):
+            key = batch.column("key").to_numpy() if batch is not None else np.zeros(0, np.int64)
+            cuts = [0, *(np.flatnonzero(key[1:] != key[:-1]) + 1).tolist(), len(key)] if len(key) else []
+            if parts and (batch is None or parts[0].column("key")[0].as_py() != key[0]):
+                yield pairs()
+                parts = []
             for low, high in zip(cuts[:-1], cuts[1:]):
-                if low == high:
-                    continue
-                if keys[low] != key and parts:
-                    yield new(pairs())
+                if low:
+                    if len(parts) > 1 or parts[0].num_rows > 1:
+                        yield pairs()
                     parts = []
-                key = keys[low]
                 parts.append(batch.slice(low, high - low))
-        if parts:
-            yield new(pairs())
 
-    labelled = blocks.join(found, blocks["doc_id"] == found["node"], "left").select(
+    labelled = blocks.select("key", "doc_id").join(found, F.col("doc_id") == F.col("node"), "left").select(
         "key", "doc_id", F.coalesce("component", "doc_id").alias("label"))
     mixed = labelled.groupBy(F.col("key").alias("_key")).agg(F.min("label").alias("_a"), F.max("label").alias("_b")).filter("_a <> _b")
     rows = labelled.join(mixed, F.col("key") == F.col("_key"), "left_semi").join(
-        sets.select("node", "size", "sketch"), F.col("doc_id") == F.col("node")).select("key", "node", "label", "size", "sketch")
-    return rows.repartition("key").sortWithinPartitions("key", "node").mapInArrow(run, "u long, v long").distinct()
+        sets.select("node", "size", "sketch"), F.col("doc_id") == F.col("node")).select("key", "doc_id", "label", "size", "sketch")
+    return rows.repartition("key").sortWithinPartitions("key", "doc_id").mapInArrow(run, "u long, v long").distinct()
 
 
 def link_near_copies(docs: DataFrame) -> DataFrame:
@@ -273,17 +298,16 @@ def link_near_copies(docs: DataFrame) -> DataFrame:
     copies = stage(summaries.join(same.filter("n > 1").drop("n"), ["a", "b"]).filter("least <> doc_id").select("doc_id", "least"), "copies")
     unique = docs.filter("doc_id IS NOT NULL").join(broadcast_if_small(copies.select("doc_id"), SMALL), "doc_id", "left_anti")
 
-    blocks = stage(_blocks(unique), "shared-blocks")
+    shared = stage(_shared(_keys(unique)), "shared-blocks")
+    blocks = stage(_rarest(shared), "rare-blocks")
     near = stage(blocks.select("doc_id").distinct(), "near")
     sets = stage(_shingles(unique.join(broadcast_if_small(near, SMALL), "doc_id", "left_semi")), "shingles")
     first = blocks.filter("doc_id <> least").select(F.col("least").alias("u"), F.col("doc_id").alias("v")).distinct()
     links = stage(_verify(first, sets), "links")
     found = stage(components(links), "components")
-    for every in (False, True):
-        more = stage(_verify(_apart(blocks, found, sets, every), sets), "links")
-        if not more.isEmpty():
-            stars = found.select(F.col("node").alias("u"), F.col("component").alias("v"))
-            found = stage(components(stars.union(more)), "components")
+    more = stage(_verify(_apart(blocks, found, sets), sets), "links")
+    stars = found.select(F.col("node").alias("u"), F.col("component").alias("v"))
+    found = stage(components(stars.union(more)), "components")
 
     tied = summaries.join(broadcast_if_small(copies.withColumnRenamed("doc_id", "_copy").distinct(), SMALL),
                           F.col("doc_id") == F.col("_copy"), "left").withColumn("_own", F.coalesce("least", "doc_id"))

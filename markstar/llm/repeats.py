@@ -20,7 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .tables import broadcast_if_small, read, stage
@@ -165,12 +165,22 @@ def _find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def repeated_spans(docs: DataFrame, window: int = WINDOW) -> DataFrame:
-    """Per document with repeats: doc_id and spans, an array of (from, last) first words of windows."""
+    """Per document with repeats: doc_id and spans of its repeated words, as an array of (from, to)."""
     records = _records(docs.select(F.col("doc_id").cast("long"), "text").filter("doc_id IS NOT NULL"), window)
     sorted_parts = records.repartition("prefix").sortWithinPartitions("prefix", "doc_id")
-    spans = sorted_parts.mapInArrow(_find, "doc_id long, from int, last int")
+    found = sorted_parts.mapInArrow(_find, "doc_id long, from int, last int")
+    span = F.struct("from", (F.col("last") + window).alias("to"))
     # At most one span for each word of a document.
-    return spans.groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("from", "last"))).alias("spans"))
+    spans = found.groupBy("doc_id").agg(F.sort_array(F.collect_list(span)).alias("spans"))
+    return spans.withColumn("spans", F.aggregate("spans", F.array().cast("array<struct<from:int,to:int>>"), _join_spans))
+
+
+def _join_spans(done: Column, span: Column) -> Column:
+    """Append a span to sorted ones, or extend the last of them if they touch."""
+    last = F.try_element_at(done, F.lit(-1))
+    longer = F.struct(last["from"].alias("from"), F.greatest(last["to"], span["to"]).alias("to"))
+    return F.when(span["from"] <= last["to"],
+                  F.concat(F.slice(done, 1, F.size(done) - 1), F.array(longer))).otherwise(F.concat(done, F.array(span)))
 
 
 def remove_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
@@ -194,7 +204,7 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
                 kept, at = [], 0
                 for cut in cuts or ():
                     kept += found[at: cut["from"]]
-                    at = max(at, cut["last"] + window)
+                    at = cut["to"]
                 kept += found[at:]
                 texts.append(b" ".join(kept).decode())
                 words.append(len(found))

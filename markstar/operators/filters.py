@@ -1,7 +1,7 @@
 """Typed filter conditions over the mark star, combined with AND.
 
 A condition names a field of the star, an operator and a value.  Text fields match
-as literal substrings ignoring case; grade is compared as an integer (a decimal
+as literal substrings ignoring case; grade is compared as a number (a decimal
 comma is accepted) and dates as strict ``YYYY-MM-DD``.  Conditions become Column
 expressions, so Catalyst pushes each one below the joins into the scan it concerns.
 """
@@ -9,6 +9,8 @@ expressions, so Catalyst pushes each one below the joins into the scan it concer
 from __future__ import annotations
 
 import datetime as dt
+import math
+import re
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -49,11 +51,14 @@ class Condition:
             return _COMPARE[self.op](F.col("course"), int(self.value))
         if self.field == "grade":
             value = float(str(self.value).replace(",", "."))
-            if value != int(value):
-                raise ValueError("grade must be a whole number")
-            return _COMPARE[self.op](F.col("grade"), int(value))
+            if self.op == "=" and value != int(value):
+                return F.lit(False)
+            # Grades are whole, so a bound of 4.5 means 5 or 4; the scan can test whole numbers.
+            return _COMPARE[self.op](F.col("grade"), math.ceil(value) if self.op == ">=" else math.floor(value))
         if self.field == "date":
-            day = self.value if isinstance(self.value, dt.date) else dt.date.fromisoformat(str(self.value))
+            if not isinstance(self.value, dt.date) and not re.fullmatch(r"\d{4}-\d{2}-\d{2}", str(self.value)):
+                raise ValueError(f"date {self.value!r} is not YYYY-MM-DD")
+            day = self.value if isinstance(self.value, dt.date) else dt.date.fromisoformat(self.value)
             return _COMPARE[self.op](F.col("on_date"), F.lit(day))
         raise ValueError(f"unknown field {self.field!r}")
 
@@ -69,8 +74,7 @@ def mark_condition(conditions: list[Condition]) -> Column | None:
     out = None
     for c in conditions:
         if c.field in MARK_FIELDS:
-            cond = F.coalesce(c.column(), F.lit(False))
-            out = cond if out is None else out & cond
+            out = c.column() if out is None else out & c.column()
     return out
 
 
@@ -78,5 +82,5 @@ def apply_conditions(star: DataFrame, conditions: list[Condition]) -> DataFrame:
     """Rows of the star meeting every condition; an unknown (NULL) test fails."""
     out = star
     for c in conditions:
-        out = out.filter(F.coalesce(c.column(), F.lit(False)))
+        out = out.filter(c.column())
     return out

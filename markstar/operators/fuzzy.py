@@ -7,24 +7,12 @@ the marks pick up the scores through the star joins they need anyway.
 
 from __future__ import annotations
 
-import regex
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import trigram_similarity, trigrams
 
 
-def query_trigrams(query: str) -> Column:
-    """The search text's trigram set as a literal array, built once on the driver with
-    the same rule as ``trigrams`` (lower-case, words of letters or digits, padded)."""
-    grams = set()
-    for word in regex.split(r"[^\p{L}\p{N}]+", query.lower()):
-        if word:
-            padded = "  " + word + " "
-            grams |= {padded[i:i + 3] for i in range(len(padded) - 2)}
-    return F.array(*[F.lit(g) for g in sorted(grams)]).cast("array<string>")
-
-
 def scored(dim: DataFrame, key: str, query: str, threshold: float, *columns: str,
            name: str) -> DataFrame:
     """Dimension keys with their best score over the columns, NULL under the threshold.
@@ -32,7 +20,7 @@ def scored(dim: DataFrame, key: str, query: str, threshold: float, *columns: str
     Each column's similarity is computed once in its own projection; the threshold
     test then reads the column instead of repeating the expression.
     """
-    q = query_trigrams(query)
+    q = trigrams(F.lit(query))  # constant: computed once per query
     sims = dim.select(key, *[trigram_similarity(q, trigrams(F.col(c))).alias(f"_sim{i}")
                              for i, c in enumerate(columns)])
     best = F.greatest(*[F.col(f"_sim{i}") for i in range(len(columns))]) if len(columns) > 1 \

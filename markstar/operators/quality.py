@@ -25,17 +25,16 @@ def with_reference_flags(df: DataFrame, refs: Sequence[tuple[str, DataFrame, str
     """Add ``<name>_orphan`` for each (name, dimension, key): TRUE when the row's key is
     not NULL and matches no dimension row, else NULL.
 
-    The orphan key values are found first (distinct keys of ``df`` without a dimension
-    row: an aggregate combined map-side, then an anti join), and rows are flagged by a
-    join with that small set, so the fact is never shuffled against a dimension that
-    grows with the data.
+    Each dimension's keys are joined to the rows as they come: small dimensions are
+    broadcast by Spark, so only one too large for that moves the rows, and the rows are
+    read once.
     """
     out = df
     for name, dim, key in refs:
-        orphans = (df.select(key).where(F.col(key).isNotNull()).distinct()
-                     .join(dim.select(key), key, "left_anti")
-                     .withColumn(f"{name}_orphan", F.lit(True)))
-        out = out.join(orphans, key, "left")
+        known = dim.select(F.col(key).alias("_known")).distinct()
+        missing = F.col(key).isNotNull() & F.col("_known").isNull()
+        out = (out.join(known, F.col(key) == F.col("_known"), "left")
+                  .withColumn(f"{name}_orphan", F.when(missing, True)).drop("_known"))
     return out
 
 

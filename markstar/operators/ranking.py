@@ -8,11 +8,14 @@ shuffle, so a hot group sends at most k rows per input partition.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..session import work_dir
+
 
 def top_n(df: DataFrame, order: Sequence[Column], n: int, pos: str = "pos") -> DataFrame:
     """The first n rows in a total order, numbered 1..n in column ``pos``."""
@@ -42,17 +45,22 @@ def number_rows(df: DataFrame, order: Sequence[Column], pos: str = "pos",
                 partitions: int | None = None) -> DataFrame:
     """Number all rows 1..N in a total order without funnelling them into one task.
 
-    Rows are range-partitioned on the order, numbered inside each range, and shifted
-    by the row count of the ranges before it (one small row per range).
+    Rows are range-partitioned on the order and written once with their range.  Range
+    sizes and numbers inside a range both come from those files: a second evaluation of
+    the plan could cut the ranges elsewhere.  Each range is shifted by the sizes of the
+    ranges before it (one small row per range).
     """
+    spark = df.sparkSession
     ranged = df.repartitionByRange(partitions, *order) if partitions else df.repartitionByRange(*order)
-    ranged = ranged.withColumn("_range", F.spark_partition_id())
-    local = ranged.withColumn(
-        "_local", F.row_number().over(Window.partitionBy("_range").orderBy(*order)))
-    sizes = local.groupBy("_range").agg(F.count(F.lit(1)).alias("_size"))
+    path = work_dir(spark, "numbered", uuid.uuid4().hex)
+    ranged.withColumn("_range", F.spark_partition_id()).write.parquet(path)
+    rows = spark.read.parquet(path)
+    sizes = rows.groupBy("_range").agg(F.count(F.lit(1)).alias("_size"))
     offsets = sizes.select(
         "_range",
         (F.sum("_size").over(Window.orderBy("_range")) - F.col("_size")).alias("_offset"))
+    local = rows.withColumn(
+        "_local", F.row_number().over(Window.partitionBy("_range").orderBy(*order)))
     return (local.join(F.broadcast(offsets), "_range")
-                 .withColumn(pos, (F.col("_offset") + F.col("_local")).cast("int"))
+                 .withColumn(pos, F.col("_offset") + F.col("_local"))
                  .drop("_range", "_local", "_offset"))

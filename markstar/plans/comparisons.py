@@ -203,7 +203,8 @@ def marks_above_subject_avg(spark: SparkSession, root: str, text: str = "physica
     subjects = m.subject.filter(contains_any_case("name", text)).select("subject_id")
     marks = m.marks("subject_id", "student_id", semi=(subjects, "subject_id"))
     subj = grade_stats(marks, ["subject_id"])
-    return (marks.join(subj, "subject_id")
+    # At most one row per subject; one subject may hold a tenth of all marks, so they stay in place.
+    return (marks.join(F.broadcast(subj), "subject_id")
                  .filter(F.col("grade").cast("decimal(38,0)") * F.col("n") > F.col("total"))
                  .select("mark_id", "subject_id", "student_id", "grade",
                          mean_round("total", "n").alias("subject_avg")))

@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,15 +22,23 @@ class SchemaMismatch(ValueError):
 
 
 def read_checked(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read a raw table, failing when its stored schema differs from the declared one."""
-    path = table_path(root, name)
-    stored = spark.read.parquet(path).schema
+    """Read a raw table, failing when the schema of any of its files differs from the declared one.
+
+    Spark takes a table's schema from one file and fills what others lack with NULL, so
+    each file's footer is read on its own.
+    """
     declared = SCHEMAS[name]
-    got = [(f.name, f.dataType.simpleString()) for f in stored.fields]
+    table = spark.read.schema(declared).parquet(table_path(root, name))
     want = [(f.name, f.dataType.simpleString()) for f in declared.fields]
-    if got != want:
-        raise SchemaMismatch(f"{name}: stored {got} differs from declared {want}")
-    return spark.read.schema(declared).parquet(path)
+
+    def check(path: str) -> None:
+        got = [(f.name, f.dataType.simpleString()) for f in spark.read.parquet(path).schema.fields]
+        if got != want:
+            raise SchemaMismatch(f"{name}: {path} has {got}, declared is {want}")
+
+    with ThreadPoolExecutor(16) as pool:
+        list(pool.map(check, table.inputFiles()))
+    return table
 
 
 def load_marts(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
@@ -69,7 +78,8 @@ def append_window(spark: SparkSession, root: str, out: str, t0: dt.datetime, t1:
     """Append the marks that arrived in [t0, t1) to the curated fact after the gate
     (grade 2..5, date present); gated-out rows go to the quarantine.
 
-    The curated table starts as the gated marks that arrived before t0.  Only
+    The curated table starts as the gated marks that arrived before the first window's
+    t0, written once; later windows only add to it.  Only
     mark_ids not yet present are appended; the window is recorded as done after the
     append, so a rerun skips it, and a rerun after a stop in between appends nothing
     twice.  Returns the curated table.
@@ -78,13 +88,13 @@ def append_window(spark: SparkSession, root: str, out: str, t0: dt.datetime, t1:
     # Arrival times are UTC; a bound given without a zone is read as UTC.
     t0, t1 = (t if t.tzinfo else t.replace(tzinfo=dt.timezone.utc) for t in (t0, t1))
     tag = f"w{t0:%Y%m%dT%H%M%S}_{t1:%Y%m%dT%H%M%S}"
-    marks = m.mark.dropDuplicates(["mark_id"])
-    arrived = F.col("loaded_at")
-    seed = marks.filter((arrived < F.lit(t0)) & _gate(marks))
-    curated = AppendTable(spark, f"{out}/mark_curated", seed)
+    marks, arrived = m.mark, F.col("loaded_at")
+    curated = AppendTable(spark, f"{out}/mark_curated")
+    if not curated.parts():
+        curated.append(marks.filter((arrived < F.lit(t0)) & _gate(marks)).dropDuplicates(["mark_id"]), "start")
     done_marker = f"{out}/_windows/{tag}"
     if not exists(spark, done_marker):
-        batch = marks.filter((arrived >= F.lit(t0)) & (arrived < F.lit(t1)))
+        batch = marks.filter((arrived >= F.lit(t0)) & (arrived < F.lit(t1))).dropDuplicates(["mark_id"])
         batch.filter(~F.coalesce(_gate(batch), F.lit(False))).write.mode("overwrite").parquet(
             f"{out}/mark_quarantine/batch={tag}")
         present = curated.read(exclude=tag).select("mark_id")

@@ -140,19 +140,20 @@ FROM r
 def fk_orphans(spark: SparkSession, root: str) -> DataFrame:
     """Per reference column and value: marks pointing to no dimension row.
 
-    Marks are first counted per reference value, so each anti join sees one row per
-    value, not the fact.
+    Each mark gives one (reference, value) row per reference; these are counted in one
+    aggregate, so the anti join sees one row per value, not the fact.
     """
     m = Mart(spark, root)
     marks = m.all_marks("student_id", "group_id", "teacher_id", "subject_id")
     dims = {"student": m.student, "group": m.group, "teacher": m.teacher, "subject": m.subject}
-    out = None
+    refs = marks.select(F.inline(F.array(*[
+        F.struct(F.lit(name).alias("ref"), F.col(key).alias("ref_id")) for name, key in _REFS])))
+    counts = refs.filter("ref_id IS NOT NULL").groupBy("ref", "ref_id").agg(F.count(F.lit(1)).alias("n"))
+    known = None
     for name, key in _REFS:
-        counts = marks.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("n"))
-        orphans = (counts.join(dims[name].select(key), key, "left_anti")
-                   .select(F.lit(name).alias("ref"), F.col(key).alias("ref_id"), "n"))
-        out = orphans if out is None else out.unionByName(orphans)
-    return out
+        ids = dims[name].select(F.lit(name).alias("ref"), F.col(key).alias("ref_id"))
+        known = ids if known is None else known.unionByName(ids)
+    return counts.join(known, ["ref", "ref_id"], "left_anti")
 
 
 FK_ORPHANS_SQL = """

@@ -7,7 +7,7 @@ reproducible.  Names are joined after the limit, to at most n rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions import diff_round, exact_mean, mean_round, person
@@ -138,9 +138,11 @@ FROM r JOIN student s USING (student_id) WHERE r.place <= 3
 def recent_marks(spark: SparkSession, root: str, n: int = 50) -> DataFrame:
     """The n most recent marks: date descending with undated marks last, then key descending."""
     m = Mart(spark, root)
-    marks = m.all_marks("on_date", "student_id", "subject_id", "grade")
+    marks = m.mark.select("mark_id", "on_date", "student_id", "subject_id", "grade")
     order = [F.col("on_date").desc_nulls_last(), F.col("mark_id").desc()]
-    return top_n(marks, order, n).select("pos", "mark_id", "on_date", "student_id", "subject_id", "grade")
+    # Copies of a mark share their rank, so the n best marks are cut out before copies are dropped.
+    best = marks.withColumn("_rank", F.dense_rank().over(Window.orderBy(*order))).filter(F.col("_rank") <= n)
+    return top_n(best.dropDuplicates(["mark_id"]), order, n).select("pos", "mark_id", "on_date", "student_id", "subject_id", "grade")
 
 
 RECENT_MARKS_SQL = """

@@ -140,7 +140,7 @@ def groups_of_faculty(spark: SparkSession, root: str, text: str = "physics") ->
     m = Mart(spark, root)
     groups = m.group.filter(contains_any_case("faculty", text))
     order = [F.col("course"), F.col("name"), F.col("group_id")]
-    return number_rows(groups, order).select("pos", "group_id", "name", "course", "faculty")
+    return number_rows(groups, order).select(F.col("pos").cast("int"), "group_id", "name", "course", "faculty")
 
 
 GROUPS_OF_FACULTY_SQL = """
@@ -189,7 +189,7 @@ def fuzzy_search_marks(spark: SparkSession, root: str, q: str = "Physcal Trainng
     """Star marks whose student, teacher, group or subject names resemble ``q``
     (trigram similarity >= t); score = the best similarity over the six names."""
     m = Mart(spark, root)
-    marks = m.all_marks("student_id", "group_id", "teacher_id", "subject_id")
+    marks = m.mark.select("mark_id", "student_id", "group_id", "teacher_id", "subject_id")
     s = scored(m.student, "student_id", q, t, "last_name", "first_name", name="s_score")
     g = scored(m.group, "group_id", q, t, "name", name="g_score")
     j = scored(m.subject, "subject_id", q, t, "name", name="j_score")
@@ -197,7 +197,8 @@ def fuzzy_search_marks(spark: SparkSession, root: str, q: str = "Physcal Trainng
     joined = (marks.join(s, "student_id").join(g, "group_id").join(j, "subject_id")
                    .join(tt, "teacher_id", "left"))
     score = F.greatest("s_score", "g_score", "j_score", "t_score")
-    return joined.select("mark_id", score.alias("score")).filter(F.col("score").isNotNull())
+    hits = joined.select("mark_id", score.alias("score")).filter(F.col("score").isNotNull())
+    return hits.dropDuplicates(["mark_id"])  # copies of a mark have equal scores
 
 
 def student_history(spark: SparkSession, root: str, student_id: int = 1) -> DataFrame:
@@ -210,7 +211,7 @@ def student_history(spark: SparkSession, root: str, student_id: int = 1) -> Data
                    .join(m.subject.select("subject_id", F.col("name").alias("subject")), "subject_id", "left")
                    .join(teacher_names(m), "teacher_id", "left"))
     order = [F.col("on_date").desc_nulls_last(), F.col("mark_id").desc()]
-    return number_rows(joined, order).select("pos", "mark_id", "on_date", "group_name", "subject",
+    return number_rows(joined, order).select(F.col("pos").cast("int"), "mark_id", "on_date", "group_name", "subject",
                                              "teacher", "grade")
 
 

@@ -38,7 +38,7 @@ def generate_marks(spark: SparkSession, n: int, start_key: Column | int,
         numbered = number_rows(ids.select(key).distinct(), [F.col(key)], f"_{key}_pos")
         size = numbered.agg(F.count(F.lit(1)).alias(f"_{key}_k"))
         out = (out.crossJoin(F.broadcast(size))
-                  .withColumn(f"_{key}_pos", (_draw(seed, key, F.col(f"_{key}_k")) + 1).cast("int"))
+                  .withColumn(f"_{key}_pos", (_draw(seed, key, F.col(f"_{key}_k")) + 1))
                   .join(numbered, f"_{key}_pos")
                   .drop(f"_{key}_pos", f"_{key}_k"))
     return out.drop("_row")

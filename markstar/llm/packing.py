@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .tables import number_within, read, stage
-from .token_ids import Encoder, vocabulary
+from .token_ids import encoder, vocabulary
 from .words import slices
 
 SEQUENCE = 1024
@@ -76,7 +76,7 @@ def cut(docs: DataFrame, tokenizer: str, sequence: int = SEQUENCE, with_ids: boo
     vocabulary_text = docs.sparkSession.sparkContext.broadcast(tokenizer)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = Encoder(vocabulary_text.value)
+        encode = encoder(vocabulary_text.value)
         for batch in slices(batches):
             out: list[tuple] = []
             for doc, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist()):

@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from ..session import warehouse_dir
 from .tables import read
-from .token_ids import Encoder, vocabulary
+from .token_ids import encoder, vocabulary
 from .words import slices
 
 #: Id that ends a document.
@@ -42,11 +42,12 @@ LENGTHS = ((np.arange(256)[:, None] >> np.array([0, 2, 4, 6])) & 3) + 1
 
 def encode_block(keys: np.ndarray, counts: np.ndarray, ids: np.ndarray) -> bytes:
     """One block of documents: their keys, id counts, and all ids in a row."""
-    used, place, times = np.unique(ids, return_inverse=True, return_counts=True)
-    order = np.argsort(-times, kind="stable")
-    rank_of = np.empty(len(used), np.uint32)
-    rank_of[order] = np.arange(len(used), dtype=np.uint32)
-    ranks = rank_of[place]
+    times = np.bincount(ids)
+    used = np.flatnonzero(times)
+    used = used[np.argsort(-times[used], kind="stable")]
+    rank_of = np.zeros(len(times), np.uint32)
+    rank_of[used] = np.arange(len(used), dtype=np.uint32)
+    ranks = rank_of[ids]
     lengths = 1 + (ranks > 0xFF).astype(np.uint8) + (ranks > 0xFFFF) + (ranks > 0xFFFFFF)
     data = ranks.astype("<u4").view(np.uint8).reshape(-1, 4)[np.arange(4) < lengths[:, None]]
     codes = np.zeros(-(-len(ids) // 4) * 4, np.uint8)
@@ -54,7 +55,7 @@ def encode_block(keys: np.ndarray, counts: np.ndarray, ids: np.ndarray) -> bytes
     control = (codes.reshape(-1, 4) << np.array([0, 2, 4, 6], np.uint8)).sum(axis=1, dtype=np.uint8)
     head = np.array([len(keys), len(ids), len(used), len(data)], "<u4")
     return b"".join([b"IDS1", head.tobytes(), keys.astype("<i8").tobytes(), counts.astype("<u4").tobytes(),
-                     used[order].astype("<u4").tobytes(), control.tobytes(), data.tobytes()])
+                     used.astype("<u4").tobytes(), control.tobytes(), data.tobytes()])
 
 
 def decode_block(block: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -93,7 +94,7 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str | None = None) -> No
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode, keys, parts = None, [], []
         for batch in slices(batches):
-            encode = encode or Encoder(vocabulary_text.value)
+            encode = encode or encoder(vocabulary_text.value)
             keys += batch.column("doc_id").to_pylist()
             parts += [encode(text or "") + END.to_bytes(4, "little") for text in batch.column("text").to_pylist()]
         if keys:

@@ -17,7 +17,7 @@ import numpy as np
 from tokenizers import Tokenizer, pre_tokenizers
 
 #: Most pieces that a worker remembers (about 200 bytes each).
-MEMORY = 600_000
+MEMORY = 400_000
 
 _LATIN = "A-Za-zÀ-ÖØ-öø-ÿ"
 #: A word of Latin letters and the marks after it: two units that are never merged.
@@ -55,6 +55,12 @@ class _Pieces(dict):
         return ids
 
 
+@lru_cache(1)
+def encoder(vocabulary_text: str) -> Encoder:
+    """The encoder of this worker process, which keeps its memory from task to task."""
+    return Encoder(vocabulary_text)
+
+
 class Encoder:
     """Encodes texts to little-endian unsigned 32-bit ids, as bytes."""
 

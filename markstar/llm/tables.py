@@ -10,6 +10,10 @@ from pyspark.sql import functions as F
 
 from ..session import checkpoint_dir
 
+#: Most bytes that Spark hands to a Python worker at once, and the setting that says so.
+BATCH = "8m"
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def read(spark: SparkSession, root: str, name: str) -> DataFrame:
     """The table ``{root}/{name}.parquet``."""
@@ -20,11 +24,19 @@ def stage(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` once to shared storage and read it back.
 
     Later steps read the files, so nothing is computed twice and a lost executor costs
-    at most the tasks it was running.
+    at most the tasks it was running.  Python workers get small batches meanwhile, so that
+    long texts don't fill their memory; a limit that the session already sets is kept.
     """
     spark = df.sparkSession
     path = os.path.join(checkpoint_dir(spark), "markstar", "llm", f"{name}-{uuid.uuid4().hex}")
-    df.write.option("compression", "zstd").parquet(path)
+    own = spark.conf.get(BATCH_SETTING, None) is None
+    if own:
+        spark.conf.set(BATCH_SETTING, BATCH)
+    try:
+        df.write.option("compression", "zstd").parquet(path)
+    finally:
+        if own:
+            spark.conf.unset(BATCH_SETTING)
     return spark.read.schema(df.schema).parquet(path)
 
 

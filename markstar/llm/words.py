@@ -39,7 +39,7 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def slices(batches: Iterator[pa.RecordBatch], text: str = "text", most: int = 1 << 20) -> Iterator[pa.RecordBatch]:
+def slices(batches: Iterator[pa.RecordBatch], text: str = "text", most: int = 1 << 18) -> Iterator[pa.RecordBatch]:
     """Cut record batches into runs of rows with about ``most`` bytes of text, one row at least."""
     for batch in batches:
         ends = _bounds(batch.column(text))
@@ -104,7 +104,7 @@ def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
     """The first ``size`` powers of the base and of its inverse, kept between calls."""
     if len(_TABLES.get("power", ())) < size:
         for name, base in (("power", _BASE), ("inverse", _INVERSE)):
-            steps = np.full(max(size, 5 << 18), base, np.uint64)
+            steps = np.full(max(size, 5 << 16), base, np.uint64)
             steps[0] = 1
             _TABLES[name] = np.cumprod(steps)
     return _TABLES["power"][:size], _TABLES["inverse"][:size]

@@ -88,7 +88,8 @@ def nightly_mart_refresh(spark: SparkSession, root: str, out: str | None = None,
     1. load: curated copies with declared schemas and repeated rows dropped;
     2. validate: marks breaking a rule go to ``{out}/mark_quarantine``;
     3. apply the mark change feed (latest change per mark);
-    4. apply the student edit batch (patches, inserts, cascading deletes);
+    4. apply the student edit batch (patches, inserts, cascading deletes); rejected inserts
+       go to ``{out}/student_insert_rejected`` and the new mart has no edits left to apply;
     5. refresh per-student statistics;
     6. move marks older than ``archive_years`` to the archive;
     7. rebuild the analytic reports from the new mart into ``{out}/reports``.
@@ -110,7 +111,8 @@ def nightly_mart_refresh(spark: SparkSession, root: str, out: str | None = None,
     targets = (c.edits.filter(F.col("action") == "delete").select("student_id")
                .where(F.col("student_id").isNotNull()).distinct())
     students = patched_students(c.student, c.edits).join(targets, "student_id", "left_anti")
-    accepted, _ = accept_inserts(c.student, c.edits)
+    accepted, rejected = accept_inserts(c.student, c.edits)
+    rejected.write.mode("overwrite").parquet(f"{out}/student_insert_rejected")
     students = students.select(*STUDENT_COLUMNS).unionByName(
         accepted.select("student_id", *EDIT_FIELDS, F.lit(None).cast("date").alias("enrolled_on")))
     marks = marks.join(targets, "student_id", "left_anti")
@@ -132,8 +134,10 @@ def nightly_mart_refresh(spark: SparkSession, root: str, out: str | None = None,
     kept = marks.filter(~F.coalesce(F.col("on_date") < F.lit(cutoff), F.lit(False)))
     kept.join(c.mark.select("mark_id", "loaded_at").dropDuplicates(["mark_id"]), "mark_id", "left") \
         .select(*MARK_COLUMNS, "loaded_at").write.mode("overwrite").parquet(table_path(mart, "mark"))
-    for name in ("study_group", "teacher", "subject", "season", "mark_change", "student_edit"):
+    for name in ("study_group", "teacher", "subject", "season", "mark_change"):
         c.table(name).write.mode("overwrite").parquet(table_path(mart, name))
+    # All edits are applied by now: a run on the new mart must not insert the same students again.
+    c.edits.limit(0).write.mode("overwrite").parquet(table_path(mart, "student_edit"))
     student_stats(spark.read.parquet(table_path(mart, "mark")), students) \
         .write.mode("overwrite").parquet(table_path(mart, "student_stats"))
 

@@ -231,6 +231,12 @@ def test_report_set_and_nightly_refresh(spark, data_dir, scratch_dir):
     deleted = [r.student_id for r in Mart(spark, root).edits.filter("action = 'delete'").collect()]
     assert marks.filter(F.col("student_id").isin(deleted)).count() == 0
     assert os.path.isdir(os.path.join(scratch_dir, "nightly", "reports", "report_subtotals"))
+    # Applied edits are not left for the next night; rejected inserts are kept aside.
+    assert Mart(spark, mart).edits.count() == 0
+    assert maintenance.insert_students(spark, mart, os.path.join(scratch_dir, "next")).count() == 0
+    rejected = spark.read.parquet(os.path.join(scratch_dir, "nightly", "student_insert_rejected"))
+    _, expected = maintenance.accept_inserts(Mart(spark, root).student, Mart(spark, root).edits)
+    assert rows_of(rejected.select("edit_id", "reason")) == rows_of(expected.select("edit_id", "reason"))
 
 
 def test_sql_table_functions_match_jobs(spark, data_dir):

@@ -117,3 +117,31 @@ SELECT mark_id, on_date, student_id, group_id, teacher_id, subject_id, grade, ar
   SELECT *, row_number() OVER (PARTITION BY mark_id ORDER BY archived_at, grade, on_date, student_id NULLS LAST) AS r
   FROM mark_archive) WHERE r = 1
 """
+
+
+def archive_restore(spark: SparkSession, root: str, out: str | None = None,
+                    first: dt.date = dt.date(2016, 1, 1), last: dt.date = dt.date(2016, 12, 31)) -> DataFrame:
+    """Move archived marks dated from ``first`` to ``last`` back into the mark table.
+
+    A mark that the table still holds stays as it is there; its archive rows leave all the
+    same.  The mark table is written before the archive, so a stop in between loses no mark,
+    and the rerun finds the restored marks in place.  Returns the rows appended.
+    """
+    s = MartStore(spark, root, out, "archive_restore")
+    marks, archive = s.mark.read(), s.archive().read()
+    chosen = dedupe_archive(archive).filter(F.col("on_date").between(F.lit(first), F.lit(last)))
+    version = max(s.mark.versions(), default=0) + 1
+    path = f"{s.out}/mark_restored/v={version:06d}"
+    (chosen.join(marks.select("mark_id"), "mark_id", "left_anti")
+           .select(*MARK_COLUMNS, F.current_timestamp().alias("loaded_at")).write.mode("overwrite").parquet(path))
+    restored = spark.read.parquet(path)
+    s.mark.write(marks.select(*MARK_COLUMNS).unionByName(restored.select(*MARK_COLUMNS)), version)
+    s.archive_base.write(archive.join(chosen.select("mark_id"), "mark_id", "left_anti").select(*ARCHIVE_COLUMNS))
+    write_report(spark, s.out, "archive_restore", {"restored": restored})
+    return restored
+
+
+ARCHIVE_RESTORE_SQL = f"""
+SELECT mark_id, on_date, student_id, group_id, teacher_id, subject_id, grade FROM ({ARCHIVE_DEDUPE_SQL})
+WHERE on_date BETWEEN DATE '2016-01-01' AND DATE '2016-12-31' AND mark_id NOT IN (SELECT mark_id FROM mark)
+"""

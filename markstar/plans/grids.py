@@ -48,16 +48,21 @@ FROM study_group g CROSS JOIN subject s
 """
 
 
-def dense_group_subject_grid(spark: SparkSession, root: str) -> DataFrame:
-    """Every (group, subject) pair with average (0.00 without marks) and mark count."""
-    m = Mart(spark, root)
+def dense_grid(m: Mart, filled: DataFrame) -> DataFrame:
+    """Every (group, subject) pair with names, and average and count from the ``filled`` pairs."""
     grid = _group_names(m).crossJoin(_subject_names(m))
-    return (grid.join(cells(m), ["group_id", "subject_id"], "left")
+    return (grid.join(filled, ["group_id", "subject_id"], "left")
             .select("group_id", "group_name", "subject_id", "subject",
                     F.coalesce(mean_round("total", "n"), _zero()).alias("avg_grade"),
                     F.coalesce("n", F.lit(0).cast("bigint")).alias("n")))
 
 
+def dense_group_subject_grid(spark: SparkSession, root: str) -> DataFrame:
+    """Every (group, subject) pair with average (0.00 without marks) and mark count."""
+    m = Mart(spark, root)
+    return dense_grid(m, cells(m))
+
+
 DENSE_GROUP_SUBJECT_GRID_SQL = f"""
 WITH {MARKS}, c AS (SELECT group_id, subject_id, sum(grade) AS t, count(*) AS n FROM m GROUP BY 1, 2)
 SELECT g.group_id, g.name AS group_name, s.subject_id, s.name AS subject,

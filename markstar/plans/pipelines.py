@@ -16,7 +16,7 @@ from ..sources.store import run_folder
 from . import breakdowns, comparisons, grids, rankings
 from .archive import ARCHIVE_COLUMNS
 from .loading import load_marts
-from .maintenance import EDIT_FIELDS, accept_inserts, apply_changes, patched_students
+from .maintenance import EDIT_FIELDS, accept_inserts, apply_changes, email_spans, patched_students
 from .quality import mark_violations
 from .rankings import STUDENT_COLUMNS
 from .stats import student_stats
@@ -86,8 +86,9 @@ def nightly_mart_refresh(spark: SparkSession, root: str, out: str | None = None,
     """The nightly run, writing a complete new mart under ``{out}/mart``:
 
     1. load: curated copies with declared schemas and repeated rows dropped;
-    2. validate: marks breaking a rule go to ``{out}/mark_quarantine``;
-    3. apply the mark change feed (latest change per mark);
+    2. apply the mark change feed (latest change per mark);
+    3. validate: marks that break a rule, as stored or as changed, leave the mart and are
+       listed with their rules in ``{out}/mark_quarantine``;
     4. apply the student edit batch (patches, inserts, cascading deletes); rejected inserts
        go to ``{out}/student_insert_rejected`` and the new mart has no edits left to apply;
     5. refresh per-student statistics;
@@ -101,17 +102,18 @@ def nightly_mart_refresh(spark: SparkSession, root: str, out: str | None = None,
     load_marts(spark, root, curated_root).collect()
     c = Mart(spark, curated_root)
 
-    marks = c.mark.select(*MARK_COLUMNS)
+    changed = f"{work_dir(spark, 'nightly', out)}/changed_mark"
+    apply_changes(c.mark.select(*MARK_COLUMNS), c.changes)[0].write.mode("overwrite").parquet(changed)
+    marks = spark.read.parquet(changed)
     bad = mark_violations(c, marks, as_of)
     bad.write.mode("overwrite").parquet(f"{out}/mark_quarantine")
     marks = marks.join(spark.read.parquet(f"{out}/mark_quarantine").select("mark_id").distinct(),
                        "mark_id", "left_anti")
-    marks, _ = apply_changes(marks, c.changes)
 
     targets = (c.edits.filter(F.col("action") == "delete").select("student_id")
                .where(F.col("student_id").isNotNull()).distinct())
     students = patched_students(c.student, c.edits).join(targets, "student_id", "left_anti")
-    accepted, rejected = accept_inserts(c.student, c.edits)
+    accepted, rejected = accept_inserts(c.student, c.edits, email_spans(c.student, c.edits))
     rejected.write.mode("overwrite").parquet(f"{out}/student_insert_rejected")
     students = students.select(*STUDENT_COLUMNS).unionByName(
         accepted.select("student_id", *EDIT_FIELDS, F.lit(None).cast("date").alias("enrolled_on")))

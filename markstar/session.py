@@ -44,12 +44,10 @@ def warehouse_dir(spark: SparkSession) -> str:
     """Folder for tables the jobs write: the session's ``spark.sql.warehouse.dir``.
 
     On a cluster this is the shared warehouse location; tests point it at a
-    fresh scratch folder.
+    fresh scratch folder.  The location keeps its scheme, so it never moves to another
+    file system.
     """
-    path = spark.conf.get("spark.sql.warehouse.dir")
-    if path.startswith("file:"):
-        path = path[len("file:"):]
-    return path
+    return spark.conf.get("spark.sql.warehouse.dir")
 
 
 def checkpoint_dir(spark: SparkSession) -> str:

@@ -34,6 +34,8 @@ def fit_levels(cells: DataFrame) -> dict[tuple, float]:
     levels a student's best one is a plain mean, so Spark works the students out and only
     one number per teacher and subject is left to solve for.  Conjugate gradients do that;
     each step is one aggregate over ``cells`` (student_id, teacher_id, subject_id, total, n).
+    The solution without students guides the steps.  It needs the number of marks per teacher
+    and subject, which these two tables of fixed size bound.
     """
     spark = cells.sparkSession
     start = _net_sums(cells, F.col("total").cast("double"))
@@ -41,30 +43,38 @@ def fit_levels(cells: DataFrame) -> dict[tuple, float]:
     if not keys:
         return {}
     free = np.array([key != (None, None) for key in keys], float)
-    scale = np.array([start[key][1] for key in keys]) + free
+    place = {key: i for i, key in enumerate(keys)}
+    pairs = regroup(cells, ["teacher_id", "subject_id"]).collect()
+    rows = np.array([(place[None, None], place[r.teacher_id, None], place[None, r.subject_id]) for r in pairs]).T
+    plain = np.diag(free)
+    for a in rows:
+        for b in rows:
+            np.add.at(plain, (a, b), [r.n for r in pairs])
+    guide = np.linalg.inv(plain)
 
     def apply(levels: np.ndarray) -> np.ndarray:
-        rows = {key: float(x) for key, x in zip(keys, levels)}
+        level = dict(zip(keys, levels.tolist()))
         joined = cells
-        for place, name in enumerate(("teacher_id", "subject_id")):
-            some = {key[place]: x for key, x in rows.items() if key[place] is not None}
+        for part, name in enumerate(("teacher_id", "subject_id")):
+            some = {key[part]: x for key, x in level.items() if key[part] is not None}
             table = pa.table({name: pa.array(list(some), pa.int64()), f"_{name}": pa.array(list(some.values()), pa.float64())})
             joined = joined.join(spark.createDataFrame(table), name)
-        estimate = F.col("n") * (F.col("_teacher_id") + F.col("_subject_id") + F.lit(rows[None, None]))
+        estimate = F.col("n") * (F.col("_teacher_id") + F.col("_subject_id") + F.lit(level[None, None]))
         sums = _net_sums(joined, estimate)
         return np.array([sums[key][0] for key in keys]) + free * levels
 
     levels = np.zeros(len(keys))
     error = np.array([start[key][0] for key in keys])
-    step = error / scale
+    step = guide @ error
     size = first = error @ step
     while size > PRECISION ** 2 * first:
         change = apply(step)
         length = size / (step @ change)
         levels += length * step
         error -= length * change
-        size, last = error @ (error / scale), size
-        step = error / scale + size / last * step
+        ahead = guide @ error
+        size, last = error @ ahead, size
+        step = ahead + size / last * step
     return dict(zip(keys, levels.tolist()))
 
 

@@ -1,12 +1,12 @@
 """Drop boilerplate lines: templates of lines that recur across documents.
 
-Lines are parsed into a tree of fixed depth, as log parsers do: by number of tokens,
-then by the leading tokens, then by the rest of the line.  Fields that vary (tokens with
-a digit or an @) are generalised to one mark first, so "Page 3 of 9" and "Page 4 of 9"
-reach the same leaf.  A leaf that many documents reach is boilerplate: its lines stay in
-the first of these documents and go from all others.
+A line is compared as it stands and as a template, in which fields that vary (tokens with
+a digit or an @) are generalised to one mark: "Page 3 of 9" and "Page 4 of 9" have the same
+template.  What many documents share is boilerplate: its lines stay in the first of these
+documents and go from all others.  How many documents that takes depends on the length:
+two for long stretches of words, which don't recur by chance, and more for short lines.
 
-Everything is a Spark expression.  Lines travel as three short hashes, never as text.
+Everything is a Spark expression.  Lines travel as short hashes, never as text.
 """
 
 from __future__ import annotations
@@ -16,57 +16,68 @@ from pyspark.sql import functions as F
 
 from .tables import broadcast_if_small, read, stage, words_of
 
-#: Documents that must share a template, tokens that it must have, and the depth of the tree.
+#: Documents that must share a line of SHORT tokens or more; shorter lines need more documents.
 DOCUMENTS = 10
-TOKENS = 4
-LEADING = 3
+SHORT = 4
+#: Tokens in a row, on average between fields, from which two documents are enough.
+LONG = 10
+#: What stands for a field that varies.
+FIELD = "<*>"
 #: Documents with dropped lines, or recurring templates, up to which a join broadcasts them.
 SMALL = 500_000
 
 
-def template(line: Column) -> Column:
-    """Path of a line in the tree: (tokens, leading, rest)."""
+def _path(words: Column, documents: int) -> Column:
+    """(path, need): the hash of a line or template, and how many documents make it boilerplate."""
+    tokens, fields = F.size(words), F.size(F.filter(words, lambda word: word == FIELD))
+    need = F.when(tokens >= LONG * (fields + 1), 2).otherwise(
+        F.greatest(F.lit(documents), F.ceil(F.lit(documents * SHORT) / tokens).cast("int")))
+    return F.struct(F.xxhash64(words).alias("path"), need.alias("need"))
+
+
+def templates(line: Column, documents: int) -> Column:
+    """The line as it stands and its template, if it has fields; none for a line without letters and digits."""
     field = r"(?<![^ \t\r])[^ \t\r0-9@]*+[0-9@][^ \t\r]*+"
-    general = F.when(line.rlike("[0-9@]"), F.regexp_replace(line, field, "<*>")).otherwise(line)
-    return F.transform(F.array(words_of(general)), lambda words: F.struct(
-        F.size(words).alias("tokens"),
-        F.xxhash64(F.slice(words, 1, LEADING)).alias("leading"),
-        F.xxhash64(F.slice(words, LEADING + 1, F.greatest(F.size(words) - LEADING, F.lit(0)))).alias("rest")))[0]
+    own, general = words_of(line), words_of(F.regexp_replace(line, field, FIELD))
+    forms = F.when(line.rlike("[0-9@]"), F.array(own, general)).when(
+        line.rlike(r"[\p{L}\p{N}]"), F.array(own)).otherwise(F.array().cast("array<array<string>>"))
+    return F.transform(forms, lambda words: _path(words, documents))
 
 
-def drop_boilerplate(docs: DataFrame, documents: int = DOCUMENTS, tokens: int = TOKENS,
-                     text: str = "text", key: str = "doc_id") -> DataFrame:
+def drop_boilerplate(docs: DataFrame, documents: int = DOCUMENTS, text: str = "text", key: str = "doc_id") -> DataFrame:
     """``docs`` with recurring lines taken out of ``text``, plus n_lines and n_dropped.
 
-    A line goes if its template has at least ``tokens`` tokens, occurs in at least
-    ``documents`` documents, and this isn't the first of them by key.  Null texts stay null and have
-    no lines; texts without such lines stay as they are.  Rows that repeat key and text count as one
-    document and are treated alike.
+    A line goes if enough documents have it or its template, and this isn't the first of them by
+    key.  Enough are two for long stretches of words, ``documents`` for lines of four tokens or more,
+    and up to four times as many for shorter ones.  Lines without letters and digits are layout and
+    stay.  Null texts stay null and have no lines; texts without recurring lines stay as they are.
+    Rows that repeat key and text count as one document and are treated alike.
     """
     body = F.col(text)
     own = [F.col(key).alias("_key"), F.xxhash64(body).alias("_hash")]
     lines = docs.filter(body.isNotNull()).select(*own, F.posexplode(
-        F.transform(F.split(body, "\n"), template)).alias("_line", "_path"))
-    lines = stage(lines.select("_key", "_hash", "_line", "_path.*"), "lines")
-    path = ["tokens", "leading", "rest"]
-    reached = lines.filter(F.col("tokens") >= tokens).select(*path, "_key", "_hash").distinct()
-    common = stage(reached.groupBy(*path).agg(
+        F.transform(F.split(body, "\n"), lambda line: templates(line, documents))).alias("_line", "_paths"))
+    lines = stage(lines.select("_key", "_hash", "_line", F.explode("_paths").alias("_path")).select(
+        "_key", "_hash", "_line", "_path.*"), "lines")
+    reached = lines.select("path", "need", "_key", "_hash").distinct()
+    common = stage(reached.groupBy("path", "need").agg(
         F.count(F.lit(1)).alias("_documents"), F.min(F.struct("_key", "_hash")).alias("_first")
-    ).filter(F.col("_documents") >= documents).drop("_documents"), "templates")
-    marked = lines.join(broadcast_if_small(common, SMALL), path, "left").select(
-        "_key", "_hash", "_line",
-        (F.col("_first").isNotNull() & ~F.col("_first").eqNullSafe(F.struct("_key", "_hash"))).alias("_drop"))
-    flags = stage(marked.groupBy("_key", "_hash").agg(
-        F.sort_array(F.collect_set(F.struct("_line", "_drop"))).alias("_lines"), F.max("_drop").alias("_any")
-    ).filter("_any").select("_key", "_hash", F.col("_lines._drop").alias("_drops")), "dropped-lines")
+    ).filter("_documents >= need").select("path", "_first"), "templates")
+    dropped = lines.join(broadcast_if_small(common, SMALL), "path").filter(
+        ~F.col("_first").eqNullSafe(F.struct("_key", "_hash")))
+    drops = stage(dropped.groupBy("_key", "_hash").agg(F.collect_set("_line").alias("_drops")), "dropped-lines")
     found = docs.withColumn("_text_hash", F.xxhash64(body)).join(
-        broadcast_if_small(flags, SMALL),
+        broadcast_if_small(drops, SMALL),
         F.col(key).eqNullSafe(F.col("_key")) & (F.col("_text_hash") == F.col("_hash")), "left")
-    left = F.array_join(F.filter(F.split(body, "\n"), lambda line, i: ~F.get(F.col("_drops"), i)), "\n")
+
+    def rest(all_lines: Column) -> Column:
+        kept = F.array_except(F.sequence(F.lit(0), F.size(all_lines) - 1), F.col("_drops"))
+        return F.array_join(F.transform(kept, lambda i: F.get(all_lines, i)), "\n")
+
     return found.withColumns({
         "n_lines": F.when(body.isNull(), 0).otherwise(F.size(F.split(body, "\n"))),
-        "n_dropped": F.coalesce(F.size(F.filter("_drops", lambda x: x)), F.lit(0)),
-        text: F.when(F.col("_drops").isNull(), body).otherwise(left),
+        "n_dropped": F.coalesce(F.size("_drops"), F.lit(0)),
+        text: F.when(F.col("_drops").isNull(), body).otherwise(F.transform(F.array(F.split(body, "\n")), rest)[0]),
     }).drop("_key", "_hash", "_text_hash", "_drops")
 
 

@@ -181,6 +181,19 @@ def test_boilerplate_lines(spark):
     assert all(few[k] == texts[k] for k in range(12))
 
 
+def _without_boilerplate(spark, texts: list[str]) -> list[str]:
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    return [r.text for r in sorted(line_templates.drop_boilerplate(table).collect())]
+
+
+def test_boilerplate_needs_fewer_documents_the_longer_it_is(spark):
+    passage = "This long passage stands word for word in only two of the documents"
+    texts = [f"Text {chr(65 + k)}\n---\nRights reserved.\n{passage if k < 2 else 'Short line'}" for k in range(20)]
+    got = _without_boilerplate(spark, texts)
+    assert got[:3] == [texts[0], "Text B\n---", "Text C\n---\nShort line"]
+    assert _without_boilerplate(spark, texts[:19])[1] == "Text B\n---\nRights reserved."
+
+
 def test_perspectives(spark):
     turns = [(1, 0, "system", "Scene"), (1, 1, "ann", "Hi"), (1, 2, "bob", None), (1, 3, "ann", "Bye"), (1, 3, "ann", "Bye"), (2, None, None, "?")]
     rows = {r.speaker: r for r in chat.perspectives(spark.createDataFrame(turns, "conv_id long, turn long, role string, text string")).collect()}

@@ -2,7 +2,8 @@
 
 A line is compared as it stands and as a template, in which fields that vary (tokens with
 a digit or an @) are generalised to one mark: "Page 3 of 9" and "Page 4 of 9" have the same
-template.  What many documents share is boilerplate: its lines stay in the first of these
+template.  A line with too few constant words, such as a table row of numbers, has no
+template, as its fields are its content.  What many documents share is boilerplate: its lines stay in the first of these
 documents and go from all others.  How many documents that takes depends on the length:
 two for long stretches of words, which don't recur by chance, and more for short lines.
 
@@ -35,11 +36,22 @@ def _path(words: Column, documents: int) -> Column:
     return F.struct(F.xxhash64(words).alias("path"), need.alias("need"))
 
 
+def _enough(words: Column) -> Column:
+    """Whether a template has enough constant words: two, and one for each field and each pair of adjoining fields.
+
+    Adjoining fields are mostly the values of a table row.
+    """
+    constant = F.size(F.filter(words, lambda word: (word != FIELD) & word.rlike(r"\p{L}")))
+    fields = F.size(F.filter(words, lambda word: word == FIELD))
+    adjoin = F.size(F.filter(words, lambda word, i: (word == FIELD) & (F.get(words, i - 1) == FIELD)))
+    return (constant >= 2) & (constant >= fields + adjoin)
+
+
 def templates(line: Column, documents: int) -> Column:
-    """The line as it stands and its template, if it has fields; none for a line without letters and digits."""
+    """The line as it stands and its template, if it has one; none for a line without letters and digits."""
     field = r"(?<![^ \t\r])[^ \t\r0-9@]*+[0-9@][^ \t\r]*+"
     own, general = words_of(line), words_of(F.regexp_replace(line, field, FIELD))
-    forms = F.when(line.rlike("[0-9@]"), F.array(own, general)).when(
+    forms = F.when(line.rlike("[0-9@]"), F.concat(F.array(own), F.filter(F.array(general), _enough))).when(
         line.rlike(r"[\p{L}\p{N}]"), F.array(own)).otherwise(F.array().cast("array<array<string>>"))
     return F.transform(forms, lambda words: _path(words, documents))
 

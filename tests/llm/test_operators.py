@@ -194,6 +194,11 @@ def test_boilerplate_needs_fewer_documents_the_longer_it_is(spark):
     assert _without_boilerplate(spark, texts[:19])[1] == "Text B\n---\nRights reserved."
 
 
+def test_rows_of_values_are_no_boilerplate(spark):
+    texts = [f"{k} {k + 1} {k + 2} {k + 3}\n| {k} | {k + 5} | {k + 6} |\nNet income {k} {k + 9}\nPage {k} of 99" for k in range(30)]
+    assert _without_boilerplate(spark, texts) == [texts[0], *[x.rsplit("\n", 1)[0] for x in texts[1:]]]
+
+
 def test_perspectives(spark):
     turns = [(1, 0, "system", "Scene"), (1, 1, "ann", "Hi"), (1, 2, "bob", None), (1, 3, "ann", "Bye"), (1, 3, "ann", "Bye"), (2, None, None, "?")]
     rows = {r.speaker: r for r in chat.perspectives(spark.createDataFrame(turns, "conv_id long, turn long, role string, text string")).collect()}

@@ -1,13 +1,17 @@
 """Drop boilerplate lines: templates of lines that recur across documents.
 
-A line is compared as it stands and as a template, in which fields that vary (tokens with
-a digit or an @) are generalised to one mark: "Page 3 of 9" and "Page 4 of 9" have the same
-template.  A line with too few constant words, such as a table row of numbers, has no
+A line is compared as it stands and as a template, in which fields that vary are generalised
+to one mark.  Tokens with a digit or an @ are fields by their form: "Page 3 of 9" and "Page 4
+of 9" have the same template.  Other fields show when lines are compared: as in log parsers, a
+tree deals lines by number of tokens and leading tokens, and places where the lines of one
+node rarely agree are fields.  So "Posted by Anna in News" and "Posted by Omar in Sport" share
+a template.  A line with too few constant words, such as a table row of numbers, has no
 template, as its fields are its content.  What many documents share is boilerplate: its lines stay in the first of these
 documents and go from all others.  How many documents that takes depends on the length:
 two for long stretches of words, which don't recur by chance, and more for short lines.
 
-Everything is a Spark expression.  Lines travel as short hashes, never as text.
+Everything is a Spark expression.  Lines travel as short hashes; only different lines of one
+node are compared word by word.
 """
 
 from __future__ import annotations
@@ -22,18 +26,29 @@ DOCUMENTS = 10
 SHORT = 4
 #: Tokens in a row, on average between fields, from which two documents are enough.
 LONG = 10
+#: Leading tokens that lines of one node share: so many, and one in so many of a long line.
+LEADING = 2
+LEADING_SHARE = 4
+#: Percentage of a node's different lines that agree on a token where it is constant.
+AGREE = 75
 #: What stands for a field that varies.
 FIELD = "<*>"
 #: Documents with dropped lines, or recurring templates, up to which a join broadcasts them.
 SMALL = 500_000
 
 
+def _need(tokens: Column, fields: Column, documents: int) -> Column:
+    """How many documents make a line or template boilerplate."""
+    return F.when(tokens >= LONG * (fields + 1), 2).otherwise(
+        F.greatest(F.lit(documents), F.ceil(F.lit(documents * SHORT) / tokens).cast("int")))
+
+
 def _path(words: Column, documents: int) -> Column:
-    """(path, need): the hash of a line or template, and how many documents make it boilerplate."""
+    """(path, need, tokens, node) of a line or template: its hash, the documents it needs, and its place in the tree."""
     tokens, fields = F.size(words), F.size(F.filter(words, lambda word: word == FIELD))
-    need = F.when(tokens >= LONG * (fields + 1), 2).otherwise(
-        F.greatest(F.lit(documents), F.ceil(F.lit(documents * SHORT) / tokens).cast("int")))
-    return F.struct(F.xxhash64(words).alias("path"), need.alias("need"))
+    leading = F.greatest(F.lit(LEADING), F.floor(tokens / LEADING_SHARE).cast("int"))
+    return F.struct(F.xxhash64(words).alias("path"), _need(tokens, fields, documents).alias("need"),
+                    tokens.alias("tokens"), F.xxhash64(tokens, F.slice(words, 1, leading)).alias("node"))
 
 
 def _enough(words: Column) -> Column:
@@ -47,13 +62,34 @@ def _enough(words: Column) -> Column:
     return (constant >= 2) & (constant >= fields + adjoin)
 
 
-def templates(line: Column, documents: int) -> Column:
-    """The line as it stands and its template, if it has one; none for a line without letters and digits."""
+def templates(line: Column) -> Column:
+    """Words of the line as it stands and of its template, if it has one; none for a line without letters and digits."""
     field = r"(?<![^ \t\r])[^ \t\r0-9@]*+[0-9@][^ \t\r]*+"
     own, general = words_of(line), words_of(F.regexp_replace(line, field, FIELD))
-    forms = F.when(line.rlike("[0-9@]"), F.concat(F.array(own), F.filter(F.array(general), _enough))).when(
+    return F.when(line.rlike("[0-9@]"), F.concat(F.array(own), F.filter(F.array(general), _enough))).when(
         line.rlike(r"[\p{L}\p{N}]"), F.array(own)).otherwise(F.array().cast("array<array<string>>"))
-    return F.transform(forms, lambda words: _path(words, documents))
+
+
+def _compared(lines: DataFrame, words: DataFrame, documents: int) -> DataFrame:
+    """(path, wide): templates with the fields that show when the lines of one node are compared.
+
+    ``words`` has the words of all ``lines``.  Nodes that too few rows reach are left out.
+    """
+    nodes = stage(lines.groupBy("node").agg(
+        F.count(F.lit(1)).alias("_rows"), F.min("path").alias("_a"), F.max("path").alias("_b"), F.min("tokens").alias("_tokens")
+    ).filter((F.col("_a") != F.col("_b")) & (F.col("_rows") >= _need(F.col("_tokens"), F.lit(1), documents))).select("node"), "nodes")
+    forms = stage(words.select("words", _path(F.col("words"), documents).alias("_path")).select(
+        "words", "_path.node", "_path.path").join(broadcast_if_small(nodes, SMALL), "node", "left_semi").groupBy(
+        "node", "path").agg(F.first("words").alias("words")), "forms")
+    tokens = forms.select("node", F.posexplode("words").alias("at", "word")).groupBy(
+        "node", "at", F.xxhash64("word").alias("word")).agg(F.count(F.lit(1)).alias("n"))
+    varied = tokens.groupBy("node", "at").agg(F.max("n").alias("most"), F.sum("n").alias("all")).filter(
+        F.col("most") * 100 < F.col("all") * AGREE)
+    fields = stage(varied.groupBy("node").agg(F.collect_set("at").alias("fields")), "fields")
+    general = F.transform("words", lambda word, i: F.when(F.array_contains("fields", i), FIELD).otherwise(word))
+    wide = forms.join(broadcast_if_small(fields, SMALL), "node").filter(F.size("fields") * 2 <= F.size("words")).select(
+        "path", F.explode(F.transform(F.filter(F.array(general), _enough), lambda words: _path(words, documents))).alias("wide"))
+    return stage(wide, "compared")
 
 
 def drop_boilerplate(docs: DataFrame, documents: int = DOCUMENTS, text: str = "text", key: str = "doc_id") -> DataFrame:
@@ -68,9 +104,14 @@ def drop_boilerplate(docs: DataFrame, documents: int = DOCUMENTS, text: str = "t
     body = F.col(text)
     own = [F.col(key).alias("_key"), F.xxhash64(body).alias("_hash")]
     lines = docs.filter(body.isNotNull()).select(*own, F.posexplode(
-        F.transform(F.split(body, "\n"), lambda line: templates(line, documents))).alias("_line", "_paths"))
+        F.transform(F.split(body, "\n"), lambda line: F.transform(
+            templates(line), lambda words: _path(words, documents)))).alias("_line", "_paths"))
     lines = stage(lines.select("_key", "_hash", "_line", F.explode("_paths").alias("_path")).select(
         "_key", "_hash", "_line", "_path.*"), "lines")
+    words = docs.select(F.explode(F.flatten(F.transform(F.split(body, "\n"), templates))).alias("words"))
+    wide = broadcast_if_small(_compared(lines, words, documents), SMALL)
+    lines = lines.select("_key", "_hash", "_line", "path", "need").union(
+        lines.join(wide, "path").select("_key", "_hash", "_line", "wide.path", "wide.need"))
     reached = lines.select("path", "need", "_key", "_hash").distinct()
     common = stage(reached.groupBy("path", "need").agg(
         F.count(F.lit(1)).alias("_documents"), F.min(F.struct("_key", "_hash")).alias("_first")

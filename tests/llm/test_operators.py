@@ -199,6 +199,13 @@ def test_rows_of_values_are_no_boilerplate(spark):
     assert _without_boilerplate(spark, texts) == [texts[0], *[x.rsplit("\n", 1)[0] for x in texts[1:]]]
 
 
+def test_boilerplate_with_words_as_fields(spark):
+    names, parts = ["Anna", "Omar", "Li", "Eva", "Tom", "Ida"], ["News", "Sport", "Art"]
+    texts = [f"Posted by {names[k % 6]} in {parts[k // 6]}\nHow to {names[k % 6]} {'a the my'.split()[k % 3]} {parts[k // 6]}"
+             for k in range(18)]
+    assert _without_boilerplate(spark, texts) == [texts[0], *[x.split("\n")[1] for x in texts[1:]]]
+
+
 def test_perspectives(spark):
     turns = [(1, 0, "system", "Scene"), (1, 1, "ann", "Hi"), (1, 2, "bob", None), (1, 3, "ann", "Bye"), (1, 3, "ann", "Bye"), (2, None, None, "?")]
     rows = {r.speaker: r for r in chat.perspectives(spark.createDataFrame(turns, "conv_id long, turn long, role string, text string")).collect()}

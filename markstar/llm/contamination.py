@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .tables import read
+from .tables import read, stage
 from .words import Words, letters_and_digits, slices
 
 WINDOW = 10
@@ -150,6 +150,9 @@ def find_items(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", block
     docs = docs.select(F.col(key).alias("_row"), "text")
     benchmark = benchmark.select(F.col("item_id").cast("string").alias("item_id"), "text").dropna()
     blocks = -(-(benchmark.agg(F.sum(F.octet_length("text"))).first()[0] or 1) // block_bytes)
+    if blocks > 1:  # a key may be null or repeated: rows get numbers, by which the blocks' results are merged
+        numbered = stage(docs.withColumn("_number", F.monotonically_increasing_id()), "numbered-documents")
+        docs = numbered.select(F.col("_number").alias("_row"), "text")
     found = []
     for block in range(blocks):
         part = benchmark.filter(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).distinct().toArrow()
@@ -164,6 +167,7 @@ def find_items(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", block
         merged = merged.groupBy("_row").agg(
             F.max("n_words").alias("n_words"), F.array_sort(F.flatten(F.collect_list("spans"))).alias("spans"),
             F.array_sort(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items"))
+        merged = merged.withColumnRenamed("_row", "_number").join(numbered.select("_number", "_row"), "_number")
     start = F.struct(F.lit(0).cast("long").alias("to"), F.lit(0).cast("long").alias("n"))
     n_hit = F.aggregate("spans", start, lambda done, x: F.struct(
         F.greatest(done["to"], x["to"]).alias("to"),

@@ -169,6 +169,15 @@ def test_contamination(spark, docs, block_bytes):
         assert (row.n_words, row.n_hit, row["items"]) == (len(found), len(hit), sorted(names))
 
 
+def test_contamination_keeps_rows_with_equal_keys_apart(spark):
+    items = [(str(k), " ".join(f"w{k}x{i}" for i in range(12))) for k in range(8)]
+    rows = [(None, items[0][1]), (None, items[1][1]), (3, items[2][1]), (3, "clean"), (3, "clean")]
+    found = contamination.find_items(spark.createDataFrame(rows, "doc_id long, text string"),
+                                     spark.createDataFrame(items, "item_id string, text string"), block_bytes=100)
+    assert sorted((r.doc_id or 0, r.n_hit, r["items"]) for r in found.collect()) == [
+        (0, 12, ["0"]), (0, 12, ["1"]), (3, 0, []), (3, 0, []), (3, 12, ["2"])]
+
+
 def test_boilerplate_lines(spark):
     texts = {k: f"Own line number {hashlib.md5(str(k).encode()).hexdigest()} here\nPage {k} of the yearly report\nEnd." for k in range(12)}
     table = spark.createDataFrame([*texts.items(), (50, None), (51, ""), (None, "Page 3 of the yearly report")], "doc_id long, text string")

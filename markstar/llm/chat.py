@@ -4,20 +4,26 @@ A dialogue of several parties teaches each part once: for every speaker it is wr
 with that speaker as the assistant and all others as named users.  The mask gives the
 spans that a model is trained on, the speaker's own words.
 
-Everything is a Spark expression over one shuffle by conversation.
+Everything is a Spark expression.  Turns are grouped by short stretches of a conversation, so
+that one conversation may hold most of the table.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from .tables import read
+from .tables import broadcast_if_small, read, stage
 
 #: The role that sets the scene and doesn't speak.
 NARRATOR = "system"
 #: Turn numbers that one output row covers, so that a row stays small in an endless dialogue.
 TURNS = 512
+#: Rows up to which a join broadcasts crowded stretches or the speakers of conversations.
+SMALL = 100_000
 
 
 def _header(turn: Column, speaker: Column) -> Column:
@@ -27,25 +33,52 @@ def _header(turn: Column, speaker: Column) -> Column:
             .otherwise(F.concat(F.lit("<|user|>"), name, F.lit("\n"))))
 
 
+def _same(left: DataFrame, right: DataFrame, *names: str) -> Column:
+    """Join condition: equal in all ``names``, where null equals null."""
+    return reduce(and_, [left[name].eqNullSafe(right[f"_{name}"]) for name in names])
+
+
+def _pieces(turns: DataFrame) -> DataFrame:
+    """``turns`` with ``piece``: its place among the different turns of its part, in steps of 512.
+
+    Only parts with more rows than that are sorted, over all tasks: numbers within a task are
+    shifted by the rows that the part has in the tasks before.
+    """
+    crowded = stage(turns.groupBy(F.col("conv_id").alias("_conv_id"), F.col("part").alias("_part")).agg(
+        F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > TURNS).drop("_n"), "crowded-parts")
+    few = broadcast_if_small(crowded, SMALL)
+    calm = turns.join(few, _same(turns, crowded, "conv_id", "part"), "left_anti").withColumn("piece", F.lit(0).cast("long"))
+    order = ["conv_id", "part", "turn", "role", "text"]
+    many = turns.join(few, _same(turns, crowded, "conv_id", "part"), "left_semi").select(order).distinct()
+    many = stage(many.repartitionByRange(*order).sortWithinPartitions(*order).withColumn(
+        "number", F.monotonically_increasing_id()), "crowded-turns").withColumn("task", F.shiftright("number", 33))
+    starts = many.groupBy(*[F.col(x).alias(f"_{x}") for x in ("conv_id", "part", "task")]).agg(
+        F.min("number").alias("_first"), F.count(F.lit(1)).alias("_n"))
+    before = F.sum("_n").over(Window.partitionBy("_conv_id", "_part").orderBy("_task")) - F.col("_n")
+    starts = stage(starts.withColumn("_before", before), "crowded-starts")
+    placed = many.join(broadcast_if_small(starts, SMALL), _same(many, starts, "conv_id", "part", "task")).withColumn(
+        "piece", F.floor((F.col("_before") + F.col("number") - F.col("_first")) / TURNS))
+    return calm.select(*order, "piece").unionByName(placed.select(*order, "piece"))
+
+
 def perspectives(turns: DataFrame) -> DataFrame:
-    """One row per conversation, speaker and part: n_turns, n_own, text and mask.
+    """One row per conversation, speaker, part and piece: n_turns, n_own, text and mask.
 
     ``turns`` has conv_id, turn, role and text; other columns are ignored.  Turns are
     ordered by number, then role and text; exact repeats count once.  A null text is an
     empty message, a null role an unnamed user who gets no perspective, a null conv_id a
-    conversation of its own.  ``part`` numbers stretches of 512 turn numbers.  ``mask`` holds
+    conversation of its own.  ``part`` numbers stretches of 512 turn numbers, and ``piece`` stretches of 512
+    turns in a part where turn numbers are missing or repeated.  ``mask`` holds
     (from, to) positions, in characters of ``text``, of the speaker's messages with their end marks.
     """
     part = F.coalesce(F.floor(F.col("turn") / TURNS), F.lit(0)).alias("part")
-    grouped = turns.select("conv_id", part, "turn", "role", F.coalesce("text", F.lit("")).alias("text")).repartition(
-        "conv_id").groupBy("conv_id", "part").agg(
+    turns = turns.select("conv_id", part, "turn", "role", F.coalesce("text", F.lit("")).alias("text"))
+    speakers = stage(turns.filter(F.col("role") != NARRATOR).select(F.col("conv_id").alias("_conv_id"), "role").distinct().groupBy(
+        "_conv_id").agg(F.array_sort(F.collect_list("role")).alias("speakers")), "speakers")
+    grouped = _pieces(turns).groupBy("conv_id", "part", "piece").agg(
         F.sort_array(F.collect_set(F.struct("turn", "role", "text"))).alias("turns"))
-    # Rows of a conversation are together since the repartition: this moves nothing.
-    roles = F.array_distinct(F.col("turns.role"))
-    speakers = F.array_sort(F.array_distinct(F.flatten(F.collect_list("roles").over(Window.partitionBy("conv_id")))))
-    spoken = grouped.withColumn("roles", roles).withColumn("speakers", F.filter(
-        speakers, lambda role: role.isNotNull() & (role != NARRATOR)))
-    each = spoken.select("conv_id", "part", "turns", F.explode("speakers").alias("speaker"))
+    each = grouped.join(broadcast_if_small(speakers, SMALL), _same(grouped, speakers, "conv_id")).select(
+        "conv_id", "part", "piece", "turns", F.explode("speakers").alias("speaker"))
     speaker, end = F.col("speaker"), F.lit("<|end|>\n")
     pieces = F.transform("turns", lambda turn: F.concat(_header(turn, speaker), turn["text"], end))
     spans = "array<struct<from:int,to:int>>"
@@ -59,7 +92,7 @@ def perspectives(turns: DataFrame) -> DataFrame:
             done["mask"]).alias("mask"))
 
     return each.select(
-        "conv_id", "speaker", "part", F.size("turns").alias("n_turns"),
+        "conv_id", "speaker", "part", "piece", F.size("turns").alias("n_turns"),
         F.size(F.filter("turns", lambda turn: turn["role"] == speaker)).alias("n_own"),
         F.array_join(pieces, "").alias("text"), F.aggregate("turns", start, step, lambda done: done["mask"]).alias("mask"))
 

@@ -223,6 +223,15 @@ def test_perspectives(spark):
     assert [rows["ann"].text[m["from"]:m["to"]] for m in rows["ann"].mask] == ["Hi<|end|>\n", "Bye<|end|>\n"]
 
 
+def test_perspectives_of_turns_without_numbers(spark):
+    # Made-up chat turns, all without conversation and number.
+    turns = [(None, None, "ann" if k % 2 else "bob", f"{k:04}") for k in range(1500)]
+    table = spark.createDataFrame(turns + turns[:9], "conv_id long, turn long, role string, text string").repartition(3)
+    rows = sorted(chat.perspectives(table).filter("speaker = 'ann'").collect(), key=lambda r: r.piece)
+    assert [(r.piece, r.n_turns) for r in rows] == [(0, 512), (1, 512), (2, 476)]
+    assert re.findall(r"\d{4}", "".join(r.text for r in rows)) == [t[3] for t in sorted(turns, key=lambda t: t[2:])]
+
+
 def test_empty_tables(spark, scratch_dir):
     none = spark.createDataFrame([], "doc_id long, text string, lang string")
     langs, weights = language.fit(none)

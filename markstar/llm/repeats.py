@@ -1,16 +1,14 @@
 """Remove passages that an earlier document already has.
 
 A passage repeats if a run of 13 words, a window, also occurs in a document with a
-smaller key.  In a suffix tree of all documents these are the internal nodes at least 13
-words deep.  The tree is built in parts that no machine holds together:
-
-* Suffixes are split by a prefix.  Each window has one anchor, the least hash among the
-  five-word runs in it, so equal windows have equal anchors wherever they lie.  Windows in
-  a row with the same anchor travel as one record.
-* Prefixes vary in length: if an anchor is very frequent, its windows are split further,
-  by all their 13 words.
-* Each part is read in order of its prefix and then of the document.  Of equal windows the
-  first one met is thus the earliest, and only the distinct windows of one prefix are
+smaller key.  Windows are grouped by hash, so that no machine holds them all:
+
+* Each window has one anchor, the least hash among the five-word runs in it, so equal
+  windows have equal anchors wherever they lie.  Windows in a row with the same anchor
+  travel as one record.
+* If an anchor is very frequent, its windows are split further, by all their 13 words.
+* Each group is read in order of its anchor and then of the document.  Of equal windows the
+  first one met is thus the earliest, and only the distinct windows of one anchor are
   ever held in memory.
 """
 

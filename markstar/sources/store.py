@@ -8,7 +8,8 @@ as a complete new version and never modified in place:
   write it reads as its seed (for example the raw input table).
 * ``AppendTable``: the seed plus parts ``{path}/batch=<id>/``.  A part is written
   once per batch id; re-running a batch rewrites only that part, so appends are
-  idempotent.
+  idempotent.  Numbered parts can be merged: a part named after a range of numbers takes
+  the place of all parts in that range as soon as it is complete.
 
 Paths go through Hadoop's FileSystem API, so the same code works on local disks,
 HDFS or object stores.
@@ -20,6 +21,7 @@ import datetime as dt
 import os
 import re
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -95,6 +97,15 @@ class VersionedTable:
         return path
 
 
+#: Parts that are merged into one at a time.
+FAN_IN = 16
+
+
+def batch_part(first: int, last: int | None = None) -> str:
+    """Name of the part of one numbered batch, or of the merged part of a range of them."""
+    return f"b{first:09d}" + ("" if last is None else f"-{last:09d}")
+
+
 class AppendTable:
     def __init__(self, spark: SparkSession, path: str, seed: DataFrame | None = None):
         self.spark, self.path, self.seed = spark, path, seed
@@ -103,27 +114,58 @@ class AppendTable:
         return f"{self.path}/batch={batch}"
 
     def parts(self) -> list[str]:
-        return sorted(n.split("=", 1)[1] for n in list_dirs(self.spark, self.path)
-                      if n.startswith("batch=") and exists(self.spark, f"{self.path}/{n}/_SUCCESS"))
+        """Complete parts that hold the table now: none that a merged part replaces."""
+        done = [n.split("=", 1)[1] for n in list_dirs(self.spark, self.path)
+                if n.startswith("batch=") and exists(self.spark, f"{self.path}/{n}/_SUCCESS")]
+        current, ranges = [], []
+        for part in done:
+            numbers = re.fullmatch(r"b(\d{9})(?:-(\d{9}))?", part)
+            if numbers:
+                first, last = int(numbers[1]), int(numbers[2] or numbers[1])
+                ranges.append((first, -last, part))
+            else:
+                current.append(part)
+        reach = -1
+        for first, last, part in sorted(ranges):
+            if -last > reach:
+                current.append(part)
+                reach = -last
+        return sorted(current)
 
     def has_part(self, batch: str) -> bool:
         return exists(self.spark, f"{self.part_path(batch)}/_SUCCESS")
 
-    def read(self, exclude: str | None = None) -> DataFrame | None:
-        """Seed plus every committed part (optionally without one part).
+    def _rows(self, parts: list[str]) -> DataFrame:
+        return self.spark.read.parquet(*[self.part_path(part) for part in parts])
 
-        Parts are read as one partitioned folder; files of an unfinished write sit in
-        hidden ``_temporary`` folders and are not read.
-        """
-        if not self.parts():
+    def read(self, exclude: str | None = None) -> DataFrame | None:
+        """Seed plus every current part (optionally without one part)."""
+        parts = [part for part in self.parts() if part != exclude]
+        if not parts:
             return self.seed
-        parts = self.spark.read.parquet(self.path)
-        if exclude is not None:
-            parts = parts.filter(F.col("batch") != exclude)
-        parts = parts.drop("batch")
         if self.seed is None:
-            return parts
-        return self.seed.unionByName(parts.select(*self.seed.columns))
+            return self._rows(parts)
+        return self.seed.unionByName(self._rows(parts).select(*self.seed.columns))
+
+    def merge_before(self, batch: int, combine: Callable[[DataFrame], DataFrame]) -> None:
+        """Merge full runs of parts that end right before the numbered ``batch``.
+
+        16 parts become one, 16 such parts one again and so on, so a table of n batches has
+        about 16 parts for each digit of n in base 16, and a row is rewritten once per digit.
+        ``combine`` turns the rows of several parts into those of one.  Only batches before
+        ``batch`` are merged: a stream finishes them before it starts ``batch``, and never
+        writes them again.  A stop during a merge leaves an incomplete part that nobody reads
+        and the rerun replaces.  Replaced parts stay, because a reader that started earlier
+        may still need them; they can be removed once no such reader is left.
+        """
+        span = FAN_IN
+        while batch > 0 and batch % span == 0:
+            name, low = batch_part(batch - span, batch - 1), batch_part(batch - span)
+            if not self.has_part(name):
+                inside = [part for part in self.parts() if low <= part < batch_part(batch)]
+                if inside:
+                    combine(self._rows(inside)).coalesce(1 if span == FAN_IN else FAN_IN).write.mode("overwrite").parquet(self.part_path(name))
+            span *= FAN_IN
 
     def append(self, df: DataFrame, batch: str) -> str:
         """Write one part; ``batch`` must start with a letter (it is read back as text)."""

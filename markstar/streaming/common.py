@@ -1,10 +1,9 @@
 """Streaming sources and idempotent sinks.
 
 Sources are file streams over a table's Parquet files, read in arrival (file) order.
-Sinks are ``foreachBatch`` functions that write each micro-batch's result keyed by
-the batch id: re-running a batch after a failure rewrites the same version, so the
-target table never doubles a row.  Aggregations emit absolute values (update
-mode), so an upsert replaces a key's row rather than adding to it.
+Sinks are ``foreachBatch`` functions that write each micro-batch's result as a part named
+by the batch id: re-running a batch after a failure rewrites the same part, so the target
+table never doubles a row.
 """
 
 from __future__ import annotations
@@ -17,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 from ..sources.mart import table_path
 from ..sources.schemas import SCHEMAS
 from ..session import work_dir
-from ..sources.store import VersionedTable, is_dir
+from ..sources.store import is_dir
 
 
 def stream_table(spark: SparkSession, root: str, name: str,
@@ -33,14 +32,6 @@ def stream_table(spark: SparkSession, root: str, name: str,
     return reader.option("pathGlobFilter", os.path.basename(path)).parquet(os.path.dirname(path))
 
 
-def upsert_version(table: VersionedTable, batch: DataFrame, batch_id: int, key: str) -> None:
-    """New version ``batch_id + 1``: the previous version with the batch's keys replaced."""
-    version = batch_id + 1
-    base = table.read(before=version)
-    rows = batch if base is None else base.join(batch.select(key), key, "left_anti").unionByName(batch)
-    table.write(rows, version)
-
-
 def stream_checkpoint(spark: SparkSession, out: str) -> str:
     """Checkpoint folder of the stream writing to ``out``: under the session's
     ``spark.checkpoint.dir``, named after ``out`` so a restart resumes from it."""

@@ -2,8 +2,8 @@
 
 Repeated marks are dropped with a streaming de-duplication on mark_id.  Repeats may
 arrive at any lateness, so no watermark bounds that state; the state holds one key
-per mark (use the RocksDB state store provider at scale).  Aggregates keep per-key
-(total, n) state and emit the keys a micro-batch changed; the sink upserts them.
+per mark, on the executors' disks if the session uses RocksDB (``build_session`` does).
+Sums need no state: each micro-batch writes what it adds.
 """
 
 from __future__ import annotations
@@ -14,27 +14,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions import mean_round, month_start
+from ..operators.aggregate import regroup, with_avg
+from ..operators.changes import latest_change
 from ..plans.breakdowns import MONTHLY_SERIES_SQL
-from ..plans.maintenance import APPLY_MARK_CHANGES_SQL
+from ..plans.maintenance import APPLY_MARK_CHANGES_SQL, apply_changes
 from ..plans.quality import VALIDATE_MARKS_SQL, checked_marks
 from ..plans.stats import REFRESH_STUDENT_STATS_SQL
 from ..sources.mart import Mart
 from ..sources.schemas import MARK_FIELDS
-from ..sources.store import AppendTable, VersionedTable, run_folder
+from ..sources.store import AppendTable, VersionedTable, batch_part, run_folder
 from ..session import work_dir
-from .common import run_until_caught_up, stream_checkpoint, stream_table, upsert_version
+from .common import run_until_caught_up, stream_checkpoint, stream_table
+from .running_totals import keep_totals
 
 
 def _graded_unique(marks: DataFrame) -> DataFrame:
     return marks.filter(F.col("grade").between(2, 5)).dropDuplicates(["mark_id"])
 
 
-def _totals_sink(table: VersionedTable, key: str):
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        upsert_version(table, batch, batch_id, key)
-    return sink
-
-
 def stream_student_stats(spark: SparkSession, root: str, out: str | None = None,
                          max_files_per_trigger: int | None = None) -> DataFrame:
     """Per-student average and count kept current from the mark stream.
@@ -43,39 +40,24 @@ def stream_student_stats(spark: SparkSession, root: str, out: str | None = None,
     the statistics table after the stream has caught up.
     """
     out = out or run_folder(spark, "stream_student_stats")
-    m = Mart(spark, root)
-    totals = (_graded_unique(stream_table(spark, root, "mark", max_files_per_trigger))
-              .join(m.student.select("student_id"), "student_id", "left_semi")
-              .groupBy("student_id").agg(F.sum("grade").alias("total"), F.count(F.lit(1)).alias("n")))
-    table = VersionedTable(spark, f"{out}/student_totals")
-    run_until_caught_up(totals.writeStream.outputMode("update")
-                        .foreachBatch(_totals_sink(table, "student_id")), stream_checkpoint(spark, out))
-    return student_stats_view(table)
-
-
-def student_stats_view(table: VersionedTable) -> DataFrame:
-    t = table.read()
-    if t is None:
-        return table.spark.createDataFrame([], "student_id bigint, avg_grade decimal(3,2), n bigint")
-    return t.select("student_id", mean_round("total", "n").cast("decimal(3,2)").alias("avg_grade"), "n")
+    marks = (_graded_unique(stream_table(spark, root, "mark", max_files_per_trigger))
+             .join(Mart(spark, root).student.select("student_id"), "student_id", "left_semi"))
+    totals = AppendTable(spark, f"{out}/student_totals", spark.createDataFrame([], "student_id bigint, total bigint, n bigint"))
+    keep_totals(marks, ["student_id"], totals, stream_checkpoint(spark, out))
+    return regroup(totals.read(), ["student_id"]).select(
+        "student_id", mean_round("total", "n").cast("decimal(3,2)").alias("avg_grade"), "n")
 
 
 def stream_monthly_series(spark: SparkSession, root: str, out: str | None = None,
                           max_files_per_trigger: int | None = None) -> DataFrame:
     """Monthly average and count kept current from the mark stream; a mark arriving
-    months late still updates its month (the month's totals stay in state)."""
+    months late still counts in its month."""
     out = out or run_folder(spark, "stream_monthly_series")
-    totals = (_graded_unique(stream_table(spark, root, "mark", max_files_per_trigger))
-              .filter(F.col("on_date").isNotNull())
-              .groupBy(month_start("on_date").alias("month_start"))
-              .agg(F.sum("grade").alias("total"), F.count(F.lit(1)).alias("n")))
-    table = VersionedTable(spark, f"{out}/monthly_totals")
-    run_until_caught_up(totals.writeStream.outputMode("update")
-                        .foreachBatch(_totals_sink(table, "month_start")), stream_checkpoint(spark, out))
-    t = table.read()
-    if t is None:
-        return spark.createDataFrame([], "month_start date, avg_grade decimal(18,2), n bigint")
-    return t.select("month_start", mean_round("total", "n").alias("avg_grade"), "n")
+    marks = (_graded_unique(stream_table(spark, root, "mark", max_files_per_trigger))
+             .filter(F.col("on_date").isNotNull()).withColumn("month_start", month_start("on_date")))
+    totals = AppendTable(spark, f"{out}/monthly_totals", spark.createDataFrame([], "month_start date, total bigint, n bigint"))
+    keep_totals(marks, ["month_start"], totals, stream_checkpoint(spark, out))
+    return with_avg(regroup(totals.read(), ["month_start"])).select("month_start", "avg_grade", "n")
 
 
 def stream_mark_ingest(spark: SparkSession, root: str, out: str | None = None,
@@ -95,7 +77,7 @@ def stream_mark_ingest(spark: SparkSession, root: str, out: str | None = None,
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         # The rules run on the micro-batch as a plain DataFrame, against the dimensions.
-        tag = f"b{batch_id:09d}"
+        tag = batch_part(batch_id)
         checked_path = f"{work_dir(spark, 'ingest', out)}/batch={tag}"
         checked_marks(m, batch, as_of).write.mode("overwrite").parquet(checked_path)
         checked = spark.read.parquet(checked_path)
@@ -111,33 +93,41 @@ def stream_mark_ingest(spark: SparkSession, root: str, out: str | None = None,
 
 def stream_apply_changes(spark: SparkSession, root: str, out: str | None = None,
                          max_files_per_trigger: int | None = None) -> DataFrame:
-    """Keep a current copy of the mark table from the change feed stream.
+    """Keep a current copy of the mark table in ``out`` from the change feed stream.
 
-    State keeps, per changed mark, the change with the highest change_id seen so far,
-    so an older change arriving late never overrides a newer one and a repeated change
-    is a no-op.  Each micro-batch upserts the marks it touched into the change overlay;
-    the current table is the start table with the overlay applied.
+    The copy starts from the mark table and takes one part per micro-batch with the latest
+    change of each mark in it, so a batch writes only its own marks.  ``current_marks`` reads
+    the table at any time, also between batches.  The change with the highest change_id
+    decides a mark whatever the order of arrival, and a repeated change is a no-op.
     """
     out = out or run_folder(spark, "stream_apply_changes")
-    m = Mart(spark, root)
-    latest = (stream_table(spark, root, "mark_change", max_files_per_trigger)
-              .groupBy("mark_id")
-              .agg(F.max(F.struct("change_id", "op", "after")).alias("_c"))
-              .select("mark_id", "_c.change_id", "_c.op", "_c.after"))
-    overlay = VersionedTable(spark, f"{out}/mark_overlay")
-    run_until_caught_up(latest.writeStream.outputMode("update")
-                        .foreachBatch(_totals_sink(overlay, "mark_id")), stream_checkpoint(spark, out))
-    return current_marks(m.all_marks(*MARK_FIELDS), overlay.read())
-
-
-def current_marks(base: DataFrame, overlay: DataFrame | None) -> DataFrame:
-    """The start table with the latest change per mark applied."""
-    if overlay is None:
-        return base
-    kept = base.join(overlay.select("mark_id"), "mark_id", "left_anti")
-    changed = (overlay.filter(F.col("op") != "D")
-               .select("mark_id", *[F.col(f"after.{f}").alias(f) for f in MARK_FIELDS]))
-    return kept.unionByName(changed)
+    marks, changes = _mark_copy(spark, out)
+    if not marks.versions():
+        marks.write(Mart(spark, root).all_marks(*MARK_FIELDS))
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        changes.merge_before(batch_id, _latest)
+        changes.append(_latest(batch), batch_part(batch_id))
+
+    run_until_caught_up(stream_table(spark, root, "mark_change", max_files_per_trigger).writeStream.foreachBatch(sink),
+                        stream_checkpoint(spark, out))
+    return current_marks(spark, out)
+
+
+def _mark_copy(spark: SparkSession, out: str) -> tuple[VersionedTable, AppendTable]:
+    """The marks as they were at the start, and the changes since."""
+    return VersionedTable(spark, f"{out}/mark"), AppendTable(spark, f"{out}/mark_changes")
+
+
+def _latest(changes: DataFrame) -> DataFrame:
+    return latest_change(changes, "mark_id", "change_id", ["op", "after"])
+
+
+def current_marks(spark: SparkSession, out: str) -> DataFrame:
+    """The mark table that ``stream_apply_changes`` keeps in ``out``, as of now."""
+    marks, changes = _mark_copy(spark, out)
+    applied = changes.read()
+    return marks.read() if applied is None else apply_changes(marks.read(), applied)[0]
 
 
 # Check SQL: once caught up, each stream equals its batch counterpart.

@@ -3,7 +3,8 @@
 A micro-batch writes one part with the sums and counts that it adds to or takes from its
 own keys, so its cost follows the batch and not the table; the current table is the sum of
 all parts and can be read between batches.  A repeated batch rewrites its own part, which
-makes restarts exact.
+makes restarts exact.  Parts of finished batches are merged as the stream goes on, so that
+readers never meet more than a few dozen.
 """
 
 from __future__ import annotations
@@ -17,10 +18,19 @@ from ..operators.changes import latest_change
 from ..plans.grids import DENSE_GROUP_SUBJECT_GRID_SQL, dense_grid
 from ..plans.stats import REFRESH_STATS_FOR_CHANGES_SQL
 from ..sources.mart import Mart
-from ..sources.store import AppendTable, run_folder
+from ..sources.store import AppendTable, batch_part, run_folder
 from .common import run_until_caught_up, stream_checkpoint, stream_table
 
 
+def keep_totals(marks: DataFrame, keys: list[str], table: AppendTable, checkpoint: str) -> None:
+    """Add the grades of a stream of different marks to ``table``: (*keys, total, n)."""
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        table.merge_before(batch_id, lambda parts: regroup(parts, keys))
+        table.append(grade_stats(batch, keys), batch_part(batch_id))
+
+    run_until_caught_up(marks.writeStream.outputMode("append").foreachBatch(sink), checkpoint)
+
+
 def current_student_stats(totals: DataFrame) -> DataFrame:
     """Average, count and time of the last change per student that has marks."""
     return (regroup(totals, ["student_id"], F.max("updated_at").alias("updated_at")).filter("n > 0")
@@ -50,7 +60,9 @@ def stream_change_stats(spark: SparkSession, root: str, out: str | None = None,
         add(grade_stats(m.marks("student_id"), ["student_id"]), "start")
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        part = f"b{batch_id:09d}"
+        part = batch_part(batch_id)
+        totals.merge_before(batch_id, lambda parts: regroup(parts, ["student_id"], F.max("updated_at").alias("updated_at")))
+        applied.merge_before(batch_id, lambda parts: latest_change(parts, "mark_id", "change_id", ["student_id", "grade"]))
         stays = F.col("op") != "D"
         latest = latest_change(batch, "mark_id", "change_id", ["op", "after"]).select(
             "mark_id", "change_id", F.when(stays, F.col("after.student_id")).alias("student_id"),
@@ -90,10 +102,7 @@ def stream_group_subject_grid(spark: SparkSession, root: str, out: str | None =
     marks = (stream_table(spark, root, "mark", max_files_per_trigger).select("mark_id", *keys, "grade")
              .filter(F.col("grade").between(2, 5)).dropDuplicates(["mark_id"]))
 
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        cells.append(grade_stats(batch, keys), f"b{batch_id:09d}")
-
-    run_until_caught_up(marks.writeStream.outputMode("append").foreachBatch(sink), stream_checkpoint(spark, out))
+    keep_totals(marks, keys, cells, stream_checkpoint(spark, out))
     return dense_grid(Mart(spark, root), regroup(cells.read(), keys))
 
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.changes import assign_keys, blank, diff_report, latest_change, patch, update_where
@@ -181,44 +181,18 @@ WHERE student_id IS NULL OR student_id NOT IN
 """
 
 
-def email_spans(students: DataFrame, edits: DataFrame) -> DataFrame:
-    """(email, since, until): the edits between which a student holds an email.
-
-    ``since`` is the update that set it (NULL if held before the batch) and ``until`` the
-    update or delete that frees it (NULL if none).
-    """
-    changes = (edits.filter(((F.col("action") == "update") & ~blank(F.col("email"))) | (F.col("action") == "delete"))
-                    .dropDuplicates(["edit_id"]).join(students.select("student_id"), "student_id", "left_semi")
-                    .select("student_id", F.when(F.col("action") == "update", F.col("email")).alias("email"),
-                            F.col("edit_id").alias("since"), (F.col("action") == "delete").alias("_gone")))
-    held = students.select("student_id", "email", F.lit(None).cast("bigint").alias("since"), F.lit(False).alias("_gone"))
-    order = Window.partitionBy("student_id").orderBy(F.col("since").asc_nulls_first())
-    return (held.unionByName(changes)
-                .withColumn("until", F.lead("since").over(order))
-                .withColumn("_gone", F.max("_gone").over(order))
-                .filter(~F.col("_gone") & F.col("email").isNotNull())
-                .select("email", "since", "until"))
-
-
-def accept_inserts(students: DataFrame, edits: DataFrame, spans: DataFrame | None = None
-                   ) -> tuple[DataFrame, DataFrame]:
+def accept_inserts(students: DataFrame, edits: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Split insert edits into accepted rows (with new keys) and rejected rows (with reason).
 
     A candidate is rejected when its email is already a student's, or when an earlier
     candidate (by edit_id) carries the same email; NULL emails never clash.  Keys
-    follow the current maximum in edit_id order.  With ``spans`` (see ``email_spans``) an
-    email counts as used only if a student holds it at the time of the insert.
+    follow the current maximum in edit_id order.
     """
     cand = (edits.filter(F.col("action") == "insert").dropDuplicates(["edit_id"])
                  .select("edit_id", *EDIT_FIELDS))
-    if spans is None:
-        never = F.lit(None).cast("bigint")
-        spans = students.select("email", never.alias("since"), never.alias("until"))
-    used = spans.withColumnRenamed("email", "_used")
-    held = ((F.col("email") == F.col("_used")) & (F.col("since").isNull() | (F.col("since") < F.col("edit_id")))
-            & (F.col("until").isNull() | (F.col("until") > F.col("edit_id"))))
-    clash = cand.join(used, held, "left_semi")
-    fresh = cand.join(used, held, "left_anti")
+    used = students.select("email")
+    clash = cand.join(used, "email", "left_semi")
+    fresh = cand.join(used, "email", "left_anti")
     first = fresh.groupBy("email").agg(F.min("edit_id").alias("edit_id"))
     accepted = fresh.filter(F.col("email").isNull()).unionByName(fresh.join(first, ["email", "edit_id"], "left_semi"))
     repeated = fresh.join(accepted.select("edit_id"), "edit_id", "left_anti")
@@ -400,27 +374,3 @@ def change_report(spark: SparkSession, root: str) -> DataFrame:
     before = m.all_marks(*MARK_FIELDS, semi=(touched, "mark_id"))
     after, _ = apply_changes(before, m.changes)
     return diff_report(before, after, "mark_id", MARK_FIELDS)
-
-
-def apply_student_edits(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Apply the whole student edit batch: patches from update edits, new students from
-    insert edits, and deletes that cascade to marks and statistics.
-
-    The result is that of one edit after the other.  A delete is final whatever its
-    position (a later update of a deleted student has nothing to change), inserts take new
-    keys that no other edit names, and an insert is rejected if a student holds its email
-    at that point of the batch.  Returns the new student table.
-    """
-    s = MartStore(spark, root, out, "apply_student_edits")
-    st, mt = s.student, s.mark
-    students = st.read()
-    edits = s.raw.edits
-    targets = _delete_targets(s)
-    patched = patched_students(students, edits).join(targets, "student_id", "left_anti")
-    accepted, rejected = accept_inserts(students, edits, email_spans(students, edits))
-    rejected.write.mode("overwrite").parquet(f"{s.out}/student_insert_rejected")
-    new_rows = accepted.select("student_id", *EDIT_FIELDS, F.lit(None).cast("date").alias("enrolled_on"))
-    result = _write(st, patched.select(*STUDENT_COLUMNS).unionByName(new_rows))
-    marks = _write(mt, mt.read().join(targets, "student_id", "left_anti").select(*MARK_COLUMNS))
-    s.table("student_stats", None).write(_student_stats(marks, result))
-    return result

@@ -16,10 +16,10 @@ from ..sources.store import run_folder
 from . import breakdowns, comparisons, grids, rankings
 from .archive import ARCHIVE_COLUMNS
 from .loading import load_marts
-from .maintenance import EDIT_FIELDS, accept_inserts, apply_changes, email_spans, patched_students
+from .maintenance import apply_changes
 from .quality import mark_violations
-from .rankings import STUDENT_COLUMNS
 from .stats import student_stats
+from .student_edits import decide_edits, deleted_students, edited_students
 
 REPORTS = {
     "avg_by_season": breakdowns.avg_by_season,
@@ -89,12 +89,15 @@ def nightly_mart_refresh(spark: SparkSession, root: str, out: str | None = None,
     2. apply the mark change feed (latest change per mark);
     3. validate: marks that break a rule, as stored or as changed, leave the mart and are
        listed with their rules in ``{out}/mark_quarantine``;
-    4. apply the student edit batch (patches, inserts, cascading deletes); rejected inserts
-       go to ``{out}/student_insert_rejected`` and the new mart has no edits left to apply;
+    4. apply the student edit batch (patches, inserts, cascading deletes) in submission order;
+       what became of each edit is listed in ``{out}/student_edit_log``;
     5. refresh per-student statistics;
     6. move marks older than ``archive_years`` to the archive;
     7. rebuild the analytic reports from the new mart into ``{out}/reports``.
 
+    The new mart has no changes or edits left to apply, so that the next night starts with
+    those that arrive until then.
+
     Returns the row count of every table of the new mart.
     """
     out = out or run_folder(spark, "nightly_mart_refresh")
@@ -110,14 +113,11 @@ def nightly_mart_refresh(spark: SparkSession, root: str, out: str | None = None,
     marks = marks.join(spark.read.parquet(f"{out}/mark_quarantine").select("mark_id").distinct(),
                        "mark_id", "left_anti")
 
-    targets = (c.edits.filter(F.col("action") == "delete").select("student_id")
-               .where(F.col("student_id").isNotNull()).distinct())
-    students = patched_students(c.student, c.edits).join(targets, "student_id", "left_anti")
-    accepted, rejected = accept_inserts(c.student, c.edits, email_spans(c.student, c.edits))
-    rejected.write.mode("overwrite").parquet(f"{out}/student_insert_rejected")
-    students = students.select(*STUDENT_COLUMNS).unionByName(
-        accepted.select("student_id", *EDIT_FIELDS, F.lit(None).cast("date").alias("enrolled_on")))
-    marks = marks.join(targets, "student_id", "left_anti")
+    log = f"{out}/student_edit_log"
+    decide_edits(c.student, c.edits).write.mode("overwrite").parquet(log)
+    decided = spark.read.parquet(log)
+    students = edited_students(c.student, decided)
+    marks = marks.join(deleted_students(decided), "student_id", "left_anti")
 
     mart = f"{out}/mart"
     # Written tables cut the lineage: every later step reads files, not the plan above.
@@ -136,9 +136,9 @@ def nightly_mart_refresh(spark: SparkSession, root: str, out: str | None = None,
     kept = marks.filter(~F.coalesce(F.col("on_date") < F.lit(cutoff), F.lit(False)))
     kept.join(c.mark.select("mark_id", "loaded_at").dropDuplicates(["mark_id"]), "mark_id", "left") \
         .select(*MARK_COLUMNS, "loaded_at").write.mode("overwrite").parquet(table_path(mart, "mark"))
-    for name in ("study_group", "teacher", "subject", "season", "mark_change"):
+    for name in ("study_group", "teacher", "subject", "season"):
         c.table(name).write.mode("overwrite").parquet(table_path(mart, name))
-    # All edits are applied by now: a run on the new mart must not insert the same students again.
+    c.changes.limit(0).write.mode("overwrite").parquet(table_path(mart, "mark_change"))
     c.edits.limit(0).write.mode("overwrite").parquet(table_path(mart, "student_edit"))
     student_stats(spark.read.parquet(table_path(mart, "mark")), students) \
         .write.mode("overwrite").parquet(table_path(mart, "student_stats"))

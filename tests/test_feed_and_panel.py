@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from markstar.operators.filters import Condition
 from markstar.plans import archive, constraints, grids, maintenance, panel, pipelines, stats
 from markstar.sources.mart import Mart
-from markstar.sources.schemas import SCHEMAS
 from markstar.sources.store import AppendTable
 from markstar.streaming import running_totals
 
@@ -61,33 +60,6 @@ def test_restore_takes_back_what_the_archive_run_moved(spark, data_dir, scratch_
     assert archive.archive_restore(spark, root, scratch_dir, **span).count() == 0
 
 
-def _edits(spark, rows):
-    return spark.createDataFrame(
-        [(i, student, action, name, name, None, None, email, None) for i, student, action, name, email in rows],
-        SCHEMAS["student_edit"])
-
-
-def test_inserts_see_the_emails_of_their_moment(spark):
-    # Students and addresses are made up for this test.
-    students = spark.createDataFrame(
-        [(1, "A", "A", None, None, "a@x", None), (2, "B", "B", None, None, "b@x", None)], SCHEMAS["student"])
-    edits = _edits(spark, [
-        (1, None, "insert", "early", "a@x"),       # still held by student 1
-        (2, 1, "update", "A", "new@x"),            # frees a@x, takes new@x
-        (3, None, "insert", "freed", "a@x"),       # accepted
-        (4, None, "insert", "taken", "new@x"),     # held by student 1 now
-        (5, 2, "delete", None, None),              # frees b@x
-        (6, 2, "update", "B", "ghost@x"),          # student 2 is gone
-        (7, None, "insert", "after", "b@x"),       # accepted
-        (8, None, "insert", "ghost", "ghost@x"),   # accepted
-        (9, None, "insert", "again", "a@x"),       # taken by the insert of edit 3
-    ])
-    accepted, rejected = maintenance.accept_inserts(students, edits, maintenance.email_spans(students, edits))
-    assert sorted((r.student_id, r.last_name) for r in accepted.collect()) == [(3, "freed"), (4, "after"), (5, "ghost")]
-    assert sorted((r.last_name, r.reason) for r in rejected.collect()) == [
-        ("again", "email_repeated"), ("early", "email_in_use"), ("taken", "email_in_use")]
-
-
 def test_faultless_changes_are_kept_apart(spark, data_dir, scratch_dir):
     root = os.path.join(data_dir, "odd")
     broken = constraints.validate_mark_changes(spark, root, scratch_dir)

@@ -13,7 +13,7 @@ from fractions import Fraction
 import regex
 from pyspark.sql import functions as F
 
-from markstar.plans import (breakdowns, grids, loading, maintenance, pipelines, views)
+from markstar.plans import (breakdowns, grids, loading, maintenance, pipelines, student_edits, views)
 from markstar.sources.export import read_csv
 from markstar.sources.mart import Mart
 from markstar.sources.schemas import SCHEMAS
@@ -198,22 +198,6 @@ def test_preview_rows_are_real_rows(spark, data_dir):
     assert all((r.mark_id, r.grade) in marks for r in rows)
 
 
-def test_apply_student_edits_applies_all_three_actions(spark, data_dir, scratch_dir):
-    root = os.path.join(data_dir, "odd")
-    m = Mart(spark, root)
-    result = {r.student_id: r for r in maintenance.apply_student_edits(spark, root, scratch_dir).collect()}
-    deleted = {r.student_id for r in m.edits.filter("action = 'delete'").collect()}
-    assert not (deleted & result.keys())
-    inserted = maintenance.accept_inserts(m.student, m.edits)[0].collect()
-    assert inserted and all(result[r.student_id].last_name == r.last_name for r in inserted)
-    patched = {r.student_id: r for r in maintenance.patched_students(m.student, m.edits).collect()}
-    for k, r in patched.items():
-        if k not in deleted:
-            assert result[k] == r
-    marks = spark.read.parquet(maintenance.MartStore(spark, root, scratch_dir, "x").mark.version_path(1))
-    assert marks.filter(F.col("student_id").isin(list(deleted))).count() == 0
-
-
 def test_report_set_and_nightly_refresh(spark, data_dir, scratch_dir):
     root = os.path.join(data_dir, "sf0.001")
     reports = {r.report: r.rows for r in pipelines.run_report_set(
@@ -231,12 +215,12 @@ def test_report_set_and_nightly_refresh(spark, data_dir, scratch_dir):
     deleted = [r.student_id for r in Mart(spark, root).edits.filter("action = 'delete'").collect()]
     assert marks.filter(F.col("student_id").isin(deleted)).count() == 0
     assert os.path.isdir(os.path.join(scratch_dir, "nightly", "reports", "report_subtotals"))
-    # Applied edits are not left for the next night; rejected inserts are kept aside.
-    assert Mart(spark, mart).edits.count() == 0
+    # Applied edits and changes are not left for the next night; every decision is listed.
+    assert Mart(spark, mart).edits.count() == Mart(spark, mart).changes.count() == 0
     assert maintenance.insert_students(spark, mart, os.path.join(scratch_dir, "next")).count() == 0
-    rejected = spark.read.parquet(os.path.join(scratch_dir, "nightly", "student_insert_rejected"))
-    _, expected = maintenance.accept_inserts(Mart(spark, root).student, Mart(spark, root).edits)
-    assert rows_of(rejected.select("edit_id", "reason")) == rows_of(expected.select("edit_id", "reason"))
+    log = spark.read.parquet(os.path.join(scratch_dir, "nightly", "student_edit_log"))
+    want = student_edits.student_edit_log(spark, root, os.path.join(scratch_dir, "log"))
+    assert rows_of(log.select("edit_id", "action", "who", "reason")) == rows_of(want)
 
 
 def test_sql_table_functions_match_jobs(spark, data_dir):

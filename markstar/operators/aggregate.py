@@ -13,14 +13,50 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import mean_round
+from ..sources.mart import CountedRoot, Mart
 
 
 def grade_stats(marks: DataFrame, keys: Sequence[str | Column], *extra: Column) -> DataFrame:
-    """Group marks and keep ``total`` (sum of grades) and ``n`` (mark count)."""
+    """Group marks and keep ``total`` (sum of grades) and ``n`` (mark count).
+
+    Rows with a column ``times`` stand for that many marks each.
+    """
+    if "times" in marks.columns:
+        return marks.groupBy(*keys).agg(F.sum(F.col("grade") * F.col("times")).alias("total"), F.sum("times").alias("n"), *extra)
     return marks.groupBy(*keys).agg(F.sum("grade").alias("total"),
                                     F.count(F.lit(1)).alias("n"), *extra)
 
 
+def count_grade(marks: DataFrame, grade: int) -> Column:
+    """Number of marks with one grade, as an aggregate over ``marks``."""
+    hit = F.col("grade") == grade
+    return F.coalesce(F.sum(F.when(hit, F.col("times"))), F.lit(0)) if "times" in marks.columns else F.count(F.when(hit, 1))
+
+
+#: Sets of columns by which the reports group marks; each set covers reports on parts of it.
+COUNTED = [("student_id", "group_id", "subject_id"), ("student_id", "group_id"), ("student_id", "subject_id"), ("group_id", "subject_id"),
+           ("group_id", "on_date"), ("teacher_id", "on_date"), ("student_id",), ("on_date",)]
+
+
+def count_marks(m: Mart, path: str) -> CountedRoot:
+    """Count the graded marks by all sets of ``COUNTED`` in one pass and write them to ``path``.
+
+    Reports on the returned root read these counts instead of the marks.
+    """
+    columns = list(dict.fromkeys(c for some in COUNTED for c in some))
+    sets = [[F.col(c) for c in (*some, "grade")] for some in COUNTED]
+    place = {sum(1 << (len(columns) - i) for i, c in enumerate(columns) if c not in some): i for i, some in enumerate(COUNTED)}
+    number = F.create_map(*[F.lit(x) for pair in place.items() for x in pair])
+    counts = m.marks(*columns).groupingSets(sets, *columns, "grade").agg(
+        F.count(F.lit(1)).alias("times"), F.grouping_id().cast("int").alias("_id")).withColumn("_set", number[F.col("_id")]).drop("_id")
+    counts.write.partitionBy("_set").mode("overwrite").parquet(path)
+    sizes = {r["_set"]: r["count"] for r in m.spark.read.parquet(path).groupBy("_set").count().collect()}
+    root = CountedRoot(m.root)
+    # An empty mart has no counts; its reports read the empty mark table.
+    root.counts = [(some, sizes[i], f"{path}/_set={i}") for i, some in enumerate(COUNTED) if i in sizes]
+    return root
+
+
 def regroup(stats: DataFrame, keys: Sequence[str | Column], *extra: Column) -> DataFrame:
     """Re-aggregate (total, n) pairs to coarser keys."""
     return stats.groupBy(*keys).agg(F.sum("total").alias("total"),

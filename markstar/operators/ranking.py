@@ -26,6 +26,23 @@ def top_n(df: DataFrame, order: Sequence[Column], n: int, pos: str = "pos") -> D
     return head.withColumn(pos, F.row_number().over(Window.orderBy(*order)).cast("int"))
 
 
+#: Most rows that Spark keeps per task when it cuts a ranking before the shuffle.
+RANK_LIMIT = 1000
+
+
+def first_different(df: DataFrame, key: str, order: Sequence[Column], n: int) -> DataFrame:
+    """One row of each ``key``, for at least the first n keys in ``order``.
+
+    Rows with the same key are copies and share their rank, so a ranking cut off at n leaves
+    them together and moves few rows.  Spark cuts rankings early only up to a limit; beyond it
+    copies are dropped by key over all tasks, never in one.
+    """
+    if n > RANK_LIMIT:
+        return df.repartition(key).dropDuplicates([key])
+    rank = F.dense_rank().over(Window.orderBy(*order))
+    return df.withColumn("_rank", rank).filter(F.col("_rank") <= n).drop("_rank").dropDuplicates([key])
+
+
 def first_by_key(df: DataFrame, key: str, n: int, pos: str = "pos") -> DataFrame:
     """The n rows with the smallest key, numbered (a listing of any dimension)."""
     return top_n(df, [F.col(key).asc()], n, pos).select(pos, *df.columns)

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -9,10 +12,13 @@ from pyspark.sql import functions as F
 
 from ..functions import mean_round
 from ..operators.aggregate import grade_stats, regroup
+from ..session import work_dir
 from ..sources.mart import Mart
 
 #: The solver stops once the error is this small against the first one.
 PRECISION = 1e-5
+#: Most steps of the solver; a few suffice for a mart in which students meet several teachers.
+STEPS = 100
 
 
 def _net_sums(cells: DataFrame, value: Column) -> dict[tuple, tuple[float, int]]:
@@ -26,6 +32,26 @@ def _net_sums(cells: DataFrame, value: Column) -> dict[tuple, tuple[float, int]]
     return {(r.teacher_id, r.subject_id): (float(r.net), r.n) for r in sums.collect()}
 
 
+def conjugate_gradients(apply: Callable, guide: Callable, right: np.ndarray, precision: float, steps: int) -> np.ndarray:
+    """Solve ``apply(x) = right`` for a symmetric positive ``apply``, led by ``guide``, which solves
+    about the same.  Element-wise numpy only: its threaded matrix routines can block for ever in
+    a process that has started a JVM."""
+    found, error = np.zeros(len(right)), right.copy()
+    step = guide(error)
+    size = first = (error * step).sum()
+    for _ in range(steps):
+        if not size > precision ** 2 * first:
+            break
+        change = apply(step)
+        length = size / (step * change).sum()
+        found += length * step
+        error -= length * change
+        ahead = guide(error)
+        size, last = (error * ahead).sum(), size
+        step = ahead + size / last * step
+    return found
+
+
 def fit_levels(cells: DataFrame) -> dict[tuple, float]:
     """Level of every teacher and subject, and the common one, that fit the grades best.
 
@@ -45,12 +71,16 @@ def fit_levels(cells: DataFrame) -> dict[tuple, float]:
     free = np.array([key != (None, None) for key in keys], float)
     place = {key: i for i, key in enumerate(keys)}
     pairs = regroup(cells, ["teacher_id", "subject_id"]).collect()
-    rows = np.array([(place[None, None], place[r.teacher_id, None], place[None, r.subject_id]) for r in pairs]).T
-    plain = np.diag(free)
-    for a in rows:
-        for b in rows:
-            np.add.at(plain, (a, b), [r.n for r in pairs])
-    guide = np.linalg.inv(plain)
+    rows = [np.array(x) for x in zip(*[(place[None, None], place[r.teacher_id, None], place[None, r.subject_id]) for r in pairs])]
+    marks = np.array([r.n for r in pairs], float)
+    diagonal = free + sum(np.bincount(x, marks, len(keys)) for x in rows)
+
+    def without_students(levels: np.ndarray) -> np.ndarray:
+        estimate = marks * sum(levels[x] for x in rows)
+        return free * levels + sum(np.bincount(x, estimate, len(keys)) for x in rows)
+
+    def guide(error: np.ndarray) -> np.ndarray:
+        return conjugate_gradients(without_students, lambda rest: rest / diagonal, error, 1e-9, 2000)
 
     def apply(levels: np.ndarray) -> np.ndarray:
         level = dict(zip(keys, levels.tolist()))
@@ -63,18 +93,7 @@ def fit_levels(cells: DataFrame) -> dict[tuple, float]:
         sums = _net_sums(joined, estimate)
         return np.array([sums[key][0] for key in keys]) + free * levels
 
-    levels = np.zeros(len(keys))
-    error = np.array([start[key][0] for key in keys])
-    step = guide @ error
-    size = first = error @ step
-    while size > PRECISION ** 2 * first:
-        change = apply(step)
-        length = size / (step @ change)
-        levels += length * step
-        error -= length * change
-        ahead = guide @ error
-        size, last = error @ ahead, size
-        step = ahead + size / last * step
+    levels = conjugate_gradients(apply, guide, np.array([start[key][0] for key in keys]), PRECISION, STEPS)
     return dict(zip(keys, levels.tolist()))
 
 
@@ -92,5 +111,9 @@ def adjusted_teacher_rating(spark: SparkSession, root: str) -> DataFrame:
     teachers = [(key[0], levels[None, None] + x) for key, x in levels.items() if key[0] is not None]
     table = pa.table({"teacher_id": pa.array([t for t, _ in teachers], pa.int64()),
                       "adjusted": pa.array([x for _, x in teachers], pa.float64())})
-    return regroup(cells, ["teacher_id"]).join(spark.createDataFrame(table), "teacher_id").select(
+    # At most one row per teacher; written down, it needs the persisted marks no longer.
+    path = work_dir(spark, "adjusted", uuid.uuid4().hex)
+    regroup(cells, ["teacher_id"]).write.parquet(path)
+    cells.unpersist()
+    return spark.read.parquet(path).join(spark.createDataFrame(table), "teacher_id").select(
         "teacher_id", mean_round("total", "n").alias("avg_grade"), "adjusted", "n")

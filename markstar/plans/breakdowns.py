@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions import contains_any_case, initial_label, iso_weekday, month_start, ratio_round
-from ..operators.aggregate import avg_col, coverage, grade_stats, regroup
+from ..operators.aggregate import avg_col, count_grade, coverage, grade_stats, regroup
 from ..sources.mart import Mart
 from .sqltext import MARKS, avg2, r2
 
@@ -27,7 +27,7 @@ def avg_by_season(spark: SparkSession, root: str, keep_unknown: bool = False) ->
     """
     m = Mart(spark, root)
     where = None if keep_unknown else F.col("on_date").isNotNull()
-    by_month = grade_stats(m.marks("on_date", where=where), [F.month("on_date").alias("month")])
+    by_month = grade_stats(m.grades("on_date", where=where), [F.month("on_date").alias("month")])
     seasons = m.season
     if keep_unknown:
         seasons = seasons.unionByName(spark.createDataFrame(
@@ -48,7 +48,7 @@ GROUP BY s.season, s.season_order
 def avg_by_faculty_season(spark: SparkSession, root: str) -> DataFrame:
     """Average grade and mark count for every (faculty, season); faculty as stored."""
     m = Mart(spark, root)
-    pre = grade_stats(m.marks("on_date", "group_id", where=F.col("on_date").isNotNull()),
+    pre = grade_stats(m.grades("on_date", "group_id", where=F.col("on_date").isNotNull()),
                       ["group_id", F.month("on_date").alias("month")])
     joined = pre.join(m.group.select("group_id", "faculty"), "group_id").join(m.season, "month")
     return (regroup(joined, ["faculty", "season", "season_order"])
@@ -66,7 +66,7 @@ GROUP BY g.faculty, s.season, s.season_order
 def avg_by_weekday_teacher(spark: SparkSession, root: str) -> DataFrame:
     """Average grade and count per ISO weekday (1 = Monday) and teacher."""
     m = Mart(spark, root)
-    pre = grade_stats(m.marks("on_date", "teacher_id", where=F.col("on_date").isNotNull()),
+    pre = grade_stats(m.grades("on_date", "teacher_id", where=F.col("on_date").isNotNull()),
                       [iso_weekday("on_date").alias("weekday"), "teacher_id"])
     teacher = m.teacher.select("teacher_id", initial_label("last_name", "first_name").alias("teacher"))
     return (pre.join(teacher, "teacher_id")
@@ -96,7 +96,7 @@ def avg_by_subject_for_weekday(spark: SparkSession, root: str, weekday: int = 7)
     if not 1 <= weekday <= 7:
         raise ValueError("weekday must be 1 (Monday) .. 7 (Sunday)")
     m = Mart(spark, root)
-    marks = m.marks("on_date", "subject_id", where=iso_weekday("on_date") == weekday)
+    marks = m.grades("on_date", "subject_id", where=iso_weekday("on_date") == weekday)
     return subject_averages(m, marks)
 
 
@@ -113,7 +113,7 @@ def avg_by_subject_on_date(spark: SparkSession, root: str,
                            day: dt.date = dt.date(2026, 1, 15)) -> DataFrame:
     """Average grade and count per subject for the marks of one calendar day."""
     m = Mart(spark, root)
-    marks = m.marks("on_date", "subject_id", where=F.col("on_date") == F.lit(day))
+    marks = m.grades("on_date", "subject_id", where=F.col("on_date") == F.lit(day))
     return subject_averages(m, marks)
 
 
@@ -130,7 +130,7 @@ def avg_by_course(spark: SparkSession, root: str) -> DataFrame:
     """Average grade, mark count and distinct students by year of study (group's course)."""
     m = Mart(spark, root)
     # (group, student) pre-aggregate keeps the distinct-student count exact after the join.
-    pre = grade_stats(m.marks("group_id", "student_id"), ["group_id", "student_id"])
+    pre = grade_stats(m.grades("group_id", "student_id"), ["group_id", "student_id"])
     joined = pre.join(m.group.select("group_id", "course"), "group_id")
     return (regroup(joined, ["course"], F.count_distinct("student_id").alias("students"))
             .select("course", avg_col(), "n", "students"))
@@ -145,7 +145,7 @@ GROUP BY g.course
 
 
 def _group_stats(m: Mart) -> DataFrame:
-    return grade_stats(m.marks("group_id"), ["group_id"])
+    return grade_stats(m.grades("group_id"), ["group_id"])
 
 
 def avg_by_group(spark: SparkSession, root: str, text: str = "") -> DataFrame:
@@ -205,7 +205,7 @@ FROM a
 def grade_distribution(spark: SparkSession, root: str) -> DataFrame:
     """Number of marks per grade value and its share of all marks in percent."""
     m = Mart(spark, root)
-    per_grade = m.marks().groupBy("grade").agg(F.count(F.lit(1)).alias("n"))
+    per_grade = grade_stats(m.grades(), ["grade"])
     # At most four rows reach the window: the grand total is a sum over the grades.
     total = F.sum("n").over(Window.partitionBy())
     return per_grade.select("grade", "n", ratio_round(F.col("n") * 100, total).alias("pct"))
@@ -220,7 +220,7 @@ SELECT grade, n, {r2('100*n', '(SELECT sum(n) FROM g)')} AS pct FROM g
 def monthly_series(spark: SparkSession, root: str) -> DataFrame:
     """Average grade and mark count per calendar month that has marks."""
     m = Mart(spark, root)
-    marks = m.marks("on_date", where=F.col("on_date").isNotNull())
+    marks = m.grades("on_date", where=F.col("on_date").isNotNull())
     return (grade_stats(marks, [month_start("on_date").alias("month_start")])
             .select("month_start", avg_col(), "n"))
 
@@ -235,10 +235,10 @@ FROM m WHERE on_date IS NOT NULL GROUP BY 1
 def group_profile(spark: SparkSession, root: str) -> DataFrame:
     """Per group (all groups): distinct students, average, counts of 5s and 2s, min, max, n."""
     m = Mart(spark, root)
+    marks = m.grades("group_id", "student_id")
     pre = grade_stats(
-        m.marks("group_id", "student_id"), ["group_id", "student_id"],
-        F.count(F.when(F.col("grade") == 5, 1)).alias("n5"),
-        F.count(F.when(F.col("grade") == 2, 1)).alias("n2"),
+        marks, ["group_id", "student_id"],
+        count_grade(marks, 5).alias("n5"), count_grade(marks, 2).alias("n2"),
         F.min("grade").alias("min_grade"), F.max("grade").alias("max_grade"))
     per_group = regroup(pre, ["group_id"],
                         F.count("student_id").alias("students"),
@@ -267,7 +267,7 @@ GROUP BY 1, 2
 def _faculty_pre(m: Mart) -> DataFrame:
     # One row per (group, student, subject) with sums: exact distinct counts survive
     # the re-aggregation to faculty, and the join to groups sees no raw marks.
-    pre = grade_stats(m.marks("group_id", "student_id", "subject_id"),
+    pre = grade_stats(m.grades("group_id", "student_id", "subject_id"),
                       ["group_id", "student_id", "subject_id"])
     return pre.join(m.group.select("group_id", "faculty"), "group_id")
 
@@ -301,7 +301,7 @@ def approx_faculty_stats(spark: SparkSession, root: str, lg_config_k: int = 12)
     """
     m = Mart(spark, root)
     per_group = grade_stats(
-        m.marks("group_id", "student_id", "subject_id"), ["group_id"],
+        m.grades("group_id", "student_id", "subject_id"), ["group_id"],
         F.hll_sketch_agg("student_id", lg_config_k).alias("students_hll"),
         F.hll_sketch_agg("subject_id", lg_config_k).alias("subjects_hll"))
     joined = per_group.join(m.group.select("group_id", "faculty"), "group_id")
@@ -318,7 +318,7 @@ def approx_faculty_stats(spark: SparkSession, root: str, lg_config_k: int = 12)
 def student_coverage(spark: SparkSession, root: str) -> DataFrame:
     """Every student with mark count and average, including students without marks."""
     m = Mart(spark, root)
-    stats = grade_stats(m.marks("student_id"), ["student_id"])
+    stats = grade_stats(m.grades("student_id"), ["student_id"])
     students = m.student.select("student_id", "last_name", "first_name")
     return (coverage(students, "student_id", stats)
             .select("student_id", "last_name", "first_name", "n", avg_col()))
@@ -336,7 +336,7 @@ GROUP BY 1, 2, 3
 def subject_coverage(spark: SparkSession, root: str) -> DataFrame:
     """Every subject with mark count and average, including subjects never graded."""
     m = Mart(spark, root)
-    stats = grade_stats(m.marks("subject_id"), ["subject_id"])
+    stats = grade_stats(m.grades("subject_id"), ["subject_id"])
     subjects = m.subject.select("subject_id", F.col("name").alias("subject"))
     return coverage(subjects, "subject_id", stats).select("subject_id", "subject", "n", avg_col())
 

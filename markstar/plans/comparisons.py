@@ -19,7 +19,7 @@ from .sqltext import MARKS, avg2, r2, r2_signed
 
 def _all_student_stats(m: Mart, *extra) -> DataFrame:
     """Per student_id (NULL and unknown ids included): they sum to the global pair."""
-    return grade_stats(m.marks("student_id"), ["student_id"], *extra)
+    return grade_stats(m.grades("student_id"), ["student_id"], *extra)
 
 
 def _known(stats: DataFrame, m: Mart) -> DataFrame:
@@ -71,7 +71,7 @@ WHERE CAST(p.total AS HUGEINT) * g.gn > CAST(g.gt AS HUGEINT) * p.n
 def teachers_above_avg(spark: SparkSession, root: str) -> DataFrame:
     """Teachers whose exact average is strictly above the average over all marks."""
     m = Mart(spark, root)
-    stats = grade_stats(m.marks("teacher_id"), ["teacher_id"])
+    stats = grade_stats(m.grades("teacher_id"), ["teacher_id"])
     known = stats.join(m.teacher.select("teacher_id"), "teacher_id", "left_semi")
     return (with_global_from(stats, known)
             .filter(mean_gt("total", "n", "g_total", "g_n"))
@@ -155,7 +155,7 @@ def students_above_threshold(spark: SparkSession, root: str, t: str = "4.0", op:
         raise ValueError("op must be '>=' or '>', on must be 'rounded' or 'exact'")
     m = Mart(spark, root)
     names = m.student.select("student_id", "last_name", "first_name")
-    stats = grade_stats(m.marks("student_id"), ["student_id"]).join(names, "student_id")
+    stats = grade_stats(m.grades("student_id"), ["student_id"]).join(names, "student_id")
     threshold = F.lit(t).cast("decimal(38,18)")
     value = F.col("avg_grade").cast("decimal(38,18)") if on == "rounded" else exact_mean("total", "n")
     stats = stats.withColumn("avg_grade", avg_col())
@@ -175,7 +175,7 @@ def student_subject_above_avg(spark: SparkSession, root: str) -> DataFrame:
     """(student, subject) pairs whose exact average beats the subject's exact average."""
     m = Mart(spark, root)
     # Both references are grouping keys, so the existence checks run on the pairs.
-    pairs = (grade_stats(m.marks("student_id", "subject_id"), ["student_id", "subject_id"])
+    pairs = (grade_stats(m.grades("student_id", "subject_id"), ["student_id", "subject_id"])
              .join(m.student.select("student_id"), "student_id", "left_semi")
              .join(m.subject.select("subject_id"), "subject_id", "left_semi"))
     # Subject sums come from the pair sums: no second pass over the marks.
@@ -242,7 +242,7 @@ def deviation_from_each_group(spark: SparkSession, root: str, n: int = 10) -> Da
                       .withColumn("tie_pos", F.row_number().over(by_value))
                       .filter(F.col("tie_pos") <= n))
 
-    g_stats = grade_stats(m.marks("group_id"), ["group_id"])
+    g_stats = grade_stats(m.grades("group_id"), ["group_id"])
     groups = (m.group.select("group_id").join(g_stats, "group_id", "left")
               .select("group_id", F.col("total").alias("g_total"), F.col("n").alias("g_n"),
                       F.coalesce(exact_mean("total", "n"), F.lit(0).cast("decimal(38,18)")).alias("g_mean")))

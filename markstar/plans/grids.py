@@ -24,7 +24,7 @@ def _zero():
 def cells(m: Mart, subjects: list[int] | None = None) -> DataFrame:
     """(group_id, subject_id, total, n) over graded marks, optionally for listed subjects."""
     where = F.col("subject_id").isin(subjects) if subjects is not None else None
-    return grade_stats(m.marks("group_id", "subject_id", where=where), ["group_id", "subject_id"])
+    return grade_stats(m.grades("group_id", "subject_id", where=where), ["group_id", "subject_id"])
 
 
 def _group_names(m: Mart) -> DataFrame:
@@ -74,7 +74,7 @@ FROM study_group g CROSS JOIN subject s LEFT JOIN c ON c.group_id = g.group_id A
 def group_subject_stats(spark: SparkSession, root: str) -> DataFrame:
     """Average, minimum, maximum and count for every (group, subject) pair with marks."""
     m = Mart(spark, root)
-    stats = grade_stats(m.marks("group_id", "subject_id"), ["group_id", "subject_id"],
+    stats = grade_stats(m.grades("group_id", "subject_id"), ["group_id", "subject_id"],
                         F.min("grade").alias("min_grade"), F.max("grade").alias("max_grade"))
     return (stats.join(_group_names(m), "group_id").join(_subject_names(m), "subject_id")
             .select("group_id", "group_name", "subject_id", "subject", avg_col(),

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ..sources.export import write_csv
 from ..sources.generate import generate_marks as generate
-from ..sources.mart import Mart, table_path
+from ..sources.mart import Mart, declare_unique, table_path
 from ..sources.schemas import MART_TABLES, SCHEMAS
 from ..sources.store import AppendTable, exists, run_folder, write_marker
 
@@ -56,6 +56,8 @@ def load_marts(spark: SparkSession, root: str, out: str | None = None) -> DataFr
         raw = read_checked(spark, root, name)
         target = table_path(out, name)
         raw.distinct().write.mode("overwrite").parquet(target)
+        if name == "mark":
+            declare_unique(spark, out)
         rows.append(raw.agg(F.count(F.lit(1)).alias("rows_read"))
                        .crossJoin(spark.read.parquet(target).agg(F.count(F.lit(1)).alias("rows_written")))
                        .select(F.lit(name).alias("table_name"), "rows_read", "rows_written"))

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.changes import assign_keys, blank, diff_report, latest_change, patch, update_where
+from ..operators.ranking import first_different
 from ..sources.mart import Mart
 from ..sources.schemas import MARK_COLUMNS, MARK_FIELDS
 from ..sources.store import AppendTable, VersionedTable, run_folder, write_report
@@ -301,7 +302,8 @@ def mask_phones(spark: SparkSession, root: str, out: str | None = None,
 def copy_excellent_marks(spark: SparkSession, root: str, out: str | None = None, k: int = 5) -> DataFrame:
     """Copy the first k marks with grade 5, by key, into the excellent-marks table."""
     s = MartStore(spark, root, out, "copy_excellent_marks")
-    rows = (s.mark.read().filter(F.col("grade") == 5).orderBy("mark_id").limit(k)
+    marks = s.mark.read() if s.mark.versions() else s.raw.mark
+    rows = (first_different(marks.filter(F.col("grade") == 5), "mark_id", [F.col("mark_id")], k).orderBy("mark_id").limit(k)
             .select("mark_id", "student_id", "group_id", "teacher_id", "subject_id", "grade", "on_date"))
     return _write(s.table("mark_excellent", None), rows)
 

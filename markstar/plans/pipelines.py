@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions import years_before
-from ..sources.mart import Mart, table_path
+from ..operators.aggregate import count_marks
+from ..sources.mart import Mart, declare_unique, table_path
 from ..sources.schemas import MARK_COLUMNS
 from ..session import work_dir
 from ..sources.store import run_folder
@@ -58,10 +59,13 @@ def run_report_set(spark: SparkSession, root: str, out: str | None = None,
     """Run every analytic report over the mart in ``root`` and write each result to
     ``{out}/{report}``; returns (report, rows, path) per report.
 
-    Reports are independent small jobs, so a few run at once from a thread pool and
-    keep the cluster busy while another report's last stage drains.
+    The marks are read once: one pass counts them by all sets of columns that reports group
+    by, and each report takes the smallest set of counts that covers it.  Reports are then
+    independent small jobs, so a few run at once from a thread pool and keep the cluster busy
+    while another report's last stage drains.
     """
     out = out or run_folder(spark, "run_report_set")
+    root = count_marks(Mart(spark, root), f"{work_dir(spark, 'report-set', out)}/counts")
     reports = reports or REPORTS
 
     def run(item):
@@ -136,6 +140,7 @@ def nightly_mart_refresh(spark: SparkSession, root: str, out: str | None = None,
     kept = marks.filter(~F.coalesce(F.col("on_date") < F.lit(cutoff), F.lit(False)))
     kept.join(c.mark.select("mark_id", "loaded_at").dropDuplicates(["mark_id"]), "mark_id", "left") \
         .select(*MARK_COLUMNS, "loaded_at").write.mode("overwrite").parquet(table_path(mart, "mark"))
+    declare_unique(spark, mart)
     for name in ("study_group", "teacher", "subject", "season"):
         c.table(name).write.mode("overwrite").parquet(table_path(mart, name))
     c.changes.limit(0).write.mode("overwrite").parquet(table_path(mart, "mark_change"))

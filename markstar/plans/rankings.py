@@ -7,19 +7,19 @@ reproducible.  Names are joined after the limit, to at most n rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions import diff_round, exact_mean, mean_round, person
 from ..operators.aggregate import avg_col, grade_stats, with_global_from
-from ..operators.ranking import first_by_key, top_k_per, top_n
+from ..operators.ranking import first_by_key, first_different, top_k_per, top_n
 from ..sources.mart import Mart
 from .sqltext import MARKS, r2, r2_signed
 
 
 def _student_group_ranking(spark: SparkSession, root: str, n: int, best: bool) -> DataFrame:
     m = Mart(spark, root)
-    pre = (grade_stats(m.marks("student_id", "group_id"), ["student_id", "group_id"])
+    pre = (grade_stats(m.grades("student_id", "group_id"), ["student_id", "group_id"])
            .join(m.student.select("student_id"), "student_id", "left_semi")
            .join(m.group.select("group_id"), "group_id", "left_semi"))
     mean = exact_mean("total", "n")
@@ -60,7 +60,7 @@ WEAKEST_STUDENT_GROUPS_SQL = _PAIR_SQL.format(dir="ASC")
 
 
 def _teacher_stats(m: Mart) -> DataFrame:
-    return (grade_stats(m.marks("teacher_id"), ["teacher_id"])
+    return (grade_stats(m.grades("teacher_id"), ["teacher_id"])
             .join(m.teacher.select("teacher_id"), "teacher_id", "left_semi"))
 
 
@@ -91,7 +91,7 @@ def teacher_rating(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
     The global average covers all graded marks, those without a teacher included.
     """
     m = Mart(spark, root)
-    stats = grade_stats(m.marks("teacher_id"), ["teacher_id"])
+    stats = grade_stats(m.grades("teacher_id"), ["teacher_id"])
     known = stats.join(m.teacher.select("teacher_id"), "teacher_id", "left_semi")
     head = top_n(known, _teacher_order(), n, "place")
     return (with_global_from(stats, head)
@@ -113,7 +113,7 @@ FROM r, g WHERE r.place <= 10
 def top3_per_faculty(spark: SparkSession, root: str, k: int = 3) -> DataFrame:
     """The k best students of each faculty by their average over that faculty's marks."""
     m = Mart(spark, root)
-    pre = grade_stats(m.marks("student_id", "group_id"), ["group_id", "student_id"])
+    pre = grade_stats(m.grades("student_id", "group_id"), ["group_id", "student_id"])
     per_fac = (pre.join(m.group.select("group_id", "faculty"), "group_id")
                   .groupBy("faculty", "student_id")
                   .agg(F.sum("total").alias("total"), F.sum("n").alias("n"))
@@ -138,11 +138,9 @@ FROM r JOIN student s USING (student_id) WHERE r.place <= 3
 def recent_marks(spark: SparkSession, root: str, n: int = 50) -> DataFrame:
     """The n most recent marks: date descending with undated marks last, then key descending."""
     m = Mart(spark, root)
-    marks = m.mark.select("mark_id", "on_date", "student_id", "subject_id", "grade")
     order = [F.col("on_date").desc_nulls_last(), F.col("mark_id").desc()]
-    # Copies of a mark share their rank, so the n best marks are cut out before copies are dropped.
-    best = marks.withColumn("_rank", F.dense_rank().over(Window.orderBy(*order))).filter(F.col("_rank") <= n)
-    return top_n(best.dropDuplicates(["mark_id"]), order, n).select("pos", "mark_id", "on_date", "student_id", "subject_id", "grade")
+    marks = m.mark.select("mark_id", "on_date", "student_id", "subject_id", "grade")
+    return top_n(first_different(marks, "mark_id", order, n), order, n).select("pos", *marks.columns)
 
 
 RECENT_MARKS_SQL = """

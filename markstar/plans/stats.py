@@ -70,9 +70,8 @@ def refresh_stats_for_changes(spark: SparkSession, root: str, out: str | None =
     left without marks lose their row."""
     m = Mart(spark, root)
     t = VersionedTable(spark, f"{out or run_folder(spark, 'refresh_stats_for_changes')}/student_stats")
-    marks = m.all_marks(*MARK_FIELDS)
     if t.read() is None:
-        t.write(upsert_stats(None, student_stats(marks, m.student)))
+        t.write(upsert_stats(None, student_stats(m.all_marks("student_id", "grade"), m.student)))
     changed_ids = m.changes.select("mark_id").distinct()
     changed_marks = m.all_marks(*MARK_FIELDS, semi=(changed_ids, "mark_id"))
     # Students in the before and after images, plus the stored student of every
@@ -82,7 +81,7 @@ def refresh_stats_for_changes(spark: SparkSession, root: str, out: str | None =
                .unionByName(changed_marks.select("student_id"))
                .where(F.col("student_id").isNotNull()).distinct())
     new_marks, _ = apply_changes(changed_marks, m.changes)
-    untouched_marks = marks.join(changed_ids, "mark_id", "left_anti")
+    untouched_marks = m.all_marks(*MARK_FIELDS, semi=(touched, "student_id")).join(changed_ids, "mark_id", "left_anti")
     # Recompute the touched students from their current marks only.
     scoped = untouched_marks.unionByName(new_marks).join(touched, "student_id", "left_semi")
     fresh = student_stats(scoped, m.student)

@@ -10,7 +10,7 @@ from ..functions import contains_any_case, contains_exact, exact_mean
 from ..operators.aggregate import avg_col, grade_stats
 from ..operators.filters import Condition, apply_conditions, mark_condition
 from ..operators.fuzzy import scored
-from ..operators.ranking import number_rows, top_n
+from ..operators.ranking import first_different, number_rows, top_n
 from ..operators.star import star_view, teacher_names, user_view
 from ..sources.mart import Mart
 from .rankings import STUDENT_COLUMNS
@@ -90,7 +90,8 @@ SELECT DISTINCT mark_id, student_id, group_id, teacher_id, subject_id, grade, on
 def preview_rows(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
     """A few rows of the user view and of the raw fact, labelled by source."""
     m = Mart(spark, root)
-    view = user_view(m).select(F.lit("view").alias("source"), "mark_id", "grade").limit(k)
+    first = first_different(m.mark, "mark_id", [F.col("mark_id")], k)
+    view = user_view(m, first).select(F.lit("view").alias("source"), "mark_id", "grade")
     raw = m.mark.select(F.lit("raw").alias("source"), "mark_id", "grade").limit(k)
     return view.unionByName(raw)
 

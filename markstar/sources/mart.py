@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .schemas import SCHEMAS
+from .store import exists, is_dir, write_marker
 
 
 def table_path(root: str, name: str) -> str:
@@ -46,6 +47,27 @@ def graded(mark: DataFrame) -> DataFrame:
     return mark.filter(F.col("grade").between(2, 5))
 
 
+class CountedRoot(str):
+    """A mart's folder whose graded marks have been counted beforehand.
+
+    ``counts`` lists (columns, rows, path) of tables that hold, for each combination of the
+    columns and a grade, how many marks have it: column ``times``.
+    """
+    counts: list[tuple[tuple[str, ...], int, str]] = []
+
+
+def declare_unique(spark: SparkSession, root: str) -> None:
+    """Note beside the files of a just written mark table that it holds each mark once.
+
+    Writing the table anew removes the note; jobs never append to a table that has it.
+    """
+    write_marker(spark, f"{table_path(root, 'mark')}/{UNIQUE}")
+
+
+#: File in the folder of a mark table without repeated rows; Spark doesn't read it as data.
+UNIQUE = "_UNIQUE_MARKS"
+
+
 class Mart:
     """The mart's tables under one root folder, each read once per job plan."""
 
@@ -92,6 +114,26 @@ class Mart:
     def edits(self) -> DataFrame:
         return self.table("student_edit")
 
+    @cached_property
+    def is_unique(self) -> bool:
+        """Whether the mark table is known to hold each mark once."""
+        path = table_path(self.root, "mark")
+        return is_dir(self.spark, path) and exists(self.spark, f"{path}/{UNIQUE}")
+
+    def _once(self, mark: DataFrame, columns: list[str] | None) -> DataFrame:
+        if not self.is_unique:
+            return unique_marks(mark, columns)
+        return mark if columns is None else mark.select(*dict.fromkeys(["mark_id", *columns]))
+
+    def grades(self, *columns: str, where: Column | None = None) -> DataFrame:
+        """Graded marks for aggregates only: ``marks``, or rows that stand for ``times`` marks
+        each, from the smallest table of a ``CountedRoot`` that has all columns."""
+        fitting = [(rows, path) for some, rows, path in getattr(self.root, "counts", []) if set(columns) <= set(some)]
+        if not fitting:
+            return self.marks(*columns, where=where)
+        counted = self.spark.read.parquet(min(fitting)[1])
+        return (counted if where is None else counted.filter(where)).select(*columns, "grade", "times")
+
     def marks(self, *columns: str, where: Column | None = None,
               semi: tuple[DataFrame, str] | None = None) -> DataFrame:
         """Graded marks (grade 2..5), one row per mark_id, with the given columns.
@@ -104,12 +146,12 @@ class Mart:
         cols = list(columns) if columns else None
         if cols is not None and "grade" not in cols:
             cols.append("grade")
-        return unique_marks(_narrow(graded(self.mark), where, semi), cols)
+        return self._once(_narrow(graded(self.mark), where, semi), cols)
 
     def all_marks(self, *columns: str, where: Column | None = None,
                   semi: tuple[DataFrame, str] | None = None) -> DataFrame:
         """Every mark, one row per mark_id, grade domain not enforced."""
-        return unique_marks(_narrow(self.mark, where, semi), list(columns) if columns else None)
+        return self._once(_narrow(self.mark, where, semi), list(columns) if columns else None)
 
 
 def _narrow(mark: DataFrame, where: Column | None, semi: tuple[DataFrame, str] | None) -> DataFrame:

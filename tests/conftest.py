@@ -5,7 +5,9 @@ The folder holding the sf0.001, sf0.01 and sf0.1 tables comes from TEST_DATA_DIR
 
 from __future__ import annotations
 
+import faulthandler
 import os
+import signal
 import tempfile
 
 import pytest
@@ -13,6 +15,23 @@ import pytest
 from markstar.session import build_session
 
 
+#: Seconds that one test may take before it fails with the stacks of all threads.
+LIMIT = 600
+
+
+@pytest.fixture(autouse=True)
+def time_limit():
+    def stop(number, frame):
+        faulthandler.dump_traceback()
+        raise TimeoutError(f"the test took over {LIMIT} s")
+
+    before = signal.signal(signal.SIGALRM, stop)
+    signal.alarm(LIMIT)
+    yield
+    signal.alarm(0)
+    signal.signal(signal.SIGALRM, before)
+
+
 @pytest.fixture(scope="session")
 def data_dir() -> str:
     return os.environ["TEST_DATA_DIR"]

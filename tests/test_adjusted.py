@@ -12,6 +12,17 @@ from markstar.plans.adjusted import adjusted_teacher_rating, fit_levels
 from .helpers import duck
 
 
+def eliminate(matrix: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Solve a dense positive system row by row, without numpy's threaded routines."""
+    full = np.column_stack([matrix, right])
+    for i in range(len(full)):
+        full[i] /= full[i, i]
+        others = np.flatnonzero(full[:, i])
+        others = others[others != i]
+        full[others, i:] -= np.multiply.outer(full[others, i], full[i, i:])
+    return full[:, -1]
+
+
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_adjusted_rating_equals_dense_solution(spark, data_dir, folder):
     root = os.path.join(data_dir, folder)
@@ -32,7 +43,7 @@ def test_adjusted_rating_equals_dense_solution(spark, data_dir, folder):
         np.add.at(right, a, np.asarray(marks["grade"], float))
         for b in columns:
             np.add.at(matrix, (a, b), 1)
-    best = np.linalg.solve(matrix, right)
+    best = eliminate(matrix, right)
     want = dict(zip(teachers.tolist(), best[0] + best[first: first + len(teachers)]))
     got = {r.teacher_id: r.adjusted for r in adjusted_teacher_rating(spark, root).collect()}
     assert got.keys() == want.keys()

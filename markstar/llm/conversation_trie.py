@@ -161,10 +161,12 @@ def _shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _hash_ends(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """One hash per node of the ids in its lists, which come in order."""
-    node, digest = None, None
+    node, digest, done = None, None, []
 
-    def done() -> pa.RecordBatch:
-        return pa.RecordBatch.from_pylist([dict(zip(NODE, node), ends_sha256=digest.hexdigest())])
+    def flush() -> pa.RecordBatch:
+        columns = [pa.array(column, kind) for column, kind in zip(zip(*done), [pa.int64()] * 3 + [pa.string()])]
+        done.clear()
+        return pa.RecordBatch.from_arrays(columns, [*NODE, "ends_sha256"])
 
     for batch in batches:
         for *key, ends in zip(*[batch.column(name).to_pylist() for name in [*NODE, "ends"]]):
@@ -173,10 +175,13 @@ def _hash_ends(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 digest.update(b"," + text)
                 continue
             if node:
-                yield done()
+                done.append((*node, digest.hexdigest()))
             node, digest = key, hashlib.sha256(text)
+        if done:
+            yield flush()
     if node:
-        yield done()
+        done.append((*node, digest.hexdigest()))
+        yield flush()
 
 
 def _with_parents(nodes: DataFrame) -> DataFrame:

@@ -8,14 +8,16 @@ only mark_ids not yet archived are added, so a rerun appends nothing.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions import years_before
+from ..sources.monthly import MonthlyTable, in_months
 from ..sources.schemas import MARK_COLUMNS
-from ..sources.store import write_report
+from ..sources.store import AppendTable, write_report
 from .maintenance import MartStore
 
 ARCHIVE_COLUMNS = MARK_COLUMNS + ["archived_at"]
@@ -95,6 +97,23 @@ WHERE on_date < DATE '2025-07-01' AND mark_id NOT IN (SELECT mark_id FROM mark_a
 """
 
 
+def archive_old_months(marks: MonthlyTable, archive: AppendTable, cutoff: dt.date) -> DataFrame:
+    """Move marks dated before ``cutoff`` out of a mark table divided by month; returns the rows archived.
+
+    Only files of months that start before the cutoff are read, and only the month that the
+    cutoff divides is written again.  The archive is written first and takes no mark twice,
+    so a run that stops in between loses nothing and its rerun finishes the move.
+    """
+    months = [month for month in marks.months() if month is not None and month < cutoff]
+    rows = marks.read().filter(in_months(months)).select(*marks.schema.names)
+    old = F.col("on_date") < F.lit(cutoff)
+    new = rows.filter(old).dropDuplicates(["mark_id"]).join(archive.read().select("mark_id"), "mark_id", "left_anti")
+    archived = archive.append(new.withColumn("archived_at", F.current_timestamp()).select(*ARCHIVE_COLUMNS), f"m{uuid.uuid4().hex}")
+    if months:
+        marks.replace(months, rows.filter(~old))
+    return marks.spark.read.parquet(archived)
+
+
 def dedupe_archive(archive: DataFrame) -> DataFrame:
     """One row per mark_id: earliest archived_at, then smallest grade, on_date and
     student_id (NULL last).  A minimum over a struct, combined map-side."""

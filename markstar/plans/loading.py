@@ -7,6 +7,7 @@ import datetime as dt
 import os
 from concurrent.futures import ThreadPoolExecutor
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,20 +25,28 @@ class SchemaMismatch(ValueError):
 def read_checked(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read a raw table, failing when the schema of any of its files differs from the declared one.
 
-    Spark takes a table's schema from one file and fills what others lack with NULL, so
-    each file's footer is read on its own.
+    Spark takes a table's schema from one file and fills what others lack with NULL.  So
+    Spark merges the schemas of all files, in parallel on the cluster, which shows other
+    types and unknown columns.  A column that a file lacks shows as wholly NULL in one pass
+    over the table; only files with such a column are opened on their own.
     """
-    declared = SCHEMAS[name]
-    table = spark.read.schema(declared).parquet(table_path(root, name))
-    want = [(f.name, f.dataType.simpleString()) for f in declared.fields]
-
-    def check(path: str) -> None:
-        got = [(f.name, f.dataType.simpleString()) for f in spark.read.parquet(path).schema.fields]
+    declared, path = SCHEMAS[name], table_path(root, name)
+    table = spark.read.schema(declared).parquet(path)
+
+    def check(files: str, complete: str) -> None:
+        try:
+            found = spark.read.option("mergeSchema", complete).parquet(files).schema
+        except Py4JJavaError as error:
+            raise SchemaMismatch(f"{name}: the files in {files} have different types") from error
+        got, want = [{f.name: f.dataType.simpleString() for f in schema.fields} for schema in (found, declared)]
         if got != want:
-            raise SchemaMismatch(f"{name}: {path} has {got}, declared is {want}")
+            raise SchemaMismatch(f"{name}: {files} has {got}, declared is {want}")
 
+    check(path, "true")
+    filled = table.groupBy("_metadata.file_path").agg(*[F.count(column).alias(column) for column in declared.names])
+    lacking = filled.filter(F.least(*declared.names) == 0).select("file_path").toLocalIterator()
     with ThreadPoolExecutor(16) as pool:
-        list(pool.map(check, table.inputFiles()))
+        list(pool.map(lambda row: check(row.file_path, "false"), lacking))
     return table
 
 

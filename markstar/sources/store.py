@@ -52,6 +52,12 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     return [s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory()]
 
 
+def list_matching(spark: SparkSession, pattern: str) -> list[str]:
+    """Paths that match a pattern of files or folders, in one listing."""
+    fs, p = _fs(spark, pattern)
+    return [found.getPath().toString() for found in fs.globStatus(p) or []]
+
+
 def write_marker(spark: SparkSession, path: str, text: str = "") -> None:
     fs, p = _fs(spark, path)
     out = fs.create(p, True)
@@ -59,6 +65,16 @@ def write_marker(spark: SparkSession, path: str, text: str = "") -> None:
     out.close()
 
 
+def read_text(spark: SparkSession, path: str) -> str:
+    """A small text file, such as a marker."""
+    fs, p = _fs(spark, path)
+    stream = fs.open(p)
+    try:
+        return bytes(stream.readAllBytes()).decode("utf-8")
+    finally:
+        stream.close()
+
+
 def run_folder(spark: SparkSession, job: str) -> str:
     """A new folder for one run of a job under the warehouse, never reused."""
     stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S")

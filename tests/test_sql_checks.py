@@ -18,7 +18,7 @@ from .helpers import duck, rows_of, sql_rows
 MODULES = ["markstar.plans.breakdowns", "markstar.plans.rankings", "markstar.plans.comparisons",
            "markstar.plans.grids", "markstar.plans.views", "markstar.plans.maintenance",
            "markstar.plans.archive", "markstar.plans.quality", "markstar.plans.stats",
-           "markstar.plans.loading", "markstar.plans.dimensions", "markstar.plans.history",
+           "markstar.plans.loading", "markstar.plans.dimensions", "markstar.plans.history", "markstar.plans.duplicates",
            "markstar.plans.panel", "markstar.plans.constraints", "markstar.streaming.jobs",
            "markstar.streaming.running_totals"]
 
@@ -48,4 +48,4 @@ def test_job_equals_check_sql(spark, data_dir, folder, fn, sql):
 
 
 def test_every_check_sql_found():
-    assert len(JOBS) >= 87
+    assert len(JOBS) >= 88

@@ -100,3 +100,34 @@ def perspectives(turns: DataFrame) -> DataFrame:
 def conversation_perspectives(spark: SparkSession, root: str) -> DataFrame:
     """All ``conversations``, written out for each of their speakers."""
     return perspectives(read(spark, root, "conversations"))
+
+
+def speaker_views(turns: DataFrame) -> DataFrame:
+    """One row per conv_id and speaker: the whole dialogue as an array, with ``own`` marking the speaker's turns.
+
+    Every role is a speaker, ``system`` too.  Turns are ordered by number, role and text,
+    nulls last; exact repeats count once.  A turn without a role belongs to nobody, and a
+    dialogue of such turns has no row.
+    """
+    columns = ["turn", "role", "text"]
+    order = F.struct(*[part for x in columns for part in (F.col(x).isNull().alias(f"no_{x}"), F.col(x))])
+    dialogues = turns.select("conv_id", *columns).distinct().groupBy("conv_id").agg(F.sort_array(F.collect_list(order)).alias("turns"))
+    speakers = F.array_distinct(F.array_compact(F.col("turns.role")))
+    return dialogues.select("conv_id", "turns", F.explode(speakers).alias("speaker")).select(
+        "conv_id", "speaker", F.transform("turns", lambda turn: F.struct(
+            turn["turn"].cast("long").alias("turn"), turn["role"].alias("role"),
+            F.coalesce(turn["role"] == F.col("speaker"), F.lit(False)).alias("own"), turn["text"].alias("text"))).alias("turns"))
+
+
+def conversations_by_speaker(spark: SparkSession, root: str) -> DataFrame:
+    """All ``conversations`` from the view of each of their speakers, as arrays of turns."""
+    return speaker_views(read(spark, root, "conversations"))
+
+
+CONVERSATIONS_BY_SPEAKER_SQL = """
+WITH d AS (SELECT DISTINCT conv_id, turn, role, text FROM conversations),
+s AS (SELECT DISTINCT conv_id, role AS speaker FROM conversations WHERE role IS NOT NULL)
+SELECT conv_id, speaker, list({'turn': turn, 'role': role, 'own': coalesce(role = speaker, false), 'text': text}
+         ORDER BY turn NULLS LAST, role NULLS LAST, text NULLS LAST) AS turns
+FROM d JOIN s USING (conv_id) GROUP BY 1, 2
+"""

@@ -40,8 +40,8 @@ RULES = (
 
 #: Words in a window that counts as repeated.
 WINDOW = 8
-#: Low bits that hold a window's position while windows are sorted by hash.
-PLACE_BITS = 26
+#: Low bits that hold a window's position while windows are sorted by hash: enough for any array.
+PLACE_BITS = 31
 
 
 def let(value: Column, use: Callable[[Column], Column]) -> Column:

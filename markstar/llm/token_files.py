@@ -2,8 +2,8 @@
 
 A file holds one block, in which frequent ids get short codes:
 
-* magic ``IDS1``; then as unsigned 32-bit numbers: documents n, ids m, distinct ids k,
-  data bytes b;
+* magic ``IDS2``; then as unsigned 32-bit numbers: documents n, ids m, distinct ids k,
+  data bytes b, documents without a key z (they come first, and their keys are stored as 0);
 * n document keys (signed 64 bits), n id counts (unsigned 32 bits);
 * k ids, most frequent first: the rank of an id is its place here;
 * m / 4 control bytes: two bits for each rank, its length in bytes minus one;
@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..session import warehouse_dir
-from .tables import read
+from .tables import broadcast_if_small, read, stage
 from .token_ids import encoder, vocabulary
 from .words import slices
 
@@ -36,12 +36,15 @@ END = 2
 #: Bytes of text that go into one file, on average.
 FILE_BYTES = 24 << 20
 
+#: Files up to which a join broadcasts their starts: a path and a number each.
+SMALL = 100_000
+
 #: Length of each of the four ranks that a control byte describes.
 LENGTHS = ((np.arange(256)[:, None] >> np.array([0, 2, 4, 6])) & 3) + 1
 
 
-def encode_block(keys: np.ndarray, counts: np.ndarray, ids: np.ndarray) -> bytes:
-    """One block of documents: their keys, id counts, and all ids in a row."""
+def encode_block(keys: np.ndarray, counts: np.ndarray, ids: np.ndarray, keyless: int = 0) -> bytes:
+    """One block of documents: their keys, id counts, and all ids in a row; the first ``keyless`` have no key."""
     times = np.bincount(ids)
     used = np.flatnonzero(times)
     used = used[np.argsort(-times[used], kind="stable")]
@@ -53,18 +56,18 @@ def encode_block(keys: np.ndarray, counts: np.ndarray, ids: np.ndarray) -> bytes
     codes = np.zeros(-(-len(ids) // 4) * 4, np.uint8)
     codes[: len(ids)] = lengths - 1
     control = (codes.reshape(-1, 4) << np.array([0, 2, 4, 6], np.uint8)).sum(axis=1, dtype=np.uint8)
-    head = np.array([len(keys), len(ids), len(used), len(data)], "<u4")
-    return b"".join([b"IDS1", head.tobytes(), keys.astype("<i8").tobytes(), counts.astype("<u4").tobytes(),
+    head = np.array([len(keys), len(ids), len(used), len(data), keyless], "<u4")
+    return b"".join([b"IDS2", head.tobytes(), keys.astype("<i8").tobytes(), counts.astype("<u4").tobytes(),
                      used.astype("<u4").tobytes(), control.tobytes(), data.tobytes()])
 
 
-def decode_block(block: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Keys, id counts and ids of a block."""
-    if block[:4] != b"IDS1":
+def decode_block(block: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray, int]:
+    """Keys, id counts and ids of a block, and how many documents at its start have no key."""
+    if block[:4] != b"IDS2":
         raise ValueError("not a token file")
-    documents, total, distinct, size = np.frombuffer(block, "<u4", 4, 4).tolist()
-    keys = np.frombuffer(block, "<i8", documents, 20)
-    counts = np.frombuffer(block, "<u4", documents, at := 20 + 8 * documents)
+    documents, total, distinct, size, keyless = np.frombuffer(block, "<u4", 5, 4).tolist()
+    keys = np.frombuffer(block, "<i8", documents, 24)
+    counts = np.frombuffer(block, "<u4", documents, at := 24 + 8 * documents)
     used = np.frombuffer(block, "<u4", distinct, at := at + 4 * documents)
     control = np.frombuffer(block, np.uint8, -(-total // 4), at := at + 4 * distinct)
     data = np.frombuffer(block, np.uint8, size, at + len(control))
@@ -75,20 +78,19 @@ def decode_block(block: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     for k in (1, 2, 3):
         more = np.flatnonzero(lengths > k)
         ranks[more] |= padded[begin[more] + k] << np.uint32(8 * k)
-    return keys, counts, used[ranks]
+    return keys, counts, used[ranks], keyless
 
 
 def write_tokens(docs: DataFrame, path: str, tokenizer: str | None = None) -> None:
     """Write the ids of (doc_id, text) to files under ``path``, in ascending doc_id order.
 
     A null text counts as empty; each document ends with the end id.  Documents without a
-    key come first and read back with the smallest 64-bit number as key.  Repeated rows
-    are written as often as they occur.
+    key come first and read back without one.  Repeated rows are written as often as they
+    occur.  Rows of one key may fill several files, so that no file or task holds them all.
     """
     spark = docs.sparkSession
     vocabulary_text = spark.sparkContext.broadcast(tokenizer or vocabulary())
-    least = F.lit(-(1 << 63)).cast("long")
-    docs = docs.select(F.coalesce(F.col("doc_id").cast("long"), least).alias("doc_id"), "text")
+    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -99,10 +101,11 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str | None = None) -> No
             parts += [encode(text or "") + END.to_bytes(4, "little") for text in batch.column("text").to_pylist()]
         if keys:
             counts = np.array([len(x) // 4 for x in parts], np.int64)
-            block = encode_block(np.array(keys, np.int64), counts, np.frombuffer(b"".join(parts), "<u4"))
+            known = np.array([key or 0 for key in keys], np.int64)
+            block = encode_block(known, counts, np.frombuffer(b"".join(parts), "<u4"), keys.count(None))
             yield pa.RecordBatch.from_arrays([pa.array([block], pa.binary())], ["block"])
 
-    ordered = docs.repartitionByRange(max(1, -(-size // FILE_BYTES)), "doc_id").sortWithinPartitions("doc_id")
+    ordered = docs.repartitionByRange(max(1, -(-size // FILE_BYTES)), "doc_id", F.xxhash64("text")).sortWithinPartitions("doc_id")
     blocks = ordered.mapInArrow(run, "block binary")
     blocks.select(F.col("block").cast("string")).write.option("compression", "none").text(path)
 
@@ -119,14 +122,15 @@ def read_tokens(spark: SparkSession, path: str, with_ids: bool = True) -> DataFr
             for name, content in zip(batch.column("path"), batch.column("content")):
                 if not content.as_py():
                     continue
-                keys, counts, ids = decode_block(content.as_py())
+                keys, counts, ids, keyless = decode_block(content.as_py())
+                missing = np.arange(len(keys)) < keyless
                 ends = np.cumsum(counts, dtype=np.int64)
                 starts, raw = ends - counts, ids.astype("<u4").tobytes()
                 for low in range(0, len(keys), 2000):
                     rows = slice(low, low + 2000)
                     bounds = list(zip(starts[rows].tolist(), ends[rows].tolist()))
-                    arrays = [pa.array([name.as_py()] * len(bounds)), pa.array([int(keys[0])] * len(bounds)),
-                              pa.array(keys[rows]), pa.array(starts[rows]), pa.array(counts[rows].astype(np.int64)),
+                    arrays = [pa.array([name.as_py()] * len(bounds)), pa.array([None if keyless else int(keys[0])] * len(bounds), pa.int64()),
+                              pa.array(keys[rows], mask=missing[rows]), pa.array(starts[rows]), pa.array(counts[rows].astype(np.int64)),
                               pa.array([zlib.crc32(raw[4 * a: 4 * b]) for a, b in bounds], pa.int64())]
                     if with_ids:
                         arrays.append(pa.array([ids[a:b].astype(np.int32) for a, b in bounds], pa.list_(pa.int32())))
@@ -135,9 +139,8 @@ def read_tokens(spark: SparkSession, path: str, with_ids: bool = True) -> DataFr
 
     files = spark.read.format("binaryFile").load(path).select("path", "content")
     rows = files.mapInArrow(run, fields + ", ids array<int>" * with_ids)
-    # One row per file, each of many megabytes.
-    totals = files_before(rows.groupBy("_file", "_first").agg(F.sum("n_tokens").alias("_ids")))
-    return rows.join(F.broadcast(totals), "_file").select(
+    totals = stage(files_before(rows.groupBy("_file", "_first").agg(F.sum("n_tokens").alias("_ids"))), "file-starts")
+    return rows.join(broadcast_if_small(totals, SMALL), "_file").select(
         "doc_id", (F.col("_before") + F.col("_start")).alias("start"), "n_tokens", "ids_crc32", *["ids"] * with_ids)
 
 

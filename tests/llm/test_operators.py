@@ -114,9 +114,21 @@ def test_token_files(spark, docs, scratch_dir):
         start += len(ids)
 
 
+def test_token_files_of_documents_without_a_key(spark, scratch_dir, monkeypatch):
+    monkeypatch.setattr(token_files, "FILE_BYTES", 200)  # several files, also within one key
+    rows = [(None, f"text {k}") for k in range(60)] + [(-(1 << 63), "least"), (0, "zero"), (0, "again"), (7, None)]
+    token_files.write_tokens(spark.createDataFrame(rows, "doc_id long, text string"), f"{scratch_dir}/tokens")
+    found = sorted(token_files.read_tokens(spark, f"{scratch_dir}/tokens").collect(), key=lambda r: r.start)
+    assert [r.doc_id for r in found] == [None] * 60 + [-(1 << 63), 0, 0, 7]
+    assert all(a.start + a.n_tokens == b.start for a, b in zip(found, found[1:])) and found[0].start == 0
+    encode = Encoder(vocabulary())
+    assert sorted(tuple(r.ids) for r in found) == sorted(
+        (*np.frombuffer(encode.whole(text or ""), "<u4").tolist(), token_files.END) for _, text in rows)
+
+
 def test_block_codes_of_every_length():
     ids = np.random.default_rng(1).integers(0, 200_000, 300_001).astype(np.uint32)
-    keys, counts, back = token_files.decode_block(
+    keys, counts, back, keyless = token_files.decode_block(
         token_files.encode_block(np.array([3, 9]), np.array([1, 300_000]), ids))
     assert keys.tolist() == [3, 9] and counts.tolist() == [1, 300_000] and (back == ids).all()
 
@@ -132,7 +144,9 @@ def test_language(spark):
     assert {(r.lang_pred, r.score) for r in language.predict(odd, langs, weights).collect()} == {("und", 0.0)}
 
 
-def test_quality_counts(docs):
+@pytest.mark.parametrize("place_bits", [31, 61])  # with 3 bits of hash, most windows collide
+def test_quality_counts(docs, monkeypatch, place_bits):
+    monkeypatch.setattr(quality, "PLACE_BITS", place_bits)
     for row in quality.judge(docs).collect():
         text = TEXTS[row.doc_id] or ""
         words, lines = WORD.findall(text), [x for x in text.split("\n") if WORD.search(x)]

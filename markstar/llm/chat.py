@@ -127,7 +127,7 @@ def conversations_by_speaker(spark: SparkSession, root: str) -> DataFrame:
 CONVERSATIONS_BY_SPEAKER_SQL = """
 WITH d AS (SELECT DISTINCT conv_id, turn, role, text FROM conversations),
 s AS (SELECT DISTINCT conv_id, role AS speaker FROM conversations WHERE role IS NOT NULL)
-SELECT conv_id, speaker, list({'turn': turn, 'role': role, 'own': coalesce(role = speaker, false), 'text': text}
+SELECT conv_id, speaker, list(row(turn, role, coalesce(role = speaker, false), text)
          ORDER BY turn NULLS LAST, role NULLS LAST, text NULLS LAST) AS turns
 FROM d JOIN s USING (conv_id) GROUP BY 1, 2
 """

@@ -31,10 +31,4 @@ def test_job_equals_sql(spark, data_dir, scratch_dir, folder, table, job, sql):
     con.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{root}/{table}.parquet{'' if folder else '/*.parquet'}')")
     columns, want = sql_rows(con, sql)
     found = job(spark, root)
-    # DuckDB returns structs as dictionaries; compare them by their values in order of name.
-    plain = found if table == "documents" else found.selectExpr(
-        "conv_id", "speaker", "transform(turns, t -> map('own', string(t.own), 'role', t.role, 'text', t.text, 'turn', string(t.turn))) AS turns")
-    if table == "conversations":
-        want = sql_rows(con, f"SELECT conv_id, speaker, list_transform(turns, lambda t: map {{'own': t.own::VARCHAR, 'role': t.role, "
-                             f"'text': t.text, 'turn': t.turn::VARCHAR}}) AS turns FROM ({sql})")[1]
-    assert found.columns == columns and rows_of(plain, columns) == want
+    assert found.columns == columns and rows_of(found, columns) == want

@@ -22,8 +22,6 @@ from .tables import broadcast_if_small, read, stage
 NARRATOR = "system"
 #: Turn numbers that one output row covers, so that a row stays small in an endless dialogue.
 TURNS = 512
-#: Rows up to which a join broadcasts crowded stretches or the speakers of conversations.
-SMALL = 100_000
 
 
 def _header(turn: Column, speaker: Column) -> Column:
@@ -46,7 +44,7 @@ def _pieces(turns: DataFrame) -> DataFrame:
     """
     crowded = stage(turns.groupBy(F.col("conv_id").alias("_conv_id"), F.col("part").alias("_part")).agg(
         F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > TURNS).drop("_n"), "crowded-parts")
-    few = broadcast_if_small(crowded, SMALL)
+    few = broadcast_if_small(crowded)
     calm = turns.join(few, _same(turns, crowded, "conv_id", "part"), "left_anti").withColumn("piece", F.lit(0).cast("long"))
     order = ["conv_id", "part", "turn", "role", "text"]
     many = turns.join(few, _same(turns, crowded, "conv_id", "part"), "left_semi").select(order).distinct()
@@ -56,7 +54,7 @@ def _pieces(turns: DataFrame) -> DataFrame:
         F.min("number").alias("_first"), F.count(F.lit(1)).alias("_n"))
     before = F.sum("_n").over(Window.partitionBy("_conv_id", "_part").orderBy("_task")) - F.col("_n")
     starts = stage(starts.withColumn("_before", before), "crowded-starts")
-    placed = many.join(broadcast_if_small(starts, SMALL), _same(many, starts, "conv_id", "part", "task")).withColumn(
+    placed = many.join(broadcast_if_small(starts), _same(many, starts, "conv_id", "part", "task")).withColumn(
         "piece", F.floor((F.col("_before") + F.col("number") - F.col("_first")) / TURNS))
     return calm.select(*order, "piece").unionByName(placed.select(*order, "piece"))
 
@@ -77,7 +75,7 @@ def perspectives(turns: DataFrame) -> DataFrame:
         "_conv_id").agg(F.array_sort(F.collect_list("role")).alias("speakers")), "speakers")
     grouped = _pieces(turns).groupBy("conv_id", "part", "piece").agg(
         F.sort_array(F.collect_set(F.struct("turn", "role", "text"))).alias("turns"))
-    each = grouped.join(broadcast_if_small(speakers, SMALL), _same(grouped, speakers, "conv_id")).select(
+    each = grouped.join(broadcast_if_small(speakers), _same(grouped, speakers, "conv_id")).select(
         "conv_id", "part", "piece", "turns", F.explode("speakers").alias("speaker"))
     speaker, end = F.col("speaker"), F.lit("<|end|>\n")
     pieces = F.transform("turns", lambda turn: F.concat(_header(turn, speaker), turn["text"], end))

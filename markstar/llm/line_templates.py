@@ -33,8 +33,6 @@ LEADING_SHARE = 4
 AGREE = 75
 #: What stands for a field that varies.
 FIELD = "<*>"
-#: Documents with dropped lines, or recurring templates, up to which a join broadcasts them.
-SMALL = 500_000
 
 
 def _need(tokens: Column, fields: Column, documents: int) -> Column:
@@ -79,7 +77,7 @@ def _compared(lines: DataFrame, words: DataFrame, documents: int) -> DataFrame:
         F.count(F.lit(1)).alias("_rows"), F.min("path").alias("_a"), F.max("path").alias("_b"), F.min("tokens").alias("_tokens")
     ).filter((F.col("_a") != F.col("_b")) & (F.col("_rows") >= _need(F.col("_tokens"), F.lit(1), documents))).select("node"), "nodes")
     forms = stage(words.select("words", _path(F.col("words"), documents).alias("_path")).select(
-        "words", "_path.node", "_path.path").join(broadcast_if_small(nodes, SMALL), "node", "left_semi").groupBy(
+        "words", "_path.node", "_path.path").join(broadcast_if_small(nodes), "node", "left_semi").groupBy(
         "node", "path").agg(F.first("words").alias("words")), "forms")
     tokens = forms.select("node", F.posexplode("words").alias("at", "word")).groupBy(
         "node", "at", F.xxhash64("word").alias("word")).agg(F.count(F.lit(1)).alias("n"))
@@ -87,7 +85,7 @@ def _compared(lines: DataFrame, words: DataFrame, documents: int) -> DataFrame:
         F.col("most") * 100 < F.col("all") * AGREE)
     fields = stage(varied.groupBy("node").agg(F.collect_set("at").alias("fields")), "fields")
     general = F.transform("words", lambda word, i: F.when(F.array_contains("fields", i), FIELD).otherwise(word))
-    wide = forms.join(broadcast_if_small(fields, SMALL), "node").filter(F.size("fields") * 2 <= F.size("words")).select(
+    wide = forms.join(broadcast_if_small(fields), "node").filter(F.size("fields") * 2 <= F.size("words")).select(
         "path", F.explode(F.transform(F.filter(F.array(general), _enough), lambda words: _path(words, documents))).alias("wide"))
     return stage(wide, "compared")
 
@@ -109,18 +107,18 @@ def drop_boilerplate(docs: DataFrame, documents: int = DOCUMENTS, text: str = "t
     lines = stage(lines.select("_key", "_hash", "_line", F.explode("_paths").alias("_path")).select(
         "_key", "_hash", "_line", "_path.*"), "lines")
     words = docs.select(F.explode(F.flatten(F.transform(F.split(body, "\n"), templates))).alias("words"))
-    wide = broadcast_if_small(_compared(lines, words, documents), SMALL)
+    wide = broadcast_if_small(_compared(lines, words, documents))
     lines = lines.select("_key", "_hash", "_line", "path", "need").union(
         lines.join(wide, "path").select("_key", "_hash", "_line", "wide.path", "wide.need"))
     reached = lines.select("path", "need", "_key", "_hash").distinct()
     common = stage(reached.groupBy("path", "need").agg(
         F.count(F.lit(1)).alias("_documents"), F.min(F.struct("_key", "_hash")).alias("_first")
     ).filter("_documents >= need").select("path", "_first"), "templates")
-    dropped = lines.join(broadcast_if_small(common, SMALL), "path").filter(
+    dropped = lines.join(broadcast_if_small(common), "path").filter(
         ~F.col("_first").eqNullSafe(F.struct("_key", "_hash")))
     drops = stage(dropped.groupBy("_key", "_hash").agg(F.collect_set("_line").alias("_drops")), "dropped-lines")
     found = docs.withColumn("_text_hash", F.xxhash64(body)).join(
-        broadcast_if_small(drops, SMALL),
+        broadcast_if_small(drops),
         F.col(key).eqNullSafe(F.col("_key")) & (F.col("_text_hash") == F.col("_hash")), "left")
 
     def rest(all_lines: Column) -> Column:

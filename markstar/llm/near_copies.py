@@ -11,9 +11,12 @@ with its own number of blocks, and joined on equal blocks.
 2. Every document that shares a block is compared with the least document of that block.
    This ties most of a group together with as many comparisons as it has members.
 3. Documents that share a block but lie in different components are compared by sketches of
-   one parity bit a cell.  What these can't rule out is verified on the shingles themselves.
-   No similar pair is left out: its documents share a block, so they are in one component
-   or have been verified.
+   one parity bit a cell, with two cells or more a shingle.  What these can't rule out is
+   verified on the shingles themselves.  No similar pair is left out: its documents share a
+   block, so they are in one component or have been verified.
+
+A block that many documents share is cut into chunks of bounded size, and each pair of chunks
+is a piece of work of its own.
 """
 
 from __future__ import annotations
@@ -22,6 +25,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -34,9 +38,10 @@ SHINGLE = 5
 SIMILAR = 80
 #: Least sizes of the bands of sets: each is the root of two times the one before.
 BANDS = np.ceil(2 ** (np.arange(100) / 2)).astype(np.int64)
-#: Bits in a sketch, and documents up to which a list of them is broadcast.
+#: Least bits in a sketch; larger sets get more.
 BITS = 1024
-SMALL = 500_000
+#: Bytes of sketches in one chunk of a block.
+CHUNK = 1 << 20
 
 
 class Sets:
@@ -185,18 +190,25 @@ def with_end(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch | Non
     yield None
 
 
+def sketches(sets: Sets) -> list[bytes]:
+    """The parity of the shingles at each bit, for each set; the bits are a power of two, at least two a shingle."""
+    width = np.maximum(BITS, 2 ** np.ceil(np.log2(np.maximum(2 * sets.size, 1))).astype(np.int64))
+    start = np.cumsum(width) - width
+    cell = start[sets.row] + (mix(sets.values) & (width[sets.row] - 1).astype(np.uint64)).astype(np.int64)
+    odd = (np.bincount(cell, minlength=int(width.sum())) % 2).astype(bool)
+    packed = np.packbits(odd, bitorder="little").tobytes()
+    return [packed[low: high] for low, high in zip((start // 8).tolist(), ((start + width) // 8).tolist())]
+
+
 def _shingles(docs: DataFrame) -> DataFrame:
-    """(node, size, shingles, sketch): whole sets, and the parity of shingles at each of 1024 bits."""
+    """(node, size, shingles, sketch): whole sets and their sketches."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             sets = Sets(batch.column("text"))
-            cell = sets.row * BITS + (mix(sets.values) % np.uint64(BITS)).astype(np.int64)
-            odd = np.bincount(cell, minlength=batch.num_rows * BITS) % 2
-            sketch = np.packbits(odd.astype(bool).reshape(-1, BITS), axis=1)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(sets.size),
                  pa.array([sets.values[a: a + n].tobytes() for a, n in zip(sets.first, sets.size)], pa.binary()),
-                 pa.array([x.tobytes() for x in sketch], pa.binary())], ["node", "size", "shingles", "sketch"])
+                 pa.array(sketches(sets), pa.binary())], ["node", "size", "shingles", "sketch"])
 
     return docs.select("doc_id", "text").mapInArrow(run, "node long, size long, shingles binary, sketch binary")
 
@@ -217,16 +229,31 @@ def _may_match(sizes: np.ndarray, sketches: np.ndarray, size: np.ndarray, sketch
     return differ * (100 + SIMILAR) <= (100 - SIMILAR) * (sizes + size)
 
 
-def _bits(column: pa.Array) -> np.ndarray:
-    return np.frombuffer(b"".join(column.to_pylist()), np.uint64).reshape(len(column), -1)
+def folded(column: list[bytes], width: int) -> np.ndarray:
+    """Sketches as rows of ``width`` bytes: a wider one is the same as a narrow one once its halves are combined."""
+    lengths = np.array([len(x) for x in column])
+    out = np.empty((len(column), width // 8), np.uint64)
+    for length in np.unique(lengths).tolist():
+        at = np.flatnonzero(lengths == length)
+        rows = np.frombuffer(b"".join([column[i] for i in at.tolist()]), np.uint64).reshape(len(at), -1)
+        while rows.shape[1] > width // 8:
+            half = rows.shape[1] // 2
+            rows = rows[:, :half] ^ rows[:, half:]
+        out[at] = rows
+    return out
 
 
 def _verify(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """Those pairs (u, v) whose sets are similar: first by their sketches, then by their shingles."""
     def sketched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            fits = _may_match(batch.column("size_u").to_numpy(), _bits(batch.column("sketch_u")),
-                              batch.column("size_v").to_numpy(), _bits(batch.column("sketch_v")))
+            u, v = batch.column("sketch_u"), batch.column("sketch_v")
+            widths = np.minimum(*[pc.binary_length(x).to_numpy() for x in (u, v)])
+            fits = np.zeros(batch.num_rows, bool)
+            for width in np.unique(widths).tolist():
+                at = np.flatnonzero(widths == width)
+                fits[at] = _may_match(batch.column("size_u").to_numpy()[at], folded(u.take(pa.array(at)).to_pylist(), width),
+                                      batch.column("size_v").to_numpy()[at], folded(v.take(pa.array(at)).to_pylist(), width))
             yield batch.select(["u", "v"]).filter(pa.array(fits))
 
     def exact(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -244,44 +271,98 @@ def _verify(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return with_columns(likely, "shingles").mapInArrow(exact, "u long, v long")
 
 
-def _apart(blocks: DataFrame, found: DataFrame, sets: DataFrame) -> DataFrame:
-    """Pairs (u, v) that share a block, lie in different components and may be similar."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts: list[pa.RecordBatch] = []  # rows of the key at hand
-
-        def pairs() -> pa.RecordBatch:
-            table = pa.Table.from_batches(parts)
-            node, label, size = (table[x].to_numpy() for x in ("doc_id", "label", "size"))
-            sketch, u, v = _bits(table["sketch"]), [], []
-            step = max(1, 200_000 // len(node))
-            for low in range(0, len(node), step):  # some rows at a time with all rows before them
-                high = min(low + step, len(node))
-                fits = _may_match(size[None, :high], sketch[None, :high], size[low:high, None], sketch[low:high, None])
-                two, one = np.nonzero(fits & (label[None, :high] != label[low:high, None]))
-                before = one < two + low
-                u.append(node[one[before]])
-                v.append(node[two[before] + low])
-            return pa.RecordBatch.from_arrays([pa.array(np.concatenate(u)), pa.array(np.concatenate(v))], ["u", "v"])
+def _candidates(rows: pa.Table) -> pa.RecordBatch:
+    """Pairs (u, v) of two chunks of a block, or within one, that have different labels and may be similar.
 
+    ``rows`` are sorted by label.  Rows of one label, such as the members of a large
+    group, aren't compared with each other.
+    """
+    node, own, label, size = (rows[x].to_numpy() for x in ("doc_id", "own", "label", "size"))
+    column = rows["sketch"].to_pylist()
+    sketch = folded(column, min(map(len, column)))
+    one, two = rows["one"][0].as_py(), rows["two"][0].as_py()
+    left, right = np.flatnonzero(own == one), np.flatnonzero(own == two)
+    step = max(1, (1 << 18) // max(1, len(left) * sketch.shape[1]))
+    u, v = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+    for low in range(0, len(right), step):
+        these, others = right[low: low + step], left
+        if one == two:
+            others = others[: low + len(these)]
+        if label[these[0]] == label[these[-1]]:
+            others = others[label[others] != label[these[0]]]
+        if not len(others):
+            continue
+        fits = _may_match(size[None, others], sketch[None, others], size[these, None], sketch[these, None])
+        fits &= label[None, others] != label[these, None]
+        if one == two:
+            fits &= others[None, :] < these[:, None]
+        at, before = np.nonzero(fits)
+        u.append(node[others[before]])
+        v.append(node[these[at]])
+    u, v = np.concatenate(u), np.concatenate(v)
+    return pa.RecordBatch.from_arrays([pa.array(np.minimum(u, v)), pa.array(np.maximum(u, v))], ["u", "v"])
+
+
+def _apart(blocks: DataFrame, sets: DataFrame, found: DataFrame | None = None) -> DataFrame:
+    """Pairs (u, v) that share a block and may be similar; with ``found``, only those in different components."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts: list[pa.RecordBatch] = []  # rows of the two chunks at hand
+        last = None
         for batch in with_end(batches):
-            key = batch.column("key").to_numpy() if batch is not None else np.zeros(0, np.int64)
-            cuts = [0, *(np.flatnonzero(key[1:] != key[:-1]) + 1).tolist(), len(key)] if len(key) else []
-            if parts and (batch is None or parts[0].column("key")[0].as_py() != key[0]):
-                yield pairs()
-                parts = []
+            if batch is None:
+                break
+            place = np.stack([batch.column(x).to_numpy() for x in ("key", "one", "two")])
+            cuts = [0, *(np.flatnonzero((place[:, 1:] != place[:, :-1]).any(axis=0)) + 1).tolist(), batch.num_rows]
             for low, high in zip(cuts[:-1], cuts[1:]):
-                if low:
-                    if len(parts) > 1 or parts[0].num_rows > 1:
-                        yield pairs()
+                now = tuple(place[:, low].tolist())
+                if parts and now != last:
+                    yield _candidates(pa.Table.from_batches(parts))
                     parts = []
                 parts.append(batch.slice(low, high - low))
+                last = now
+        if parts:
+            yield _candidates(pa.Table.from_batches(parts))
+
+    rows = blocks.select("key", "doc_id").distinct().join(
+        sets.select("node", "size", F.length("sketch").alias("_bytes")), F.col("doc_id") == F.col("node")).drop("node")
+    if found is None:
+        rows = rows.withColumn("label", F.col("doc_id"))
+    else:
+        rows = rows.join(found, F.col("doc_id") == F.col("node"), "left").withColumn("label", F.coalesce("component", "doc_id"))
+    mixed = rows.groupBy(F.col("key").alias("_key")).agg(
+        F.min("label").alias("_a"), F.max("label").alias("_b"), F.ceil(F.sum("_bytes") / CHUNK).alias("_chunks")
+    ).filter("_a <> _b").select("_key", "_chunks")
+    own = F.pmod(F.xxhash64("doc_id"), F.col("_chunks"))
+    placed = rows.join(mixed, F.col("key") == F.col("_key")).select("key", "doc_id", "label", "size", "_chunks", own.alias("own"))
+    paired = placed.join(sets.select("node", "sketch"), F.col("doc_id") == F.col("node")).withColumn(
+        "_other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("_chunks") - 1)))
+    return paired.select(
+        "key", F.least("own", "_other").alias("one"), F.greatest("own", "_other").alias("two"), "own", "doc_id", "label", "size", "sketch"
+    ).repartition("key", "one", "two").sortWithinPartitions("key", "one", "two", "label", "doc_id").mapInArrow(
+        run, "u long, v long").distinct()
+
+
+def _joined(docs: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame, DataFrame]:
+    """What the join works on: summaries, copies, further links, shared blocks, and sets.
+
+    Copies (doc_id, least) have the set of an earlier document, which stands for them.  If rows share
+    a doc_id, one may be a copy and another not: such documents stay, with a link (u, v) to the earlier one.
+    """
+    summaries = stage(_summaries(docs), "shingle-sets")
+    same = stage(summaries.filter("n_shingles > 0").groupBy("a", "b").agg(
+        F.min("doc_id").alias("least"), F.count(F.lit(1)).alias("n")).filter("n > 1").drop("n"), "equal-sets")
+    repeated = stage(summaries.groupBy("doc_id").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("doc_id"), "repeated-ids")
+    later = stage(summaries.join(same, ["a", "b"]).filter("least <> doc_id").select("doc_id", "least"), "copies")
+    copies = later.join(repeated, "doc_id", "left_anti")
+    further = later.join(repeated, "doc_id", "left_semi").select(F.col("least").alias("u"), F.col("doc_id").alias("v")).distinct()
+    copies, further = stage(copies, "copies"), stage(further, "links")
+    unique = docs.filter("doc_id IS NOT NULL").join(broadcast_if_small(copies.select("doc_id")), "doc_id", "left_anti")
 
-    labelled = blocks.select("key", "doc_id").join(found, F.col("doc_id") == F.col("node"), "left").select(
-        "key", "doc_id", F.coalesce("component", "doc_id").alias("label"))
-    mixed = labelled.groupBy(F.col("key").alias("_key")).agg(F.min("label").alias("_a"), F.max("label").alias("_b")).filter("_a <> _b")
-    rows = labelled.join(mixed, F.col("key") == F.col("_key"), "left_semi").join(
-        sets.select("node", "size", "sketch"), F.col("doc_id") == F.col("node")).select("key", "doc_id", "label", "size", "sketch")
-    return rows.repartition("key").sortWithinPartitions("key", "doc_id").mapInArrow(run, "u long, v long").distinct()
+    shared = stage(_shared(_keys(unique)), "shared-blocks")
+    blocks = stage(_rarest(shared), "rare-blocks")
+    near = stage(blocks.select("doc_id").distinct(), "near")
+    sets = stage(_shingles(unique.join(broadcast_if_small(near), "doc_id", "left_semi")), "shingles")
+    return summaries, copies, further, blocks, sets
 
 
 def link_near_copies(docs: DataFrame) -> DataFrame:
@@ -290,37 +371,45 @@ def link_near_copies(docs: DataFrame) -> DataFrame:
     Words are lower-cased in A-Z and separated by ASCII white space.  ``component_id`` is the least
     doc_id that links reach, the document's own if it has none.  A text without words has an
     empty set and no link; one with fewer than five words is a single shingle.  Rows without a
-    doc_id take no part in links between different texts.  Rows that share a doc_id count as one document.
+    doc_id take no part in links.  Rows that share a doc_id count as one document with the links of all its texts.
     """
-    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    summaries = stage(_summaries(docs), "shingle-sets")
-    same = summaries.filter("n_shingles > 0").groupBy("a", "b").agg(F.min("doc_id").alias("least"), F.count(F.lit(1)).alias("n"))
-    copies = stage(summaries.join(same.filter("n > 1").drop("n"), ["a", "b"]).filter("least <> doc_id").select("doc_id", "least"), "copies")
-    unique = docs.filter("doc_id IS NOT NULL").join(broadcast_if_small(copies.select("doc_id"), SMALL), "doc_id", "left_anti")
-
-    shared = stage(_shared(_keys(unique)), "shared-blocks")
-    blocks = stage(_rarest(shared), "rare-blocks")
-    near = stage(blocks.select("doc_id").distinct(), "near")
-    sets = stage(_shingles(unique.join(broadcast_if_small(near, SMALL), "doc_id", "left_semi")), "shingles")
+    summaries, copies, further, blocks, sets = _joined(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text"))
     first = blocks.filter("doc_id <> least").select(F.col("least").alias("u"), F.col("doc_id").alias("v")).distinct()
-    links = stage(_verify(first, sets), "links")
+    links = stage(_verify(first, sets).union(further), "links")
     found = stage(components(links), "components")
-    more = stage(_verify(_apart(blocks, found, sets), sets), "links")
+    more = stage(_verify(_apart(blocks, sets, found), sets), "links")
     stars = found.select(F.col("node").alias("u"), F.col("component").alias("v"))
     found = stage(components(stars.union(more)), "components")
 
-    tied = summaries.join(broadcast_if_small(copies.withColumnRenamed("doc_id", "_copy").distinct(), SMALL),
+    tied = summaries.join(broadcast_if_small(copies.withColumnRenamed("doc_id", "_copy")),
                           F.col("doc_id") == F.col("_copy"), "left").withColumn("_own", F.coalesce("least", "doc_id"))
     return tied.join(found, F.col("_own") == F.col("node"), "left").select(
         "doc_id", "n_shingles", F.coalesce("component", "_own").alias("component_id"))
 
 
+def similar_pairs(docs: DataFrame) -> DataFrame:
+    """All links of (doc_id, text), as rows of doc_id, other_id and equal.
+
+    A document whose set an earlier one has too is tied to the earliest such document, with ``equal``
+    true, and has no other row.  All other rows are pairs of similar but different sets, the
+    smaller doc_id first.  The number of those grows with the square of a group of near copies.
+    """
+    _, copies, further, blocks, sets = _joined(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text"))
+    equal = copies.union(further.select("v", "u")).select("doc_id", F.col("least").alias("other_id"), F.lit(True).alias("equal"))
+    pairs = _verify(_apart(blocks, sets), sets).distinct().join(
+        further.select(F.col("u").alias("_u"), F.col("v").alias("_v")), (F.col("u") == F.col("_u")) & (F.col("v") == F.col("_v")), "left_anti")
+    return equal.union(pairs.select("u", "v", F.lit(False)))
+
+
 def near_copy_groups(spark: SparkSession, root: str) -> DataFrame:
     """Groups of near copies among all ``documents``."""
     return link_near_copies(read(spark, root, "documents"))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Documents without the near copies of an earlier one, with their columns unchanged."""
-    groups = stage(link_near_copies(docs).filter("component_id <> doc_id").select("doc_id"), "near-copies")
-    return docs.join(broadcast_if_small(groups, SMALL), "doc_id", "left_anti").select(docs.columns)
+    """Documents without the near copies of an earlier one, with their columns unchanged.
+
+    Rows that share a doc_id stay or go together, and rows without one stay.
+    """
+    groups = stage(link_near_copies(docs).filter("component_id <> doc_id").select("doc_id").distinct(), "near-copies")
+    return docs.join(broadcast_if_small(groups), "doc_id", "left_anti").select(docs.columns)

@@ -30,8 +30,6 @@ ANCHOR = 5
 FREQUENT = 1e-4
 #: Bytes of a window's hash that travel; they only tell windows with the same anchor apart.
 BYTES = 6
-#: Documents with repeated passages up to which their spans are broadcast.
-SMALL = 500_000
 
 
 def _windows(column: pa.Array, window: int) -> tuple[Words, np.ndarray, np.ndarray, np.ndarray]:
@@ -192,7 +190,7 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     """
     spans = stage(repeated_spans(docs, window).withColumnRenamed("doc_id", "_id"), "repeats")
     joined = docs.select("doc_id", "text").join(
-        broadcast_if_small(spans, SMALL), F.col("doc_id") == F.col("_id"), "left").select("doc_id", "text", "spans")
+        broadcast_if_small(spans), F.col("doc_id") == F.col("_id"), "left").select("doc_id", "text", "spans")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):

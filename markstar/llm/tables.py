@@ -7,12 +7,15 @@ import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from ..session import checkpoint_dir
 
 #: Most bytes that Spark hands to a Python worker at once, and the setting that says so.
 BATCH = "8m"
 BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+#: Most bytes of a table that every executor gets whole.
+BROADCAST = 64 << 20
 
 
 def read(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -40,12 +43,26 @@ def stage(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
-def broadcast_if_small(df: DataFrame, most_rows: int) -> DataFrame:
-    """``df`` (a staged table) with a broadcast hint if it has at most ``most_rows`` rows.
+def _bytes(value: Column, kind: DataType) -> Column:
+    """About how many bytes a value takes in memory, from its type and length."""
+    if isinstance(kind, (StringType, BinaryType)):
+        size = F.octet_length(value) + 16
+    elif isinstance(kind, StructType):
+        size = sum((_bytes(value[field.name], field.dataType) for field in kind.fields), F.lit(8))
+    elif isinstance(kind, ArrayType):
+        size = F.aggregate(value, F.lit(16).cast("long"), lambda total, item: total + _bytes(item, kind.elementType).cast("long"))
+    else:
+        size = F.lit(8)
+    return F.coalesce(size, F.lit(8)).cast("long")
+
+
+def broadcast_if_small(df: DataFrame, most: int = BROADCAST) -> DataFrame:
+    """``df`` (a staged table) with a broadcast hint if its values take at most ``most`` bytes.
 
     Larger tables come back without the hint, and Spark shuffles both sides instead.
     """
-    return F.broadcast(df) if df.limit(most_rows + 1).count() <= most_rows else df
+    row = sum((_bytes(F.col(field.name), field.dataType) for field in df.schema.fields), F.lit(8))
+    return F.broadcast(df) if (df.agg(F.sum(row)).first()[0] or 0) <= most else df
 
 
 def words_of(text: Column) -> Column:
@@ -55,22 +72,21 @@ def words_of(text: Column) -> Column:
         F.array().cast("array<string>"))
 
 
-def number_within(df: DataFrame, key: str, order: list[str], pos: str, parts: int = 64) -> DataFrame:
+def number_within(df: DataFrame, key: str, order: list[str], pos: str, parts: int | Column = 64) -> DataFrame:
     """Number the rows of each ``key`` from 0 without a gap, in column ``pos``.
 
     A key may hold most of the table, so its rows are spread over ``parts`` parts by a hash
-    of the ``order`` columns.  Parts are numbered on their own and shifted by the sizes of
-    the parts before them.  The part is a function of the row alone, so sizes and numbers
-    agree however often Spark computes them.  ``key`` must have few values: the sizes are
-    broadcast.
+    of the ``order`` columns; ``parts`` may depend on the key.  Parts are numbered on their own and
+    shifted by the sizes of the parts before them.  The part is a function of the row alone, so sizes
+    and numbers agree however often Spark computes them.
     """
-    parted = df.withColumn("_part", F.pmod(F.xxhash64(*order), F.lit(parts)))
+    parted = df.withColumn("_part", F.pmod(F.xxhash64(*order), parts if isinstance(parts, Column) else F.lit(parts)))
     sizes = parted.groupBy(F.col(key).alias("_key"), F.col("_part").alias("_p")).agg(
         F.count(F.lit(1)).alias("_size"))
     before = Window.partitionBy("_key").orderBy("_p")
     shifts = sizes.select("_key", "_p", (F.sum("_size").over(before) - F.col("_size")).alias("_shift"))
     inside = Window.partitionBy(key, "_part").orderBy(*order)
     return (parted.withColumn("_row", F.row_number().over(inside) - 1)
-            .join(F.broadcast(shifts), (F.col(key) == F.col("_key")) & (F.col("_part") == F.col("_p")))
+            .join(shifts, (F.col(key) == F.col("_key")) & (F.col("_part") == F.col("_p")))
             .withColumn(pos, (F.col("_shift") + F.col("_row")).cast("long"))
             .drop("_part", "_row", "_key", "_p", "_shift"))

@@ -36,8 +36,6 @@ END = 2
 #: Bytes of text that go into one file, on average.
 FILE_BYTES = 24 << 20
 
-#: Files up to which a join broadcasts their starts: a path and a number each.
-SMALL = 100_000
 
 #: Length of each of the four ranks that a control byte describes.
 LENGTHS = ((np.arange(256)[:, None] >> np.array([0, 2, 4, 6])) & 3) + 1
@@ -140,7 +138,7 @@ def read_tokens(spark: SparkSession, path: str, with_ids: bool = True) -> DataFr
     files = spark.read.format("binaryFile").load(path).select("path", "content")
     rows = files.mapInArrow(run, fields + ", ids array<int>" * with_ids)
     totals = stage(files_before(rows.groupBy("_file", "_first").agg(F.sum("n_tokens").alias("_ids"))), "file-starts")
-    return rows.join(broadcast_if_small(totals, SMALL), "_file").select(
+    return rows.join(broadcast_if_small(totals), "_file").select(
         "doc_id", (F.col("_before") + F.col("_start")).alias("start"), "n_tokens", "ids_crc32", *["ids"] * with_ids)
 
 

@@ -11,6 +11,7 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from markstar.llm import (chat, contamination, language, line_templates, near_copies, packing, quality, repeats,
@@ -64,6 +65,71 @@ def test_near_copies(docs):
     assert len(set(group.values())) < len(TEXTS) - 12
 
 
+def _similar(a: str, b: str) -> bool:
+    a, b = ({tuple(w[i:i + 5]) for i in range(max(1, len(w) - 4))} for w in (a.lower().split(), b.lower().split()))
+    return 100 * len(a & b) >= 80 * len(a | b)
+
+
+def _family(members: int, words: int, edits: int) -> dict[int, str]:
+    """Texts that share most blocks of words but for ``edits`` words each."""
+    rng = random.Random(8)
+    base, family = [f"w{rng.randrange(5000)}" for _ in range(words)], {}
+    for k in range(members):
+        text = list(base)
+        for _ in range(1 + rng.randrange(edits)):
+            text[rng.randrange(words)] = f"e{rng.randrange(10 ** 6)}"
+        family[k] = " ".join(text)
+    return family
+
+
+def test_all_links_of_a_family_cut_into_small_chunks(spark, monkeypatch):
+    monkeypatch.setattr(near_copies, "CHUNK", 2000)  # about 15 sketches
+    family = _family(70, 240, 14)
+    family |= {100 + k: family[k] for k in (3, 3 + 30)} | {200: family[5].upper()}
+    rows = near_copies.similar_pairs(spark.createDataFrame(list(family.items()), "doc_id long, text string")).collect()
+    equal = {(r.doc_id, r.other_id) for r in rows if r.equal}
+    assert equal == {(103, 3), (133, 33), (200, 5)}
+    pairs = [(r.doc_id, r.other_id) for r in rows if not r.equal]
+    expected = {(a, b) for a in range(70) for b in range(a + 1, 70) if _similar(family[a], family[b])}
+    assert len(pairs) == len(set(pairs)) and set(pairs) == expected
+    assert 0 < len(expected) < 70 * 69 / 2
+
+
+def test_groups_of_a_family_cut_into_small_chunks(spark, monkeypatch):
+    monkeypatch.setattr(near_copies, "CHUNK", 2000)
+    family, group = _family(60, 200, 24), {k: k for k in range(60)}
+    for _ in family:
+        for a in family:
+            for b in family:
+                if a < b and group[a] != group[b] and _similar(family[a], family[b]):
+                    group[a] = group[b] = min(group[a], group[b])
+    got = near_copies.link_near_copies(spark.createDataFrame(list(family.items()), "doc_id long, text string")).collect()
+    assert {r.doc_id: r.component_id for r in got} == group
+    assert 1 < len(set(group.values())) < 60
+
+
+def test_near_copies_of_documents_that_share_a_key(spark):
+    a, b, c = (" ".join(f"{x}{i}" for i in range(40)) for x in "abc")
+    rows = [(1, a), (2, b), (5, a), (5, b), (6, c), (7, c + " end"), (8, c), (8, "alone"), (9, "alone"), (None, a), (3, None), (3, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = sorted((r.doc_id, r.component_id) for r in near_copies.link_near_copies(docs).collect() if r.doc_id is not None)
+    assert got == [(1, 1), (2, 1), (3, 3), (3, 3), (5, 1), (5, 1), (6, 6), (7, 6), (8, 6), (8, 6), (9, 6)]
+    kept = near_copies.keep_one_of_each_group(spark, docs, "").collect()
+    assert sorted(r.doc_id for r in kept if r.doc_id is not None) == [1, 3, 3, 6]
+
+
+def test_distance_of_folded_sketches_is_at_most_the_difference():
+    texts = [" ".join(f"x{i}" for i in range(n, m)) for n, m in ((0, 500), (20, 520), (0, 3000), (300, 3300))]
+    sets = near_copies.Sets(pa.array(texts))
+    column = near_copies.sketches(sets)
+    assert [len(x) * 8 for x in column] == [1024, 1024, 8192, 8192]
+    own = [set(sets.values[a: a + n].tolist()) for a, n in zip(sets.first, sets.size)]
+    rows = near_copies.folded(column, 128)
+    for i in range(4):
+        for j in range(4):
+            assert np.bitwise_count(rows[i] ^ rows[j]).sum() <= len(own[i] ^ own[j])
+
+
 def test_repeats(docs):
     words, first = {k: WORD.findall(t or "") for k, t in TEXTS.items()}, {}
     for k, w in words.items():
@@ -104,6 +170,15 @@ def test_packing(docs):
     assert total > 0.95 * 64 * len(sequences)
 
 
+def test_pieces_of_one_length_are_ranked_in_parts_that_grow_with_them(spark, monkeypatch):
+    monkeypatch.setattr(packing, "RANKED", 7)
+    rows = packing.pack_documents(spark.range(300).selectExpr("id AS doc_id", "'same text' AS text"), sequence=16).collect()
+    length = rows[0].length
+    places = sorted((r.sequence_id, r.offset) for r in rows)
+    fits = 16 // length
+    assert places == [(k // fits, k % fits * length) for k in range(300)]
+
+
 def test_token_files(spark, docs, scratch_dir):
     token_files.write_tokens(docs, f"{scratch_dir}/tokens")
     encode, start = Encoder(vocabulary()), 0

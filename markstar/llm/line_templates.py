@@ -97,7 +97,8 @@ def drop_boilerplate(docs: DataFrame, documents: int = DOCUMENTS, text: str = "t
     key.  Enough are two for long stretches of words, ``documents`` for lines of four tokens or more,
     and up to four times as many for shorter ones.  Lines without letters and digits are layout and
     stay.  Null texts stay null and have no lines; texts without recurring lines stay as they are.
-    Rows that repeat key and text count as one document and are treated alike.
+    Rows that repeat key and text count as one document and are treated alike.  Columns of ``docs``
+    named n_lines or n_dropped are replaced; all others stay.
     """
     body = F.col(text)
     own = [F.col(key).alias("_key"), F.xxhash64(body).alias("_hash")]
@@ -117,19 +118,22 @@ def drop_boilerplate(docs: DataFrame, documents: int = DOCUMENTS, text: str = "t
     dropped = lines.join(broadcast_if_small(common), "path").filter(
         ~F.col("_first").eqNullSafe(F.struct("_key", "_hash")))
     drops = stage(dropped.groupBy("_key", "_hash").agg(F.collect_set("_line").alias("_drops")), "dropped-lines")
-    found = docs.withColumn("_text_hash", F.xxhash64(body)).join(
-        broadcast_if_small(drops),
-        F.col(key).eqNullSafe(F.col("_key")) & (F.col("_text_hash") == F.col("_hash")), "left")
+    others = F.struct(*[F.col(name) for name in docs.columns if name != text])
+    found = docs.select(others.alias("_others"), body.alias("_text"), F.col(key).alias("_of"), F.xxhash64(body).alias("_text_hash")).join(
+        broadcast_if_small(drops), F.col("_of").eqNullSafe(F.col("_key")) & (F.col("_text_hash") == F.col("_hash")), "left")
+    body = F.col("_text")
 
     def rest(all_lines: Column) -> Column:
         kept = F.array_except(F.sequence(F.lit(0), F.size(all_lines) - 1), F.col("_drops"))
         return F.array_join(F.transform(kept, lambda i: F.get(all_lines, i)), "\n")
 
-    return found.withColumns({
+    results = {
+        text: F.when(F.col("_drops").isNull(), body).otherwise(F.transform(F.array(F.split(body, "\n")), rest)[0]),
         "n_lines": F.when(body.isNull(), 0).otherwise(F.size(F.split(body, "\n"))),
         "n_dropped": F.coalesce(F.size("_drops"), F.lit(0)),
-        text: F.when(F.col("_drops").isNull(), body).otherwise(F.transform(F.array(F.split(body, "\n")), rest)[0]),
-    }).drop("_key", "_hash", "_text_hash", "_drops")
+    }
+    return found.select(*[(results[name] if name in results else F.col("_others")[name]).alias(name)
+                          for name in dict.fromkeys([*docs.columns, *results])])
 
 
 def documents_without_boilerplate(spark: SparkSession, root: str) -> DataFrame:

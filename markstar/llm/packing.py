@@ -25,8 +25,9 @@ from .words import slices
 SEQUENCE = 1024
 #: Id that ends a document.
 END = 0
-#: Pieces of one length that are ranked together.
+#: Most pieces of one length that are ranked together, and one in how many of all pieces.
 RANKED = 20_000
+RANKED_SHARE = 1000
 
 
 def patterns(histogram: dict[int, int], sequence: int) -> list[tuple[tuple[int, ...], int]]:
@@ -110,7 +111,8 @@ def pack_documents(docs: DataFrame, tokenizer: str | None = None, sequence: int
     histogram = {row["length"]: row["count"] for row in pieces.groupBy("length").count().collect()}
     places = docs.sparkSession.createDataFrame(
         slots(histogram, sequence), "_length int, _low long, _high long, _first long, offset long")
-    parts = F.get(F.lit([histogram.get(length, 0) // RANKED + 1 for length in range(sequence + 1)]), F.col("length"))
+    together = max(1, min(RANKED, sum(histogram.values()) // RANKED_SHARE))
+    parts = F.get(F.lit([histogram.get(length, 0) // together + 1 for length in range(sequence + 1)]), F.col("length"))
     ranked = number_within(pieces, "length", ["doc_id", "start", "ids_crc32"], "_rank", parts)
     # A few thousand slots at most: their number follows from the lengths, not from the documents.
     return ranked.join(F.broadcast(places), (F.col("length") == F.col("_length")) & (F.col("_rank") >= F.col("_low"))

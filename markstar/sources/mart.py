@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .schemas import SCHEMAS
-from .store import exists, is_dir, write_marker
+from .store import exists, is_dir, stored_bytes, write_marker
 
 
 def table_path(root: str, name: str) -> str:
@@ -27,7 +27,13 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name))
 
 
-def unique_marks(mark: DataFrame, columns: list[str] | None = None) -> DataFrame:
+#: Bytes of a stored mark table (some 400,000 marks) for each task that drops repeated marks.
+TASK_BYTES = 8 << 20
+#: Tables of fewer such tasks are divided as Spark sees fit.
+FEW_TASKS = 8
+
+
+def unique_marks(mark: DataFrame, columns: list[str] | None = None, size: int = 0) -> DataFrame:
     """One row per mark_id.
 
     Rows that share a mark_id are exact copies, so any one of them may stand for the
@@ -35,11 +41,17 @@ def unique_marks(mark: DataFrame, columns: list[str] | None = None) -> DataFrame
     is nearly unique, so a map-side partial aggregate would hash every row to remove
     about one in a hundred; instead rows are hash-partitioned on mark_id and the
     copies are dropped after the shuffle, in parallel and without skew.
+
+    ``size`` is the size of the stored table in bytes.  A task keeps all its marks in memory,
+    and Spark would merge small partitions into about one for each core, so a large table is
+    divided into a number of parts that grows with it.
     """
     if columns is not None:
         cols = ["mark_id"] + [c for c in columns if c != "mark_id"]
         mark = mark.select(*cols)
-    return mark.repartition("mark_id").dropDuplicates(["mark_id"])
+    tasks = size // TASK_BYTES
+    parts = mark.repartition("mark_id") if tasks < FEW_TASKS else mark.repartition(tasks, "mark_id")
+    return parts.dropDuplicates(["mark_id"])
 
 
 def graded(mark: DataFrame) -> DataFrame:
@@ -120,9 +132,14 @@ class Mart:
         path = table_path(self.root, "mark")
         return is_dir(self.spark, path) and exists(self.spark, f"{path}/{UNIQUE}")
 
+    @cached_property
+    def mark_bytes(self) -> int:
+        """Size of the stored mark table."""
+        return stored_bytes(self.spark, table_path(self.root, "mark"))
+
     def _once(self, mark: DataFrame, columns: list[str] | None) -> DataFrame:
         if not self.is_unique:
-            return unique_marks(mark, columns)
+            return unique_marks(mark, columns, self.mark_bytes)
         return mark if columns is None else mark.select(*dict.fromkeys(["mark_id", *columns]))
 
     def grades(self, *columns: str, where: Column | None = None) -> DataFrame:

@@ -25,9 +25,13 @@ CSV_OPTIONS = {
 }
 
 
+#: Most rows in one file.  Values may hold line breaks, so a file can't be divided among readers.
+FILE_ROWS = 500_000
+
+
 def write_csv(df: DataFrame, path: str, sep: str = ";") -> None:
     """Write one folder of CSV parts, replacing what the folder held."""
-    df.write.mode("overwrite").options(sep=sep, **CSV_OPTIONS).csv(path)
+    df.write.mode("overwrite").options(sep=sep, maxRecordsPerFile=FILE_ROWS, **CSV_OPTIONS).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType, sep: str = ";") -> DataFrame:

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 from pyspark.sql import functions as F
 
-from markstar.sources import mart
+from markstar.sources import export, mart
 
 
 @pytest.mark.parametrize("graded", [True, False])
@@ -23,3 +25,12 @@ def test_tasks_that_drop_repeated_marks_grow_in_number_only(spark, scratch_dir,
         assert sum(t["count"] for t in tasks) == n
         most.append(max(t["count"] for t in tasks))
     assert most[1] < 1.5 * most[0] < 6_000
+
+
+def test_exported_files_have_a_bounded_number_of_rows(spark, scratch_dir, monkeypatch):
+    monkeypatch.setattr(export, "FILE_ROWS", 100, raising=False)
+    names = spark.range(950).coalesce(1).select("id", F.lit("two\nlines").alias("name"))
+    export.write_csv(names, scratch_dir)
+    assert len([f for f in os.listdir(scratch_dir) if f.endswith(".csv")]) == 10
+    back = export.read_csv(spark, scratch_dir, names.schema)
+    assert back.exceptAll(names).isEmpty() and back.count() == 950

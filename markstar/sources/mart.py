@@ -44,14 +44,17 @@ def unique_marks(mark: DataFrame, columns: list[str] | None = None, size: int =
 
     ``size`` is the size of the stored table in bytes.  A task keeps all its marks in memory,
     and Spark would merge small partitions into about one for each core, so a large table is
-    divided into a number of parts that grows with it.
+    divided into a number of parts that grows with it.  There are at least as many as Spark
+    makes for a join, which then needs no other shuffle.
     """
     if columns is not None:
         cols = ["mark_id"] + [c for c in columns if c != "mark_id"]
         mark = mark.select(*cols)
     tasks = size // TASK_BYTES
-    parts = mark.repartition("mark_id") if tasks < FEW_TASKS else mark.repartition(tasks, "mark_id")
-    return parts.dropDuplicates(["mark_id"])
+    if tasks < FEW_TASKS:
+        return mark.repartition("mark_id").dropDuplicates(["mark_id"])
+    tasks = max(tasks, int(mark.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    return mark.repartition(tasks, "mark_id").dropDuplicates(["mark_id"])
 
 
 def graded(mark: DataFrame) -> DataFrame:

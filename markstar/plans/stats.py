@@ -81,10 +81,11 @@ def refresh_stats_for_changes(spark: SparkSession, root: str, out: str | None =
                .unionByName(changed_marks.select("student_id"))
                .where(F.col("student_id").isNotNull()).distinct())
     new_marks, _ = apply_changes(changed_marks, m.changes)
-    untouched_marks = m.all_marks(*MARK_FIELDS, semi=(touched, "student_id")).join(changed_ids, "mark_id", "left_anti")
-    # Recompute the touched students from their current marks only.
-    scoped = untouched_marks.unionByName(new_marks).join(touched, "student_id", "left_semi")
-    fresh = student_stats(scoped, m.student)
+    grades = ["student_id", "grade"]
+    untouched_marks = m.all_marks(*grades, semi=(touched, "student_id")).join(changed_ids, "mark_id", "left_anti")
+    # Recompute the touched students from their current marks only; marks are summed before they meet the other tables.
+    scoped = untouched_marks.select(*grades).unionByName(new_marks.select(*grades))
+    fresh = student_stats(scoped, m.student).join(touched, "student_id", "left_semi")
     path = t.write(upsert_stats(t.read(), fresh, touched))
     return spark.read.parquet(path).select(*STATS_COLUMNS)
 

@@ -164,6 +164,13 @@ def test_stats_after_moves_and_last_mark_deletes(spark, mart, scratch_dir):
     assert after[5].n == 4                              # 5, 4, 3 and the moved 5
 
 
+def test_stats_after_changes_move_only_students_and_grades(spark, mart, scratch_dir, monkeypatch):
+    summed, whole = [], stats.student_stats
+    monkeypatch.setattr(stats, "student_stats", lambda marks, students: summed.append(marks.columns) or whole(marks, students))
+    stats.refresh_stats_for_changes(spark, mart, scratch_dir)
+    assert len(summed) == 2 and summed[1] == ["student_id", "grade"]
+
+
 def test_comparisons_on_hand_values(spark, mart):
     best = {r.student_id for r in comparisons.best_by_all(spark, mart).collect()}
     assert best == {4}                                   # the only student whose mean is 5.0

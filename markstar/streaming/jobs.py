@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,7 +24,6 @@ from ..plans.stats import REFRESH_STUDENT_STATS_SQL
 from ..sources.mart import Mart
 from ..sources.schemas import MARK_FIELDS
 from ..sources.store import AppendTable, VersionedTable, batch_part, run_folder
-from ..session import work_dir
 from .common import run_until_caught_up, stream_checkpoint, stream_table
 from .running_totals import keep_totals
 
@@ -76,13 +76,15 @@ def stream_mark_ingest(spark: SparkSession, root: str, out: str | None = None,
     quarantine = AppendTable(spark, f"{out}/mark_quarantine")
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        # The rules run on the micro-batch as a plain DataFrame, against the dimensions.
+        # The rules run on the micro-batch as a plain DataFrame, against the dimensions.  They
+        # run once: executors keep the checked marks on their disks until both parts are written.
         tag = batch_part(batch_id)
-        checked_path = f"{work_dir(spark, 'ingest', out)}/batch={tag}"
-        checked_marks(m, batch, as_of).write.mode("overwrite").parquet(checked_path)
-        checked = spark.read.parquet(checked_path)
-        curated.append(checked.filter(F.size("rules") == 0).drop("rules"), tag)
-        quarantine.append(checked.filter(F.size("rules") > 0), tag)
+        checked = checked_marks(m, batch, as_of).persist(StorageLevel.DISK_ONLY)
+        try:
+            curated.append(checked.filter(F.size("rules") == 0).drop("rules"), tag)
+            quarantine.append(checked.filter(F.size("rules") > 0), tag)
+        finally:
+            checked.unpersist()
 
     run_until_caught_up(fresh.writeStream.outputMode("append").foreachBatch(sink), stream_checkpoint(spark, out))
     result = curated.read()

@@ -10,10 +10,13 @@ import os
 from decimal import Decimal
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from markstar.plans import (archive, breakdowns, comparisons, grids, quality, rankings, stats,
                             views)
 from markstar.sources.schemas import SCHEMAS
+from markstar.sources.store import AppendTable
+from markstar.streaming import jobs
 
 D = dt.date
 TS = dt.datetime(2025, 1, 10, 12, 0)
@@ -211,3 +214,43 @@ def test_weighted_subtotals_and_fuzzy_filter(spark, mart):
     hits = views.filter_marks(spark, mart, [Condition("grade", ">=", 4)], fuzzy=("Physcal Trainng", 0.3))
     # Physical Training marks with grade >= 4 in the star (mark 16's student is unknown).
     assert {r.mark_id for r in hits.collect()} == {11, 12, 15, 19}
+
+
+def test_ingest_checks_marks_once_for_both_tables(spark, mart, scratch_dir, monkeypatch):
+    plans, append = {}, AppendTable.append
+
+    def noted(table, rows, batch):
+        plans[os.path.basename(table.path)] = rows._jdf.queryExecution().withCachedData().toString()
+        return append(table, rows, batch)
+
+    monkeypatch.setattr(AppendTable, "append", noted)
+    ids = [r.mark_id for r in jobs.stream_mark_ingest(spark, mart, scratch_dir).collect()]
+    assert sorted(ids) == [*range(1, 15), 19, 20]
+    bad = {r.mark_id: r.rules for r in spark.read.parquet(f"{scratch_dir}/mark_quarantine").collect()}
+    assert bad == {15: ["date_missing"], 16: ["fk_student"], 17: ["grade_domain", "date_range"], 18: ["date_range"]}
+    assert set(plans) == {"mark_curated", "mark_quarantine"}
+    assert all("InMemoryRelation" in plan for plan in plans.values())
+    assert not spark.sparkContext._jsc.getPersistentRDDs()
+
+
+def test_ingest_that_stopped_halfway_checks_its_marks_again(spark, scratch_dir, monkeypatch):
+    root, out = f"{scratch_dir}/mart", f"{scratch_dir}/out"
+    for name, rows in [("student", STUDENTS), ("study_group", GROUPS), ("teacher", TEACHERS), ("subject", SUBJECTS),
+                       ("mark", [m for m in _marks() if m[0] in (1, 16)])]:
+        _write(spark, root, name, rows)
+
+    def stop(table, rows, batch):
+        raise OSError("no space left (made up for the test)")
+
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(AppendTable, "append", stop)
+        jobs.stream_mark_ingest(spark, root, out)
+    assert not spark.sparkContext._jsc.getPersistentRDDs()
+    late = spark.createDataFrame([(99, "Late", "Lena", None, None, None, None)], SCHEMAS["student"])
+    late.write.mode("append").parquet(f"{root}/student.parquet")
+    assert sorted(r.mark_id for r in jobs.stream_mark_ingest(spark, root, out).collect()) == [1, 16]
+    assert spark.read.parquet(f"{out}/mark_quarantine").isEmpty()
+
+
+def test_ingest_of_no_marks(spark, empty_mart, scratch_dir):
+    assert jobs.stream_mark_ingest(spark, empty_mart, scratch_dir).isEmpty()

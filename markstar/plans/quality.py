@@ -52,8 +52,9 @@ def validate_marks(spark: SparkSession, root: str, out: str | None = None,
     """List every (mark, broken rule); write valid marks, quarantined marks with their
     failed rules, and a count of marks per rule.
 
-    The rules are evaluated once: the checked marks are written, and the other tables
-    are cut from those files.
+    The rules are evaluated once: the checked marks are written, and the valid and the
+    quarantined marks are cut from those files.  The list and the counts need only the
+    quarantined ones.
     """
     m = Mart(spark, root)
     out = out or run_folder(spark, "validate_marks")
@@ -62,7 +63,7 @@ def validate_marks(spark: SparkSession, root: str, out: str | None = None,
     checked = spark.read.parquet(checked_path)
     checked.filter(F.size("rules") == 0).drop("rules").write.mode("overwrite").parquet(f"{out}/mark_valid")
     checked.filter(F.size("rules") > 0).write.mode("overwrite").parquet(f"{out}/mark_quarantine")
-    viol = checked.select("mark_id", F.explode("rules").alias("rule"))
+    viol = spark.read.parquet(f"{out}/mark_quarantine").select("mark_id", F.explode("rules").alias("rule"))
     rule_counts(viol, "mark_id", MARK_RULES, "mark").write.mode("overwrite").parquet(f"{out}/mark_rule_counts")
     return viol
 

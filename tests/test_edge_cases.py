@@ -254,3 +254,14 @@ def test_ingest_that_stopped_halfway_checks_its_marks_again(spark, scratch_dir,
 
 def test_ingest_of_no_marks(spark, empty_mart, scratch_dir):
     assert jobs.stream_mark_ingest(spark, empty_mart, scratch_dir).isEmpty()
+
+
+def test_broken_rules_are_listed_from_quarantined_marks_only(spark, mart, empty_mart, scratch_dir):
+    broken = quality.validate_marks(spark, mart, f"{scratch_dir}/some")
+    assert {os.path.basename(os.path.dirname(f)) for f in broken.inputFiles()} == {"mark_quarantine"}
+    counts = {r.rule: r.n for r in spark.read.parquet(f"{scratch_dir}/some/mark_rule_counts").collect()}
+    assert counts == dict.fromkeys(quality.MARK_RULES, 0) | {"grade_domain": 1, "date_missing": 1, "date_range": 2, "fk_student": 1}
+    valid = spark.read.parquet(f"{scratch_dir}/some/mark_valid")
+    assert sorted(r.mark_id for r in valid.collect()) == [*range(1, 15), 19, 20]
+    assert quality.validate_marks(spark, empty_mart, f"{scratch_dir}/none").isEmpty()
+    assert {r.n for r in spark.read.parquet(f"{scratch_dir}/none/mark_rule_counts").collect()} == {0}

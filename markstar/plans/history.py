student_transcripts: move entries to their student before names and lists are added

Symptom: The query shuffled far more than it reads, most of it half-built lists of entries in which every entry carried its subject's name.
Evidence: For 4 million marks it shuffled 333 MB; 125 MB were partial lists on their way to their student, the largest exchange of the plan.
Fix: The latest grade of each student and subject moves to the student as a narrow row. Subject names are joined and the lists built after that, so nothing else moves. The rows are divided into parts that grow with the stored marks, because Spark would merge the now smaller exchange into fewer, larger tasks. A student has at most one row per subject here, so no student makes a large part.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 714 -> 648 s, shuffle 3.47 -> 2.44 GB, spill 0.00 -> 0.00 GB, read 0.59 -> 0.41 GB, longest task 14 -> 7 s, peak JVM execution memory of a task 286 -> 268 MB; at 6 GB of input CPU 2976 -> 2368 s, shuffle 22.33 -> 15.53 GB, spill 0.00 -> 0.00 GB, read 3.53 -> 2.48 GB, longest task 18 -> 8 s, peak JVM execution memory of a task 405 -> 436 MB; with hot keys, at 1 GB of input CPU 678 -> 661 s, shuffle 3.30 -> 2.35 GB, spill 0.00 -> 0.00 GB, read 0.58 -> 0.41 GB, longest task 12 -> 8 s, peak JVM execution memory of a task 286 -> 268 MB.

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from ..functions import mean_round, month_start
 from ..operators.aggregate import grade_stats
-from ..sources.mart import Mart, graded
+from ..sources.mart import Mart, divided, graded, table_path
 from ..sources.schemas import MARK_FIELDS
+from ..sources.store import stored_bytes
 from .archive import ARCHIVE_DEDUPE_SQL, dedupe_archive
 from .sqltext import r2
 
@@ -143,7 +144,8 @@ def student_transcripts(spark: SparkSession, root: str) -> DataFrame:
     """Per student every subject once with its latest grade, and the number still failed.
 
     Live and archived marks count together; of a mark in both, the live one does.  A
-    student's list has at most one entry per subject.
+    student's list has at most one entry per subject.  Entries move to their student as
+    narrow rows; names and lists are added there.
     """
     m = Mart(spark, root)
     columns = ["mark_id", "on_date", "student_id", "subject_id", "grade"]
@@ -153,10 +155,12 @@ def student_transcripts(spark: SparkSession, root: str) -> DataFrame:
     marks = live.select(*columns).unionByName(first.join(live.select("mark_id"), "mark_id", "left_anti"))
     latest = graded(marks).filter("on_date IS NOT NULL AND student_id IS NOT NULL").groupBy("student_id", "subject_id").agg(
         F.max(F.struct("on_date", "mark_id", "grade")).alias("latest"), F.count(F.lit(1)).alias("attempts"))
-    entry = F.struct("subject_id", "name", F.col("latest.grade").alias("grade"), F.col("latest.on_date").alias("on_date"), "attempts")
-    lists = latest.join(m.subject.select("subject_id", "name"), "subject_id").groupBy("student_id").agg(
-        F.sort_array(F.collect_list(entry)).alias("subjects"), F.sum("latest.grade").alias("total"), F.count(F.lit(1)).alias("n"),
-        F.count(F.when(F.col("latest.grade") == 2, 1)).alias("debts"))
+    entries = latest.select("student_id", "subject_id", "latest.grade", "latest.on_date", "attempts")
+    by_student = divided(entries, "student_id", m.mark_bytes + stored_bytes(spark, table_path(root, "mark_archive")))
+    entry = F.struct("subject_id", "name", "grade", "on_date", "attempts")
+    lists = by_student.join(m.subject.select("subject_id", "name"), "subject_id").groupBy("student_id").agg(
+        F.sort_array(F.collect_list(entry)).alias("subjects"), F.sum("grade").alias("total"), F.count(F.lit(1)).alias("n"),
+        F.count(F.when(F.col("grade") == 2, 1)).alias("debts"))
     return m.student.select("student_id", "last_name", "first_name").join(lists, "student_id", "left").select(
         "student_id", "last_name", "first_name", F.coalesce("subjects", F.array()).alias("subjects"),
         mean_round("total", "n").alias("avg_grade"), F.coalesce("debts", F.lit(0).cast("bigint")).alias("debts"))

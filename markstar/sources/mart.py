@@ -57,6 +57,15 @@ def unique_marks(mark: DataFrame, columns: list[str] | None = None, size: int =
     return mark.repartition(tasks, "mark_id").dropDuplicates(["mark_id"])
 
 
+def divided(rows: DataFrame, key: str, size: int) -> DataFrame:
+    """Rows made from marks, with those of one key together, in as many parts as
+    ``unique_marks`` makes of the marks: ``size`` is the size of their stored tables in bytes."""
+    tasks = size // TASK_BYTES
+    if tasks < FEW_TASKS:
+        return rows.repartition(key)
+    return rows.repartition(max(tasks, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))), key)
+
+
 def graded(mark: DataFrame) -> DataFrame:
     """Marks inside the grade domain 2..5 (the domain every average is taken over)."""
     return mark.filter(F.col("grade").between(2, 5))

@@ -12,7 +12,7 @@ from decimal import Decimal
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from markstar.plans import (archive, breakdowns, comparisons, grids, quality, rankings, stats,
+from markstar.plans import (archive, breakdowns, comparisons, grids, history, quality, rankings, stats,
                             views)
 from markstar.sources.schemas import SCHEMAS
 from markstar.sources.store import AppendTable
@@ -265,3 +265,16 @@ def test_broken_rules_are_listed_from_quarantined_marks_only(spark, mart, empty_
     assert sorted(r.mark_id for r in valid.collect()) == [*range(1, 15), 19, 20]
     assert quality.validate_marks(spark, empty_mart, f"{scratch_dir}/none").isEmpty()
     assert {r.n for r in spark.read.parquet(f"{scratch_dir}/none/mark_rule_counts").collect()} == {0}
+
+
+def test_transcript_lists_are_built_after_the_move_to_the_student(spark, mart):
+    transcripts = history.student_transcripts(spark, mart)
+    plan = transcripts._jdf.queryExecution().executedPlan().toString().splitlines()
+    final, partial = [k for k, line in enumerate(plan) if "Aggregate(" in line and "collect_list(" in line]
+    assert not any("Exchange" in line for line in plan[final:partial])
+    rows = {r.student_id: r for r in transcripts.collect()}
+    assert [tuple(e) for e in rows[1].subjects] == [(1, "Physical Training", 3, D(2024, 12, 25), 7), (2, "Algebra", 5, D(2025, 3, 4), 3)]
+    assert (rows[1].avg_grade, rows[1].debts) == (Decimal("4.00"), 0)
+    # Student 4 has only an undated mark, student 6 none.
+    assert all((rows[k].subjects, rows[k].avg_grade, rows[k].debts) == ([], None, 0) for k in (4, 6))
+    assert set(rows) == {1, 2, 3, 4, 5, 6}

@@ -27,6 +27,13 @@ def test_tasks_that_drop_repeated_marks_grow_in_number_only(spark, scratch_dir,
     assert most[1] < 1.5 * most[0] < 6_000
 
 
+def test_rows_made_from_marks_are_divided_by_the_size_of_the_marks(spark):
+    rows = spark.range(1000)
+    for tasks in (20, 200):
+        parts = mart.divided(rows, "id", tasks * mart.TASK_BYTES).groupBy(F.spark_partition_id()).count()
+        assert parts.count() > 0.9 * tasks
+
+
 def test_exported_files_have_a_bounded_number_of_rows(spark, scratch_dir, monkeypatch):
     monkeypatch.setattr(export, "FILE_ROWS", 100, raising=False)
     names = spark.range(950).coalesce(1).select("id", F.lit("two\nlines").alias("name"))

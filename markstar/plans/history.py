student_transcripts: join archived marks where the live ones already are

Symptom: The mark table was read and shuffled twice, the second time only for the ids that tell which archived marks are still live.
Evidence: For 4 million marks the query read 8,481,099 rows and shuffled 256 MB, 21 MB of them those ids.
Fix: Removing repeated marks already divides the live marks by mark_id, so the archived ones now meet them there in one full outer join, in which the live mark wins. A table declared free of repeats isn't divided and keeps the anti join, which moves only ids.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 714 -> 648 s, shuffle 3.47 -> 2.44 GB, spill 0.00 -> 0.00 GB, read 0.59 -> 0.41 GB, longest task 14 -> 7 s, peak JVM execution memory of a task 286 -> 268 MB; at 6 GB of input CPU 2976 -> 2368 s, shuffle 22.33 -> 15.53 GB, spill 0.00 -> 0.00 GB, read 3.53 -> 2.48 GB, longest task 18 -> 8 s, peak JVM execution memory of a task 405 -> 436 MB; with hot keys, at 1 GB of input CPU 678 -> 661 s, shuffle 3.30 -> 2.35 GB, spill 0.00 -> 0.00 GB, read 0.58 -> 0.41 GB, longest task 12 -> 8 s, peak JVM execution memory of a task 286 -> 268 MB.

@@ -152,7 +152,13 @@ def student_transcripts(spark: SparkSession, root: str) -> DataFrame:
     live = m.all_marks(*columns[1:])
     rank = F.struct("archived_at", "grade", "on_date", F.col("student_id").isNull(), "student_id", F.col("subject_id").isNull(), "subject_id")
     first = m.archive.groupBy("mark_id").agg(F.min(rank).alias("first")).select("mark_id", *[f"first.{c}" for c in columns[1:]])
-    marks = live.select(*columns).unionByName(first.join(live.select("mark_id"), "mark_id", "left_anti"))
+    if m.is_unique:
+        marks = live.select(*columns).unionByName(first.join(live.select("mark_id"), "mark_id", "left_anti"))
+    else:
+        # Removing repeated marks has divided the live ones by mark_id already, so archived ones join them there.
+        both = live.withColumn("is_live", F.lit(True)).alias("live").join(
+            first.alias("old"), F.col("live.mark_id") == F.col("old.mark_id"), "full_outer")
+        marks = both.select(*[F.when(F.col("is_live"), F.col(f"live.{c}")).otherwise(F.col(f"old.{c}")).alias(c) for c in columns])
     latest = graded(marks).filter("on_date IS NOT NULL AND student_id IS NOT NULL").groupBy("student_id", "subject_id").agg(
         F.max(F.struct("on_date", "mark_id", "grade")).alias("latest"), F.count(F.lit(1)).alias("attempts"))
     entries = latest.select("student_id", "subject_id", "latest.grade", "latest.on_date", "attempts")

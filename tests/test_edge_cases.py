@@ -14,6 +14,7 @@ from pyspark.errors import StreamingQueryException
 
 from markstar.plans import (archive, breakdowns, comparisons, grids, history, quality, rankings, stats,
                             views)
+from markstar.sources.mart import declare_unique
 from markstar.sources.schemas import SCHEMAS
 from markstar.sources.store import AppendTable
 from markstar.streaming import jobs
@@ -278,3 +279,19 @@ def test_transcript_lists_are_built_after_the_move_to_the_student(spark, mart):
     # Student 4 has only an undated mark, student 6 none.
     assert all((rows[k].subjects, rows[k].avg_grade, rows[k].debts) == ([], None, 0) for k in (4, 6))
     assert set(rows) == {1, 2, 3, 4, 5, 6}
+
+
+def test_transcripts_read_marks_once_and_prefer_live_ones(spark, scratch_dir):
+    live = [(1, D(2025, 1, 10), 1, 1, 1, 1, 4, TS), (2, None, 1, 1, 1, 2, 5, TS), (None, D(2025, 1, 11), 2, 1, 1, 1, 5, TS)]
+    old = [(1, D(2025, 2, 1), 1, 1, 1, 1, 2, TS), (2, D(2025, 2, 1), 1, 1, 1, 2, 2, TS),     # both still live
+           (3, D(2024, 1, 10), 1, 1, 1, 1, 3, TS), (3, D(2024, 1, 10), 1, 1, 1, 1, 3, TS),   # archived twice
+           (None, D(2024, 1, 11), 2, 1, 1, 1, 2, TS)]
+    for name, rows in [("student", STUDENTS), ("subject", SUBJECTS), ("mark", live), ("mark_archive", old)]:
+        _write(spark, scratch_dir, name, rows)
+    expected = {1: [(1, "Physical Training", 4, D(2025, 1, 10), 2)], 2: [(1, "Physical Training", 5, D(2025, 1, 11), 2)]}
+    transcripts = history.student_transcripts(spark, scratch_dir)
+    assert transcripts._jdf.queryExecution().executedPlan().toString().count("FileScan parquet") == 4
+    assert {r.student_id: [tuple(e) for e in r.subjects] for r in transcripts.collect() if r.subjects} == expected
+    declare_unique(spark, scratch_dir)
+    again = history.student_transcripts(spark, scratch_dir).collect()
+    assert {r.student_id: [tuple(e) for e in r.subjects] for r in again if r.subjects} == expected
